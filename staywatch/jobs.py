@@ -349,3 +349,89 @@ def encounter_change_merge(spark, folder):
 
 def late_change_report(spark, folder):
     return changes.late_change_report(tables.read_encounter_changes(spark, folder))
+
+
+# -- streams over the change feed ------------------------------------------------------
+
+
+def _feed(folder):
+    from staywatch.streaming.changes import FeedSource
+
+    return FeedSource(folder, "encounter_changes.parquet")
+
+
+def stream_change_dedup(spark, folder):
+    from staywatch.streaming.changes import dedupe_change_stream
+
+    root = workspace(spark, "stream-dedup")
+    return dedupe_change_stream(spark, _feed(folder), f"{root}/changes", f"{root}/checkpoint")
+
+
+def _merge_stream(spark, folder, name, on_commit=None):
+    from staywatch.streaming.changes import merge_change_stream
+
+    root = workspace(spark, name)
+    table = merge_change_stream(
+        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
+    )
+    return root, table
+
+
+def encounter_change_stream_merge(spark, folder):
+    _, table = _merge_stream(spark, folder, "stream-merge")
+    return table.current()
+
+
+def stream_open_stay_counts(spark, folder):
+    """Open-stay counts per patient, refreshed after every merged micro-batch."""
+    from staywatch.streaming.changes import open_stay_counts
+    from staywatch.streaming.versions import CommittedVersions
+
+    holder = {}
+
+    def refresh(table, version):
+        holder["counts"].commit(version.number, open_stay_counts(table.current(), POLICY))
+
+    root = workspace(spark, "stream-open-counts")
+    holder["counts"] = CommittedVersions(spark, f"{root}/counts")
+    from staywatch.streaming.changes import merge_change_stream
+
+    merge_change_stream(
+        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
+    )
+    return holder["counts"].read()
+
+
+def stream_threshold_alerts(spark, folder):
+    """Threshold alerts at the feed's clock; new alerts are logged once per batch."""
+    from staywatch.streaming.changes import AlertLog, VersionedEncounters, merge_change_stream, threshold_alerts
+
+    root = workspace(spark, "stream-alerts")
+    log = AlertLog(spark, f"{root}/alerts")
+
+    def emit(table, version):
+        log.emit(version.number, threshold_alerts(table.current(), VersionedEncounters.clock(version), POLICY))
+
+    table = merge_change_stream(
+        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", emit
+    )
+    latest = table.latest()
+    return threshold_alerts(table.current(), VersionedEncounters.clock(latest), POLICY)
+
+
+def stream_census(spark, folder):
+    """Census of the merged encounters at the feed's clock, refreshed after every batch."""
+    from staywatch.streaming.changes import VersionedEncounters, census_at_clock, merge_change_stream
+    from staywatch.streaming.versions import CommittedVersions
+
+    root = workspace(spark, "stream-census")
+    tags = _tags(spark, folder)
+    snapshots = CommittedVersions(spark, f"{root}/census")
+
+    def refresh(table, version):
+        snapshots.commit(version.number, census_at_clock(table.current(), tags, VersionedEncounters.clock(version), POLICY))
+
+    merge_change_stream(
+        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
+    )
+    return snapshots.read()
