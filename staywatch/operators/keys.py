@@ -20,13 +20,19 @@ def assign_ids(
     high_water: int,
     id_col: str,
     buckets: int = 256,
+    major: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` holding exactly ``high_water + 1 .. high_water + n``.
 
     ``order_cols`` should identify a row; ties are numbered in an unspecified
-    order but keys stay unique.
+    order but keys stay unique.  With ``major`` (a small non-negative integer
+    column such as a step number) keys increase with it: all rows of a lower
+    ``major`` get lower keys.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets))
+    if major is not None:
+        bucket = F.col(major).cast("long") * F.lit(buckets) + bucket
+    keyed = df.withColumn("_bucket", bucket)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",

@@ -150,7 +150,10 @@ def escalate_untag(
     """
     if open_only is None:
         open_only = policy.escalate_open_only
-    reached = _patients(stays_aged(stays, as_of, policy.long_days, open_only))
+    holders = _patients(tags.where(F.col("category") == F.lit(policy.risk_category)))
+    # Only holders of the risk tag can lose it: filtering the (possibly long)
+    # stay history by them first keeps the scan map-side when they are few.
+    reached = _patients(stays_aged(stays, as_of, policy.long_days, open_only).join(holders, "patient_id", "left_semi"))
     return _remove(tags, reached, _category_in([policy.risk_category]))
 
 

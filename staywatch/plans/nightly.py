@@ -21,7 +21,7 @@ from staywatch.functions import is_open, left_yesterday, parse_instant
 from staywatch.functions.time import ntz_literal
 from staywatch.model import AUDIT, PHASES, REPORT, Policy, RunResult
 from staywatch.operators.census import inpatient_stays, pending_action_census
-from staywatch.operators.keys import assign_ids, high_water
+from staywatch.operators.keys import assign_ids
 from staywatch.operators.steps import EVENT_COLUMNS, PHASE_STEPS, TAG_COLUMNS, event_rows
 from staywatch.session import cut_lineage
 
@@ -49,49 +49,61 @@ def nightly_run(
     try:
         census = sorted((r["action"], int(r["n"])) for r in pending_action_census(current, tags, as_of, policy).collect())
         counts = dict(census)
-        tag_hw = high_water(tags, "tag_id") if tag_high_water is None else int(tag_high_water)
-        audit_hw = int(audit_high_water)
-        tag_count = tags.count()
-        report, audits = [], []
+        stats = tags.agg(F.count(F.lit(1)).alias("n"), F.max("tag_id").alias("hw")).first()
+        tag_count = int(stats["n"])
+        tag_hw = int(stats["hw"] or 0) if tag_high_water is None else int(tag_high_water)
+        phases, events = [], []
         for phase in PHASES:
             planned = counts.get(phase, 0)
             if policy.gated and phase not in counts:
-                report.append((phase, False, 0, 0, 0, 0))
+                phases.append((phase, False, 0, 0, 0))
                 continue
             change = PHASE_STEPS[phase](current, tags, as_of, policy, materialise=cut_lineage, history=history)
             kept_count = change.kept.count() if change.kept is not tags else tag_count
-            events = change.removal_events
+            if change.removal_events is not None:
+                events.append(change.removal_events)
             added = 0
-            new_tags = change.kept
+            tags = change.kept
             if change.grants is not None:
-                grants = cut_lineage(assign_ids(change.grants, ["patient_id", "stay_id"], tag_hw, "tag_id", policy.id_buckets))
+                grants = cut_lineage(
+                    assign_ids(change.grants, ["patient_id", "stay_id"], tag_hw, "tag_id", policy.id_buckets)
+                )
                 added = grants.count()
                 tag_hw += added
-                new_tags = change.kept.unionByName(grants.select(*TAG_COLUMNS))
-                grant_events = event_rows(grants, change.grant_step, "INC", ntz_literal(as_of))
-                events = grant_events if events is None else events.unionByName(grant_events)
-            audit = cut_lineage(
-                assign_ids(events.select(*EVENT_COLUMNS), ["step", "patient_id", "stay_id", "tag_id"], audit_hw, "audit_id", policy.id_buckets)
-                .select(
-                    "audit_id",
-                    "patient_id",
-                    "category",
-                    "event",
-                    "occurred_at",
-                    F.lit(policy.actor).alias("actor"),
-                    F.lit(run_date).alias("run_date"),
-                )
-            )
-            audit_rows = audit.count()
-            audit_hw += audit_rows
-            audits.append(audit)
-            report.append((phase, True, planned, added, tag_count - kept_count, audit_rows))
-            tags = new_tags
+                tags = change.kept.unionByName(grants.select(*TAG_COLUMNS))
+                events.append(event_rows(grants, change.grant_step, "INC", ntz_literal(as_of)))
+            phases.append((phase, True, planned, added, tag_count - kept_count))
             tag_count = kept_count + added
-        audit_all = audits[0] if audits else spark.createDataFrame([], AUDIT)
-        for extra in audits[1:]:
-            audit_all = audit_all.unionByName(extra)
-        report_df = spark.createDataFrame(report, REPORT)
-        return RunResult(tags, audit_all, report_df, census, tag_hw, audit_hw)
+        audit = _audit(spark, events, audit_high_water, as_of, policy)
+        per_step = {r["step"]: int(r["n"]) for r in audit.groupBy("step").count().withColumnRenamed("count", "n").collect()}
+        step_phase = {1: "D", 2: "I", 3: "U", 4: "U", 5: "A", 6: "A"}
+        per_phase = {p: sum(n for st, n in per_step.items() if step_phase[st] == p) for p in PHASES}
+        report = [(p, ran, planned, added, removed, per_phase[p]) for p, ran, planned, added, removed in phases]
+        audit_hw = int(audit_high_water) + sum(per_step.values())
+        return RunResult(tags, audit.drop("step"), spark.createDataFrame(report, REPORT), census, tag_hw, audit_hw)
     finally:
         current.unpersist()
+
+
+def _audit(spark, events: list[DataFrame], high_water: int, as_of: dt.datetime, policy: Policy) -> DataFrame:
+    """Key the run's audit rows after ``high_water`` in step order and materialise them."""
+    if not events:
+        return spark.createDataFrame([], AUDIT).withColumn("step", F.lit(0))
+    rows = events[0].select(*EVENT_COLUMNS)
+    for extra in events[1:]:
+        rows = rows.unionByName(extra.select(*EVENT_COLUMNS))
+    keyed = assign_ids(
+        rows, ["patient_id", "stay_id", "tag_id"], high_water, "audit_id", policy.id_buckets, major="step"
+    )
+    return cut_lineage(
+        keyed.select(
+            "audit_id",
+            "patient_id",
+            "category",
+            "event",
+            "occurred_at",
+            F.lit(policy.actor).alias("actor"),
+            F.lit(as_of.date()).alias("run_date"),
+            "step",
+        )
+    )
