@@ -42,6 +42,7 @@ class FeedSource:
     folder: str
     pattern: str = "*.parquet"
     files_per_trigger: int = 1
+    recursive: bool = False
 
 
 def read_change_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
@@ -50,6 +51,7 @@ def read_change_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
         spark.readStream.schema(ENCOUNTER_CHANGES)
         .option("maxFilesPerTrigger", source.files_per_trigger)
         .option("pathGlobFilter", source.pattern)
+        .option("recursiveFileLookup", str(source.recursive).lower())
         .parquet(source.folder)
     )
 
