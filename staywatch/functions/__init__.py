@@ -8,6 +8,7 @@ from staywatch.functions.time import (
     elapsed_days,
     elapsed_seconds,
     parse_instant,
+    run_instant,
     to_day,
 )
 from staywatch.functions.stays import (
@@ -39,6 +40,7 @@ __all__ = [
     "normalised_event",
     "parse_instant",
     "readable_event",
+    "run_instant",
     "tier",
     "to_day",
 ]

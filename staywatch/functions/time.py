@@ -27,6 +27,11 @@ def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
     return value.replace(microsecond=0)
 
 
+def run_instant(spark) -> dt.datetime:
+    """The current local time of the session, read once, in whole seconds."""
+    return parse_instant(spark.range(1).select(F.localtimestamp().alias("t")).first()["t"])
+
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A ``TIMESTAMP_NTZ`` literal (``lit(datetime)`` would be zoned)."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

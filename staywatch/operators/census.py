@@ -98,3 +98,8 @@ def phase_gates(census: DataFrame) -> DataFrame:
         F.col("n").isNotNull().alias("ran"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("planned"),
     )
+
+
+def is_noop(census: DataFrame) -> bool:
+    """True when no pair needs an action (every pair is ``NA``, or there are none)."""
+    return census.agg(F.coalesce(F.sum(F.when(F.col("action") != F.lit("NA"), F.col("n"))), F.lit(0))).first()[0] == 0

@@ -273,6 +273,9 @@ def replace_phase(stays, tags, as_of, policy, materialise=_identity, history=Non
     return PhaseChange(kept, replace_grant(stays, kept, as_of, policy), events, grant_step=6)
 
 
+#: Phase of each step number carried by audit rows, in run order.
+STEP_PHASE = {1: "D", 2: "I", 3: "U", 4: "U", 5: "A", 6: "A"}
+
 PHASE_STEPS = {
     "D": discharge_phase,
     "I": enrol_phase,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions import parse_instant
+from staywatch.functions import parse_instant, run_instant
 from staywatch.model import Policy, RunResult
 from staywatch.operators.history import masked_stays_as_of
 from staywatch.operators.keys import high_water
@@ -20,7 +20,7 @@ DEFAULT_RUN_TIME = dt.time(0, 15)
 def run_and_write(
     encounters: DataFrame,
     tags: DataFrame,
-    as_of: str | dt.datetime,
+    as_of: str | dt.datetime | None,
     store: TagStore,
     policy: Policy = Policy(),
     audit_high_water: int = 0,
@@ -31,7 +31,7 @@ def run_and_write(
     one, else from the largest input tag key and ``audit_high_water``.
     Returns the written tables read back.
     """
-    as_of = parse_instant(as_of)
+    as_of = run_instant(encounters.sparkSession) if as_of is None else parse_instant(as_of)
     day = as_of.date()
     if store.has_output(day):
         raise RunDateTaken(f"run date {day} already has output under {store.root}")

@@ -17,32 +17,31 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions import is_open, left_yesterday, parse_instant
+from staywatch.functions import is_open, left_yesterday, parse_instant, run_instant
 from staywatch.functions.time import ntz_literal
 from staywatch.model import AUDIT, PHASES, REPORT, Policy, RunResult
 from staywatch.operators.census import inpatient_stays, pending_action_census
 from staywatch.operators.keys import assign_ids
-from staywatch.operators.steps import EVENT_COLUMNS, PHASE_STEPS, TAG_COLUMNS, event_rows
+from staywatch.operators.steps import EVENT_COLUMNS, PHASE_STEPS, STEP_PHASE, TAG_COLUMNS, event_rows
 from staywatch.session import cut_lineage
 
 
 def nightly_run(
     encounters: DataFrame,
     tags: DataFrame,
-    as_of: str | dt.datetime,
+    as_of: str | dt.datetime | None = None,
     policy: Policy = Policy(),
     tag_high_water: int | None = None,
     audit_high_water: int = 0,
 ) -> RunResult:
-    """Run the tagging job once at ``as_of``.
+    """Run the tagging job once at ``as_of`` (default: the clock, read once).
 
     ``encounters`` may hold any stay types; only the policy's inpatient type
     is used.  New tag keys continue after ``tag_high_water`` (default: the
     largest key in ``tags``) and audit keys after ``audit_high_water``.
     """
     spark = encounters.sparkSession
-    as_of = parse_instant(as_of)
-    run_date = as_of.date()
+    as_of = run_instant(spark) if as_of is None else parse_instant(as_of)
     history = inpatient_stays(encounters, policy)
     current = history.where(is_open() | left_yesterday(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     tags = tags.select(*TAG_COLUMNS)
@@ -76,8 +75,7 @@ def nightly_run(
             tag_count = kept_count + added
         audit = _audit(spark, events, audit_high_water, as_of, policy)
         per_step = {r["step"]: int(r["n"]) for r in audit.groupBy("step").count().withColumnRenamed("count", "n").collect()}
-        step_phase = {1: "D", 2: "I", 3: "U", 4: "U", 5: "A", 6: "A"}
-        per_phase = {p: sum(n for st, n in per_step.items() if step_phase[st] == p) for p in PHASES}
+        per_phase = {p: sum(n for st, n in per_step.items() if STEP_PHASE[st] == p) for p in PHASES}
         report = [(p, ran, planned, added, removed, per_phase[p]) for p, ran, planned, added, removed in phases]
         audit_hw = int(audit_high_water) + sum(per_step.values())
         return RunResult(tags, audit.drop("step"), spark.createDataFrame(report, REPORT), census, tag_hw, audit_hw)

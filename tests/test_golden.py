@@ -133,3 +133,22 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     other = nightly_run(enc, tags, T, Policy())
     assert sorted(map(tuple, base.tags.collect())) == sorted(map(tuple, other.tags.collect()))
     assert sorted(map(tuple, base.audit.collect())) == sorted(map(tuple, other.audit.collect()))
+
+
+def test_nothing_to_do_census(spark):
+    from staywatch.operators.census import is_noop
+
+    policy = Policy()
+    stays = inpatient_stays(fx.encounters(spark, [5, 7]), policy)
+    assert is_noop(pending_action_census(stays, fx.tags(spark, [5, 7]), T, policy))
+    assert not is_noop(pending_action_census(inpatient_stays(fx.encounters(spark), policy), fx.tags(spark), T, policy))
+    assert is_noop(pending_action_census(inpatient_stays(fx.encounters(spark, []), policy), fx.tags(spark, []), T, policy))
+
+
+def test_run_instant_defaults_to_the_clock(spark):
+    from staywatch.functions import run_instant
+
+    before = run_instant(spark)
+    result = nightly_run(fx.encounters(spark, [1]), fx.tags(spark, [1]))
+    assert result.report.count() == 4
+    assert before.microsecond == 0
