@@ -340,11 +340,13 @@ def encounter_incremental_extract(spark, folder):
 
 
 def encounter_change_merge(spark, folder):
-    """Merged encounters written as a new table version and read back."""
-    merged = changes.merge_changes(tables.read_encounters(spark, folder), tables.read_encounter_changes(spark, folder))
-    path = f"{workspace(spark, 'encounters')}/version=1"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The change feed applied to the snapshot, committed as the table's next version."""
+    from staywatch.streaming.changes import VersionedEncounters
+
+    table = VersionedEncounters(spark, workspace(spark, "encounters"))
+    base = table.initialise(tables.read_encounters(spark, folder))
+    table.apply_batch(tables.read_encounter_changes(spark, folder), base.number)
+    return table.current()
 
 
 def late_change_report(spark, folder):

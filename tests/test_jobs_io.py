@@ -95,3 +95,39 @@ def test_masking_hides_later_admissions_and_discharges(spark):
     rows = {r["stay_id"]: r for r in masked_stays_as_of(fx.encounters(spark), at).collect()}
     assert all(r["admitted_at"] <= at for r in rows.values())
     assert all(r["discharged_at"] is None or r["discharged_at"] <= at for r in rows.values())
+
+
+def test_pending_days_run_in_order_and_are_recorded(spark, scratch):
+    from staywatch.model import RUN_HISTORY
+    from staywatch.plans.resume import run_pending_days
+
+    history = spark.createDataFrame(
+        [(1, dt.datetime(2024, 3, 28, 0, 15), dt.datetime(2024, 3, 28, 0, 15), dt.datetime(2024, 3, 28, 0, 20), "ok", None),
+         (2, dt.datetime(2024, 3, 29, 0, 15), dt.datetime(2024, 3, 29, 0, 15), None, "running", None)],
+        RUN_HISTORY,
+    )
+    store = TagStore(spark, os.path.join(scratch, "runs"))
+    out = os.path.join(scratch, "history")
+    done = run_pending_days(fx.encounters(spark), fx.tags(spark), history, fx.T, store, out)
+    assert done == [(dt.date(2024, 3, 29), "ok"), (dt.date(2024, 3, 30), "ok"), (dt.date(2024, 3, 31), "ok")]
+    recorded = spark.read.parquet(out).orderBy("run_id").collect()
+    assert [r["run_id"] for r in recorded] == [3, 4, 5] and {r["status"] for r in recorded} == {"ok"}
+    assert store.done_days() == [dt.date(2024, 3, 29), dt.date(2024, 3, 30), dt.date(2024, 3, 31)]
+
+
+def test_pending_days_stop_at_first_failure(spark, scratch):
+    from staywatch.model import RUN_HISTORY
+    from staywatch.plans.resume import run_pending_days
+
+    history = spark.createDataFrame(
+        [(7, dt.datetime(2024, 3, 29, 0, 15), dt.datetime(2024, 3, 29, 0, 15), dt.datetime(2024, 3, 29, 0, 20), "ok", None)],
+        RUN_HISTORY,
+    )
+    store = TagStore(spark, os.path.join(scratch, "runs"))
+    # a partial output for the 30th makes that day's run refuse to start
+    fx.tags(spark).write.parquet(store.tags_dir(dt.date(2024, 3, 30)))
+    out = os.path.join(scratch, "history")
+    done = run_pending_days(fx.encounters(spark), fx.tags(spark), history, fx.T, store, out)
+    assert done == [(dt.date(2024, 3, 30), "failed")]
+    [row] = spark.read.parquet(out).collect()
+    assert row["run_id"] == 8 and row["status"] == "failed" and "already has output" in row["message"]

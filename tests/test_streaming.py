@@ -67,3 +67,20 @@ def test_replayed_batch_is_not_applied_twice(spark, scratch):
     assert table.apply_batch(batch, 0) is None
     [row] = table.current().where(F.col("stay_id") == 101).collect()
     assert row["discharge_date"] == dt.date(2024, 3, 31)
+
+
+def test_alerts_are_emitted_once_across_batches(spark, scratch):
+    from staywatch.streaming.changes import AlertLog, threshold_alerts
+
+    enc = fx.encounters(spark, [3, 4, 6])
+    log = AlertLog(spark, os.path.join(scratch, "alerts"))
+    early = threshold_alerts(enc, fx.T - dt.timedelta(days=5))
+    log.emit(1, early)
+    log.emit(1, early)
+    later = threshold_alerts(enc, fx.T)
+    log.emit(2, later)
+    emitted = log.emitted().collect()
+    keys = [(r["stay_id"], r["tier"]) for r in emitted]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {(r["stay_id"], r["tier"]) for r in later.collect()}
+    assert {r["emitted_version"] for r in emitted} == {1, 2}
