@@ -39,38 +39,47 @@ def _tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stay_age(spark, folder):
+    """Elapsed days and rounded age of every encounter at the run instant; the measure behind every threshold."""
     return reports.stay_age(tables.read_encounters(spark, folder), AS_OF)
 
 
 def long_stay_cohort(spark, folder):
+    """Inpatient stays the run considers: past the risk threshold, open or discharged yesterday."""
     return reports.long_stay_cohort(_stays(spark, folder), AS_OF, POLICY)
 
 
 def stay_tier(spark, folder):
+    """Tier (risk or long stay) each open inpatient stay past the risk threshold earns."""
     return reports.stay_tier(_stays(spark, folder), AS_OF, POLICY)
 
 
 def left_yesterday_stays(spark, folder):
+    """Inpatient stays discharged the day before the run, whose patients' managed tags are cleared."""
     return reports.left_yesterday_stays(_stays(spark, folder), AS_OF)
 
 
 def tier_crossing_times(spark, folder):
+    """Instants each inpatient stay reached the risk and long-stay ages while still admitted."""
     return reports.tier_crossing_times(_stays(spark, folder), AS_OF, POLICY)
 
 
 def pending_action_census(spark, folder):
+    """Pending actions before the run: (stay, tag) pairs counted per enrol/escalate/discharge/replace/nothing."""
     return census.pending_action_census(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def census_summary_line(spark, folder):
+    """The census as one log line of 'action: n. ' items."""
     return census.census_summary_line(pending_action_census(spark, folder))
 
 
 def phase_gates(spark, folder):
+    """Which of the four phases the census opens, with their planned counts."""
     return census.phase_gates(pending_action_census(spark, folder))
 
 
 def stay_tag_actions(spark, folder):
+    """Every cohort stay with every tag of its patient and the pair's pending action."""
     return census.stay_tag_actions(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
@@ -78,54 +87,67 @@ def stay_tag_actions(spark, folder):
 
 
 def discharge_events(spark, folder):
+    """Removal events for managed tags of patients discharged yesterday, timed at the discharge."""
     return steps.discharge_events(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def discharge_untag(spark, folder):
+    """Tags after removing managed tags of patients discharged yesterday."""
     return steps.discharge_untag(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def managed_tags_left_yesterday(spark, folder):
+    """Managed tags due for removal because their patient was discharged yesterday."""
     return steps.managed_tags_left_yesterday(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def enrol_grant(spark, folder):
+    """New tiered tags for untagged patients, one per open stay past the risk threshold."""
     return steps.enrol_grant(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def escalate_events(spark, folder):
+    """Risk-tag removal events for open stays that reached the long-stay threshold."""
     return steps.escalate_events(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def escalate_untag(spark, folder):
+    """Tags after dropping risk tags of patients with any stay, open or closed, past the long-stay threshold."""
     return steps.escalate_untag(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY, open_only=False)
 
 
 def escalate_untag_open_only(spark, folder):
+    """Tags after dropping risk tags only for patients with an open long stay (the corrected rule)."""
     return steps.escalate_untag(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY, open_only=True)
 
 
 def risk_tags_with_long_stay(spark, folder):
+    """Risk tags the escalation removes."""
     return steps.risk_tags_with_long_stay(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def unaudited_risk_removals(spark, folder):
+    """Risk tags the escalation removes without an event, because only a closed stay qualifies."""
     return steps.unaudited_risk_removals(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def escalate_grant(spark, folder):
+    """New long-stay tags, one per open long stay whose patient lacks one."""
     return steps.escalate_grant(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def replace_events(spark, folder):
+    """Removal events for other processes' tags of patients with an open stay past the risk threshold."""
     return steps.replace_events(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def replace_untag(spark, folder):
+    """Tags after removing other processes' tags of patients with an open stay past the risk threshold."""
     return steps.replace_untag(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def replace_grant(spark, folder):
+    """New tiered tags for open stays whose patient holds no managed tag."""
     return steps.replace_grant(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
@@ -147,14 +169,17 @@ def _phase_tags(spark, folder, phase):
 
 
 def enrol_phase(spark, folder):
+    """Tags after the enrol phase, new tags keyed after the largest existing key."""
     return _phase_tags(spark, folder, "I")
 
 
 def escalate_phase(spark, folder):
+    """Tags after the escalate phase, new tags keyed after the largest existing key."""
     return _phase_tags(spark, folder, "U")
 
 
 def replace_phase(spark, folder):
+    """Tags after the replace phase, new tags keyed after the largest existing key."""
     return _phase_tags(spark, folder, "A")
 
 
@@ -170,22 +195,27 @@ def _run(spark, folder, policy: Policy, name: str):
 
 
 def nightly_tag_run(spark, folder):
+    """The gated nightly run, written to a new run folder; returns the tags after it."""
     return _run(spark, folder, POLICY, "nightly").tags
 
 
 def nightly_tag_run_ungated(spark, folder):
+    """The nightly run with every phase forced on; returns the tags after it."""
     return _run(spark, folder, Policy(gated=False), "nightly-ungated").tags
 
 
 def nightly_tag_run_open_only_escalation(spark, folder):
+    """The nightly run with the corrected escalation rule; returns the tags after it."""
     return _run(spark, folder, Policy(escalate_open_only=True), "nightly-open-only").tags
 
 
 def nightly_run_audit(spark, folder):
+    """Audit rows the gated nightly run appends."""
     return _run(spark, folder, POLICY, "nightly-audit").audit
 
 
 def nightly_run_report(spark, folder):
+    """Per-phase report of the gated nightly run: gate, planned, added, removed, audit rows."""
     return _run(spark, folder, POLICY, "nightly-report").report
 
 
@@ -199,6 +229,7 @@ BACKFILL_LAST = dt.date(2024, 7, 1)
 
 
 def tag_backfill(spark, folder):
+    """Replay the nightly run from 2024-06-24 to 2024-07-01 on masked encounters; returns the final tags."""
     store = TagStore(spark, workspace(spark, "backfill"))
     audit_hw = high_water(tables.read_tag_log(spark, folder), "audit_id")
     return job.backfill(
@@ -208,6 +239,7 @@ def tag_backfill(spark, folder):
 
 
 def masked_stays_as_of(spark, folder):
+    """Encounters as they stood at 2024-06-15 00:15:00, for replaying a past run."""
     return history.masked_stays_as_of(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 15, 0, 15))
 
 
@@ -215,42 +247,52 @@ def masked_stays_as_of(spark, folder):
 
 
 def stranded_tags(spark, folder):
+    """Managed tags no run will clear: no open stay and no discharge yesterday."""
     return reports.stranded_tags(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def duplicate_tags(spark, folder):
+    """Patients holding one category more than once."""
     return reports.duplicate_tags(_tags(spark, folder))
 
 
 def multiple_open_stays(spark, folder):
+    """Patients with two or more open inpatient stays (they get one tag per stay)."""
     return reports.multiple_open_stays(_stays(spark, folder))
 
 
 def orphan_tags(spark, folder):
+    """Tags whose patient has no encounter at all."""
     return reports.orphan_tags(tables.read_encounters(spark, folder), _tags(spark, folder))
 
 
 def patient_stay_summary(spark, folder):
+    """Worklist of patients with an open stay past the risk threshold."""
     return reports.patient_stay_summary(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def category_tag_counts(spark, folder):
+    """Tags and tagged patients per category, with the category's label and kind."""
     return reports.category_tag_counts(_tags(spark, folder), tables.read_categories(spark, folder))
 
 
 def late_recorded_discharges(spark, folder):
+    """Inpatient discharges recorded more than a day late, which can leave tags uncleared."""
     return reports.late_recorded_discharges(tables.read_encounters(spark, folder), POLICY)
 
 
 def encounter_quality_profile(spark, folder):
+    """Encounter rows failing each data-quality check that matters to tagging."""
     return reports.encounter_quality_profile(tables.read_encounters(spark, folder), AS_OF)
 
 
 def monthly_long_stay_rate(spark, folder):
+    """Share of closed inpatient stays per admission month that reached the long-stay age."""
     return reports.monthly_long_stay_rate(_stays(spark, folder), POLICY)
 
 
 def daily_tier_occupancy(spark, folder):
+    """Stays and patients in each tier at 00:15 of every day of June 2024."""
     return reports.daily_tier_occupancy(_stays(spark, folder), dt.date(2024, 6, 1), dt.date(2024, 6, 30), POLICY)
 
 
@@ -258,14 +300,17 @@ def daily_tier_occupancy(spark, folder):
 
 
 def approx_cohort_patients(spark, folder):
+    """Estimated distinct patients per pending action (HyperLogLog++)."""
     return approx.approx_cohort_patients(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
 
 
 def approx_distinct_tagged_patients(spark, folder):
+    """Estimated distinct patients per tag category (HyperLogLog++)."""
     return approx.approx_distinct_tagged_patients(_tags(spark, folder))
 
 
 def approx_open_age_quantiles(spark, folder):
+    """Approximate median, 90th and 99th percentile of elapsed days of open stays."""
     return approx.approx_open_age_quantiles(_stays(spark, folder), AS_OF)
 
 
@@ -284,18 +329,22 @@ def tag_log_clean(spark, folder):
 
 
 def audit_daily_counts(spark, folder):
+    """Logged additions and removals per day, event and category."""
     return taglog.audit_daily_counts(tables.read_tag_log(spark, folder))
 
 
 def tags_as_of_from_log(spark, folder):
+    """Tags each patient held at the run instant according to the audit log."""
     return taglog.tags_as_of_from_log(tables.read_tag_log(spark, folder), AS_OF)
 
 
 def tag_log_reconciliation(spark, folder):
+    """Patients and categories where held tags and the log's net count disagree."""
     return taglog.tag_log_reconciliation(_tags(spark, folder), tables.read_tag_log(spark, folder))
 
 
 def tag_dwell_times(spark, folder):
+    """How long each logged addition lasted before the removal that closed it."""
     return taglog.tag_dwell_times(tables.read_tag_log(spark, folder))
 
 
@@ -303,14 +352,17 @@ def tag_dwell_times(spark, folder):
 
 
 def run_attempt_summary(spark, folder):
+    """The job's attempts per month: runs, failures, crashes and days run twice."""
     return runs.run_attempt_summary(tables.read_run_history(spark, folder))
 
 
 def missed_run_days(spark, folder):
+    """Days since the first run with no successful attempt."""
     return runs.missed_run_days(tables.read_run_history(spark, folder), AS_OF)
 
 
 def resume_after_stop(spark, folder):
+    """Run days still to do after the job stopped."""
     return runs.resume_after_stop(tables.read_run_history(spark, folder), AS_OF)
 
 
@@ -318,6 +370,7 @@ def resume_after_stop(spark, folder):
 
 
 def encounter_ingest(spark, folder):
+    """Load the encounter extract with its declared schema; accepted rows become the stays table, rejected rows go to quarantine."""
     root = workspace(spark, "ingest")
     return ingest.ingest_encounters(
         spark, tables.table_path(folder, "encounters"), f"{root}/stays", f"{root}/quarantine"
@@ -325,6 +378,7 @@ def encounter_ingest(spark, folder):
 
 
 def encounter_quarantine(spark, folder):
+    """Encounters the ingest rejects, with the first rule each breaks."""
     return ingest.encounter_quarantine(tables.read_encounters(spark, folder))
 
 
@@ -332,6 +386,7 @@ INCREMENTAL_MARK = dt.datetime(2024, 6, 30, 0, 5)
 
 
 def encounter_incremental_extract(spark, folder):
+    """Encounters changed since the high-water mark 2024-06-30 00:05:00, appended to the staged table before the new mark is committed."""
     root = workspace(spark, "incremental")
     rows, _ = ingest.incremental_load(
         spark, tables.table_path(folder, "encounters"), f"{root}/staged", f"{root}/marks", INCREMENTAL_MARK
@@ -350,6 +405,7 @@ def encounter_change_merge(spark, folder):
 
 
 def late_change_report(spark, folder):
+    """Change records that reached the feed more than an hour after their commit."""
     return changes.late_change_report(tables.read_encounter_changes(spark, folder))
 
 
@@ -363,6 +419,7 @@ def _feed(folder):
 
 
 def stream_change_dedup(spark, folder):
+    """The change feed as a stream, each record passed on once."""
     from staywatch.streaming.changes import dedupe_change_stream
 
     root = workspace(spark, "stream-dedup")
@@ -380,6 +437,7 @@ def _merge_stream(spark, folder, name, on_commit=None):
 
 
 def encounter_change_stream_merge(spark, folder):
+    """The change feed streamed into a versioned encounter table; returns the merged encounters."""
     _, table = _merge_stream(spark, folder, "stream-merge")
     return table.current()
 

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
