@@ -27,11 +27,15 @@ def _patients(df: DataFrame) -> DataFrame:
 
 
 def _remove(tags: DataFrame, patients: DataFrame, condition) -> DataFrame:
-    """Tags meeting ``condition`` whose patient is in ``patients`` are dropped."""
+    """Tags meeting ``condition`` whose patient is in ``patients`` are dropped.
+
+    Every column of ``tags`` is kept, so callers may carry bookkeeping
+    columns alongside the tag.
+    """
     t = tags.alias("t")
     k = patients.alias("k")
     kept = t.join(k, (F.col("t.patient_id") == F.col("k.patient_id")) & condition("t"), "left_anti")
-    return kept.select(*[F.col(f"t.{c}").alias(c) for c in TAG_COLUMNS])
+    return kept.select(*[F.col(f"t.{c}").alias(c) for c in tags.columns])
 
 
 def _category_in(values):
@@ -275,6 +279,8 @@ def replace_phase(stays, tags, as_of, policy, materialise=_identity, history=Non
 
 #: Phase of each step number carried by audit rows, in run order.
 STEP_PHASE = {1: "D", 2: "I", 3: "U", 4: "U", 5: "A", 6: "A"}
+#: Step numbers whose events are additions (the grant steps).
+GRANT_STEPS = frozenset({2, 4, 6})
 
 PHASE_STEPS = {
     "D": discharge_phase,

@@ -22,7 +22,7 @@ from staywatch.functions.time import ntz_literal
 from staywatch.model import AUDIT, PHASES, REPORT, Policy, RunResult
 from staywatch.operators.census import inpatient_stays, pending_action_census
 from staywatch.operators.keys import assign_ids
-from staywatch.operators.steps import EVENT_COLUMNS, PHASE_STEPS, STEP_PHASE, TAG_COLUMNS, event_rows
+from staywatch.operators.steps import EVENT_COLUMNS, GRANT_STEPS, PHASE_STEPS, STEP_PHASE, TAG_COLUMNS, event_rows
 from staywatch.session import cut_lineage
 
 
@@ -44,45 +44,84 @@ def nightly_run(
     as_of = run_instant(spark) if as_of is None else parse_instant(as_of)
     history = inpatient_stays(encounters, policy)
     current = history.where(is_open() | left_yesterday(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
-    tags = tags.select(*TAG_COLUMNS)
+    # New rows travel through the phases with a null key, their step and their stay;
+    # keys are assigned once at the end to the new rows that survive the run.
+    tags = tags.select(*TAG_COLUMNS, F.lit(0).alias("_step"), F.lit(None).cast("long").alias("_stay"))
+    source_tags = tags
     try:
         census = sorted((r["action"], int(r["n"])) for r in pending_action_census(current, tags, as_of, policy).collect())
         counts = dict(census)
-        stats = tags.agg(F.count(F.lit(1)).alias("n"), F.max("tag_id").alias("hw")).first()
-        tag_count = int(stats["n"])
-        tag_hw = int(stats["hw"] or 0) if tag_high_water is None else int(tag_high_water)
-        phases, events = [], []
+        if tag_high_water is None:
+            tag_high_water = source_tags.agg(F.max("tag_id")).first()[0] or 0
+        ran, kept_frames, events = {}, {"": source_tags}, []
         for phase in PHASES:
-            planned = counts.get(phase, 0)
             if policy.gated and phase not in counts:
-                phases.append((phase, False, 0, 0, 0))
                 continue
+            ran[phase] = counts.get(phase, 0)
             change = PHASE_STEPS[phase](current, tags, as_of, policy, materialise=cut_lineage, history=history)
-            kept_count = change.kept.count() if change.kept is not tags else tag_count
             if change.removal_events is not None:
                 events.append(change.removal_events)
-            added = 0
+                kept_frames[phase] = change.kept
             tags = change.kept
             if change.grants is not None:
-                grants = cut_lineage(
-                    assign_ids(change.grants, ["patient_id", "stay_id"], tag_hw, "tag_id", policy.id_buckets)
-                )
-                added = grants.count()
-                tag_hw += added
-                tags = change.kept.unionByName(grants.select(*TAG_COLUMNS))
+                grants = cut_lineage(change.grants)
                 events.append(event_rows(grants, change.grant_step, "INC", ntz_literal(as_of)))
-            phases.append((phase, True, planned, added, tag_count - kept_count))
-            tag_count = kept_count + added
+                tags = tags.unionByName(
+                    grants.select(
+                        F.lit(None).cast("long").alias("tag_id"),
+                        "patient_id",
+                        F.col("category").cast("int").alias("category"),
+                        F.lit(change.grant_step).alias("_step"),
+                        F.col("stay_id").alias("_stay"),
+                    )
+                )
+        new_rows = cut_lineage(
+            assign_ids(
+                tags.where(F.col("tag_id").isNull()).drop("tag_id"),
+                ["patient_id", "_stay"],
+                int(tag_high_water),
+                "tag_id",
+                policy.id_buckets,
+                major="_step",
+            ).select(*TAG_COLUMNS)
+        )
+        final_tags = tags.where(F.col("tag_id").isNotNull()).select(*TAG_COLUMNS).unionByName(new_rows)
         audit = _audit(spark, events, audit_high_water, as_of, policy)
-        per_step = {r["step"]: int(r["n"]) for r in audit.groupBy("step").count().withColumnRenamed("count", "n").collect()}
-        per_phase = {p: sum(n for st, n in per_step.items() if STEP_PHASE[st] == p) for p in PHASES}
-        report = [(p, ran, planned, added, removed, per_phase[p]) for p, ran, planned, added, removed in phases]
-        audit_hw = int(audit_high_water) + sum(per_step.values())
-        return RunResult(tags, audit.drop("step"), spark.createDataFrame(report, REPORT), census, tag_hw, audit_hw)
+        sizes = _sizes(spark, {**kept_frames, "new": new_rows}, audit)
+        report = []
+        before = sizes[""]
+        for phase in PHASES:
+            if phase not in ran:
+                report.append((phase, False, 0, 0, 0, 0))
+                continue
+            added = sum(n for st, n in sizes["steps"].items() if STEP_PHASE[st] == phase and st in GRANT_STEPS)
+            kept = sizes.get(phase, before)
+            rows = sum(n for st, n in sizes["steps"].items() if STEP_PHASE[st] == phase)
+            report.append((phase, True, ran[phase], added, before - kept, rows))
+            before = kept + added
+        tag_hw = int(tag_high_water) + sizes["new"]
+        audit_hw = int(audit_high_water) + sum(sizes["steps"].values())
+        return RunResult(final_tags, audit.drop("step"), spark.createDataFrame(report, REPORT), census, tag_hw, audit_hw)
     finally:
         current.unpersist()
 
 
+def _sizes(spark, frames: dict[str, DataFrame], audit: DataFrame) -> dict:
+    """Row counts of materialised frames and audit rows per step, in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("k"), "n") for name, df in frames.items()]
+    parts.append(audit.groupBy("step").agg(F.count(F.lit(1)).alias("n")).select(F.concat(F.lit("step"), F.col("step").cast("string")).alias("k"), "n"))
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    out = {"steps": {}}
+    for r in rows.collect():
+        if r["k"].startswith("step"):
+            out["steps"][int(r["k"][4:])] = int(r["n"])
+        else:
+            out[r["k"]] = int(r["n"])
+    return out
+
+
 def _audit(spark, events: list[DataFrame], high_water: int, as_of: dt.datetime, policy: Policy) -> DataFrame:
     """Key the run's audit rows after ``high_water`` in step order and materialise them."""
     if not events:
