@@ -74,6 +74,11 @@ def at_least_cutoff(as_of: str | dt.datetime, days: int) -> dt.datetime:
     return parse_instant(as_of) - dt.timedelta(days=days) + dt.timedelta(hours=12)
 
 
+def seconds_until_age(days: int) -> int:
+    """Seconds after admission at which the rounded age reaches ``days``."""
+    return days * SECONDS_PER_DAY - SECONDS_PER_DAY // 2
+
+
 def discharge_instant(discharged_at: str = "discharged_at", discharge_date: str = "discharge_date") -> Column:
     """The discharge time, else midnight of the discharge day, else null."""
     return F.coalesce(F.col(discharged_at), F.col(discharge_date).cast("timestamp_ntz"))

@@ -399,7 +399,7 @@ def encounter_change_merge(spark, folder):
     from staywatch.streaming.changes import VersionedEncounters
 
     table = VersionedEncounters(spark, workspace(spark, "encounters"))
-    base = table.initialise(tables.read_encounters(spark, folder))
+    base = table.initialise(tables.table_path(folder, "encounters"))
     table.apply_batch(tables.read_encounter_changes(spark, folder), base.number)
     return table.current()
 
@@ -431,7 +431,7 @@ def _merge_stream(spark, folder, name, on_commit=None):
 
     root = workspace(spark, name)
     table = merge_change_stream(
-        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
+        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
     )
     return root, table
 
@@ -457,7 +457,7 @@ def stream_open_stay_counts(spark, folder):
     from staywatch.streaming.changes import merge_change_stream
 
     merge_change_stream(
-        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
+        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
     )
     return holder["counts"].read()
 
@@ -473,7 +473,7 @@ def stream_threshold_alerts(spark, folder):
         log.emit(version.number, threshold_alerts(table.current(), VersionedEncounters.clock(version), POLICY))
 
     table = merge_change_stream(
-        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", emit
+        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", emit
     )
     latest = table.latest()
     return threshold_alerts(table.current(), VersionedEncounters.clock(latest), POLICY)
@@ -492,6 +492,6 @@ def stream_census(spark, folder):
         snapshots.commit(version.number, census_at_clock(table.current(), tags, VersionedEncounters.clock(version), POLICY))
 
     merge_change_stream(
-        spark, tables.read_encounters(spark, folder), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
+        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
     )
     return snapshots.read()

@@ -20,17 +20,12 @@ from staywatch.functions import (
     parse_instant,
     tier,
 )
-from staywatch.functions.time import SECONDS_PER_DAY, ntz_literal
+from staywatch.functions.time import SECONDS_PER_DAY, ntz_literal, seconds_until_age
 from staywatch.model import Policy
 from staywatch.operators.census import cohort
 from staywatch.operators.steps import open_stays_aged, stays_left_yesterday
 
 
-def _half_day_before(days: int) -> int:
-    """Seconds after admission at which the rounded age reaches ``days``."""
-    return days * SECONDS_PER_DAY - SECONDS_PER_DAY // 2
-
-
 def stay_age(encounters: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Elapsed days and rounded age of every encounter at the run instant."""
     return encounters.select(
@@ -63,7 +58,7 @@ def tier_crossing_times(stays: DataFrame, as_of: str | dt.datetime, policy: Poli
     t = as_of_column(as_of)
 
     def crossing(days: int):
-        at = F.timestamp_add("SECOND", F.lit(_half_day_before(days)), F.col("admitted_at"))
+        at = F.timestamp_add("SECOND", F.lit(seconds_until_age(days)), F.col("admitted_at"))
         return F.when((at <= t) & (end.isNull() | (at < end)), at)
 
     return (
@@ -207,7 +202,7 @@ def monthly_long_stay_rate(stays: DataFrame, policy: Policy) -> DataFrame:
         closed.groupBy(F.trunc(F.to_date("admitted_at"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("stays"),
-            F.count_if(length >= F.lit(_half_day_before(policy.long_days))).alias("long_stays"),
+            F.count_if(length >= F.lit(seconds_until_age(policy.long_days))).alias("long_stays"),
         )
         .select("month", "stays", "long_stays", (F.col("long_stays") / F.col("stays")).alias("long_share"))
     )
@@ -232,10 +227,10 @@ def daily_tier_occupancy(
     in_from = F.col("admitted_at")
 
     def rows_for(tier_code: int, start_days: int, stop_days: int | None) -> DataFrame:
-        start = F.timestamp_add("SECOND", F.lit(_half_day_before(start_days)), in_from)
+        start = F.timestamp_add("SECOND", F.lit(seconds_until_age(start_days)), in_from)
         stop = end
         if stop_days is not None:
-            tier_stop = F.timestamp_add("SECOND", F.lit(_half_day_before(stop_days)), in_from)
+            tier_stop = F.timestamp_add("SECOND", F.lit(seconds_until_age(stop_days)), in_from)
             stop = F.when(end.isNull() | (tier_stop < end), tier_stop).otherwise(end)
         # first run instant at or after `start`, last run instant strictly before `stop`
         first = F.to_date(F.timestamp_add("SECOND", F.lit(SECONDS_PER_DAY - 1 - offset), start))

@@ -26,12 +26,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.model import ENCOUNTER_CHANGES, STAYS, Policy
+from staywatch.model import ENCOUNTER_CHANGES, ENCOUNTERS, STAYS, Policy
 from staywatch.operators.census import inpatient_stays, pending_action_census
 from staywatch.operators.changes import VERSIONED_COLUMNS, apply_versions, change_versions, current_rows, snapshot_versions
-from staywatch.operators.reports import _half_day_before
 from staywatch.functions import discharge_instant, is_open
-from staywatch.functions.time import ntz_literal
+from staywatch.functions.time import ntz_literal, seconds_until_age
+from staywatch.sources.tables import read_table
 from staywatch.streaming.versions import CommittedVersions, Version
 
 
@@ -96,11 +96,24 @@ class VersionedEncounters:
         return self.versions.latest()
 
     def read(self, version: Version | None = None) -> DataFrame:
+        version = version or self.latest()
+        if version is not None and self.versions.is_external(version):
+            snapshot = read_table(self.spark, self.versions.path(version), ENCOUNTERS)
+            return snapshot_versions(snapshot).select(*VERSIONED_COLUMNS)
         return self.versions.read(version).select(*VERSIONED_COLUMNS)
 
-    def initialise(self, encounters: DataFrame) -> Version:
-        """Version 0 from the encounter snapshot, unless already there."""
-        return self.latest() or self.versions.commit(0, snapshot_versions(encounters))
+    def initialise(self, encounters: DataFrame | str) -> Version:
+        """Version 0 from the encounter snapshot, unless already there.
+
+        Given the snapshot's path, version 0 refers to it in place (it must not
+        change afterwards); given a DataFrame, its rows are written once.
+        """
+        current = self.latest()
+        if current is not None:
+            return current
+        if isinstance(encounters, str):
+            return self.versions.commit_external(0, encounters)
+        return self.versions.commit(0, snapshot_versions(encounters))
 
     def current(self) -> DataFrame:
         """Encounter rows of the latest version."""
@@ -127,7 +140,7 @@ class VersionedEncounters:
 
 def merge_change_stream(
     spark: SparkSession,
-    encounters: DataFrame,
+    encounters: DataFrame | str,
     source: FeedSource,
     root: str,
     checkpoint: str,
@@ -178,7 +191,7 @@ def threshold_alerts(encounters: DataFrame, clock: dt.datetime, policy: Policy =
     w = ntz_literal(clock)
 
     def crossed(tier: int, days: int) -> DataFrame:
-        at = F.timestamp_add("SECOND", F.lit(_half_day_before(days)), F.col("admitted_at"))
+        at = F.timestamp_add("SECOND", F.lit(seconds_until_age(days)), F.col("admitted_at"))
         return stays.where((at <= w) & (end.isNull() | (end > at))).select(
             "stay_id", "patient_id", F.lit(tier).cast("int").alias("tier"), at.alias("crossed_at")
         )

@@ -4,7 +4,8 @@ Version ``n`` is written to ``data/<n>-<id>`` and becomes visible only when
 ``commits/<n>`` names that folder; the marker is written after the data, so
 an interrupted batch leaves an unreferenced folder and a replayed batch finds
 its marker and does nothing.  A short note (such as the event-time clock)
-travels with the marker.
+travels with the marker.  A version may also point at existing immutable
+data elsewhere (the starting snapshot), which is then read in place.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.session import list_names, path_exists, read_text, write_text
 
 
+#: Marks a version whose data lives outside the versions folder.
+EXTERNAL = "@"
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -47,14 +52,27 @@ class CommittedVersions:
         return path_exists(self.spark, self._marker(number))
 
     def path(self, version: Version) -> str:
+        if version.folder.startswith(EXTERNAL):
+            return version.folder[len(EXTERNAL):]
         return f"{self.root}/data/{version.folder}"
 
+    def is_external(self, version: Version) -> bool:
+        return version.folder.startswith(EXTERNAL)
+
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.latest()
         if version is None:
             raise RuntimeError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.path(version))
 
+    def commit_external(self, number: int, path: str, note: str = "") -> Version:
+        """Make existing, immutable data at ``path`` version ``number`` without copying it."""
+        if self.is_committed(number):
+            return self.get(number)
+        folder = EXTERNAL + path
+        write_text(self.spark, self._marker(number), f"{folder}\n{note}")
+        return Version(number, folder, note)
+
     def commit(self, number: int, df: DataFrame, note: str = "") -> Version:
         """Write ``df`` as version ``number`` (skipped if already committed)."""
         if self.is_committed(number):

@@ -84,3 +84,14 @@ def test_alerts_are_emitted_once_across_batches(spark, scratch):
     assert len(keys) == len(set(keys))
     assert set(keys) == {(r["stay_id"], r["tier"]) for r in later.collect()}
     assert {r["emitted_version"] for r in emitted} == {1, 2}
+
+
+def test_snapshot_is_referenced_not_copied(spark, scratch):
+    snapshot = os.path.join(scratch, "encounters.parquet")
+    fx.encounters(spark, [1, 2]).write.parquet(snapshot)
+    table = VersionedEncounters(spark, os.path.join(scratch, "t"))
+    table.initialise(snapshot)
+    assert not os.path.exists(os.path.join(scratch, "t", "data"))
+    assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, fx.encounters(spark, [1, 2]).collect()))
+    table.apply_batch(spark.createDataFrame(feed_rows()[:1], ENCOUNTER_CHANGES), 0)
+    assert table.latest().number == 1
