@@ -296,6 +296,16 @@ def daily_tier_occupancy(spark, folder):
     return reports.daily_tier_occupancy(_stays(spark, folder), dt.date(2024, 6, 1), dt.date(2024, 6, 30), POLICY)
 
 
+def open_stay_age_bands(spark, folder):
+    """Open inpatient stays and patients per age band relative to the thresholds, at the run instant."""
+    return reports.open_stay_age_bands(_stays(spark, folder), AS_OF, POLICY)
+
+
+def risk_to_long_conversion(spark, folder):
+    """Per admission month, stays that reached the risk age while admitted and the share that reached long stay."""
+    return reports.risk_to_long_conversion(_stays(spark, folder), AS_OF, POLICY)
+
+
 # -- approximate -----------------------------------------------------------------------
 
 

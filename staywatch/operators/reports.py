@@ -276,3 +276,43 @@ def category_tag_counts(tags: DataFrame, categories: DataFrame) -> DataFrame:
     return counts.join(categories.select("category", "label", "kind"), "category", "left").select(
         "category", "label", "kind", "tags", "patients"
     )
+
+
+#: Age bands of the open-stay dashboard, in display order.
+AGE_BANDS = ("under_risk", "risk", "long", "very_long", "unknown")
+
+
+def open_stay_age_bands(stays: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
+    """Open inpatient stays and patients per age band at the run instant.
+
+    Bands: below the risk age, the risk tier, the long-stay tier up to twice
+    the long-stay age, beyond that, and stays without an admission instant.
+    Every band has a row, zeros included.
+    """
+    age = age_days("admitted_at", as_of)
+    band = (
+        F.when(F.col("admitted_at").isNull(), F.lit("unknown"))
+        .when(age < F.lit(policy.risk_days), F.lit("under_risk"))
+        .when(age < F.lit(policy.long_days), F.lit("risk"))
+        .when(age < F.lit(2 * policy.long_days), F.lit("long"))
+        .otherwise(F.lit("very_long"))
+    )
+    per_band = stays.where(is_open()).select(band.alias("band"), "patient_id")
+    wide = per_band.agg(
+        *[F.count_if(F.col("band") == F.lit(b)).alias(f"{b}_stays") for b in AGE_BANDS],
+        *[F.count_distinct(F.when(F.col("band") == F.lit(b), F.col("patient_id"))).alias(f"{b}_patients") for b in AGE_BANDS],
+    )
+    stacked = ", ".join(f"'{b}', `{b}_stays`, `{b}_patients`" for b in AGE_BANDS)
+    return wide.selectExpr(f"stack({len(AGE_BANDS)}, {stacked}) as (band, stays, patients)").select(
+        "band", F.col("stays").cast("long").alias("stays"), F.col("patients").cast("long").alias("patients")
+    )
+
+
+def risk_to_long_conversion(stays: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
+    """Per admission month: stays that reached the risk age while admitted, and how many went on to long stay."""
+    crossings = tier_crossing_times(stays, as_of, policy)
+    return (
+        crossings.groupBy(F.trunc(F.to_date(F.timestamp_add("SECOND", F.lit(-seconds_until_age(policy.risk_days)), F.col("risk_at"))), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("reached_risk"), F.count("long_at").alias("reached_long"))
+        .select("month", "reached_risk", "reached_long", (F.col("reached_long") / F.col("reached_risk")).alias("conversion"))
+    )
