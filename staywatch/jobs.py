@@ -358,6 +358,11 @@ def tag_dwell_times(spark, folder):
     return taglog.tag_dwell_times(tables.read_tag_log(spark, folder))
 
 
+def tag_flapping(spark, folder):
+    """Tags re-added within a week of their removal, per the audit log."""
+    return taglog.tag_flapping(tables.read_tag_log(spark, folder))
+
+
 # -- run history ---------------------------------------------------------------------------
 
 

@@ -149,3 +149,34 @@ def tag_dwell_times(tag_log: DataFrame) -> DataFrame:
         "removed_at",
         (F.timestamp_diff("SECOND", F.col("added_at"), F.col("removed_at")) / F.lit(86400.0)).alias("dwell_days"),
     )
+
+
+def tag_flapping(tag_log: DataFrame, within_seconds: int = 7 * 86400) -> DataFrame:
+    """Tags re-added soon after their removal: a sign of rules that undo each other.
+
+    Per patient and category, in (occurred_at, audit_id) order, each
+    addition is compared with the latest removal before it; when the gap is
+    at most ``within_seconds`` one row is returned.  The latest earlier
+    removal is a running maximum, computed per day and carried across days
+    so a long history is spread over many tasks.
+    """
+    rows = _signed(tag_log).select("audit_id", "patient_id", "category", "occurred_at", "delta")
+    rows = rows.withColumn("day", F.to_date("occurred_at"))
+    group = ["patient_id", "category"]
+    removal_at = F.when(F.col("delta") == -1, F.col("occurred_at"))
+    before = Window.partitionBy(*group, "day").orderBy("occurred_at", "audit_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("l_last", F.max(removal_at).over(before))
+    days = rows.groupBy(*group, "day").agg(F.max(removal_at).alias("d_last"))
+    prior = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*group, "day", F.max("d_last").over(prior).alias("c_last"))
+    walk = local.join(carried, [*group, "day"]).where(F.col("delta") == 1)
+    last_removal = F.greatest(F.col("l_last"), F.col("c_last"))
+    gap = F.timestamp_diff("SECOND", last_removal, F.col("occurred_at"))
+    return walk.where(last_removal.isNotNull() & (gap <= F.lit(within_seconds))).select(
+        "patient_id",
+        "category",
+        last_removal.alias("removed_at"),
+        F.col("occurred_at").alias("readded_at"),
+        F.col("audit_id").alias("inc_audit_id"),
+        (gap / F.lit(3600.0)).alias("gap_hours"),
+    )

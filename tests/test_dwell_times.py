@@ -63,3 +63,28 @@ def test_removal_without_open_addition_is_ignored(spark):
     [row] = tag_dwell_times(spark.createDataFrame(rows, TAG_LOG)).collect()
     assert row["inc_audit_id"] == 2 and row["removed_at"] == BASE + dt.timedelta(days=3)
     assert row["dwell_days"] == pytest.approx(2.0)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_flapping_matches_simulation(spark, seed):
+    from staywatch.operators.taglog import tag_flapping
+
+    rows = random_log(seed, 300)
+    groups = {}
+    for audit_id, category, occurred_at, _actor, event, patient_id in rows:
+        norm = (event or "").strip().upper()
+        if norm in ("INC", "EXC") and category is not None:
+            groups.setdefault((patient_id, category), []).append((occurred_at, audit_id, norm))
+    want = set()
+    for (patient_id, category), events in groups.items():
+        last = None
+        for occurred_at, audit_id, norm in sorted(events):
+            if norm == "INC" and last is not None and (occurred_at - last).total_seconds() <= 7 * 86400:
+                want.add((audit_id, patient_id, category, last))
+            if norm == "EXC":
+                last = occurred_at
+    got = {
+        (r["inc_audit_id"], r["patient_id"], r["category"], r["removed_at"])
+        for r in tag_flapping(spark.createDataFrame(rows, TAG_LOG)).collect()
+    }
+    assert got == want
