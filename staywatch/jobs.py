@@ -238,6 +238,17 @@ def tag_backfill(spark, folder):
     )
 
 
+def backfill_run_reports(spark, folder):
+    """Per-day run reports of the backfill: how the census and the changes evolve day by day."""
+    store = TagStore(spark, workspace(spark, "backfill-reports"))
+    audit_hw = high_water(tables.read_tag_log(spark, folder), "audit_id")
+    job.backfill(
+        tables.read_encounters(spark, folder), _tags(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, store, POLICY,
+        audit_high_water=audit_hw,
+    )
+    return store.read_reports()
+
+
 def masked_stays_as_of(spark, folder):
     """Encounters as they stood at 2024-06-15 00:15:00, for replaying a past run."""
     return history.masked_stays_as_of(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 15, 0, 15))

@@ -24,23 +24,28 @@ def run_and_write(
     store: TagStore,
     policy: Policy = Policy(),
     audit_high_water: int = 0,
+    marks: tuple[int, int] | None = None,
 ) -> RunResult:
     """Run once and write tags, audit and report, in that order.
 
-    Key marks continue from the store's latest finished run when there is
-    one, else from the largest input tag key and ``audit_high_water``.
-    Returns the written tables read back.
+    Key marks are ``marks`` (tag, audit) when the caller carries them from
+    the previous run, else those of the store's latest finished run, else
+    the largest input tag key and ``audit_high_water``.  Returns the written
+    tables read back.
     """
     as_of = run_instant(encounters.sparkSession) if as_of is None else parse_instant(as_of)
     day = as_of.date()
     if store.has_output(day):
         raise RunDateTaken(f"run date {day} already has output under {store.root}")
-    saved = store.marks()
-    if saved is not None:
-        tag_hw, audit_hw = saved
-        tag_hw = max(tag_hw, high_water(tags, "tag_id"))
+    if marks is not None:
+        tag_hw, audit_hw = marks
     else:
-        tag_hw, audit_hw = None, audit_high_water
+        saved = store.marks()
+        if saved is not None:
+            tag_hw, audit_hw = saved
+            tag_hw = max(tag_hw, high_water(tags, "tag_id"))
+        else:
+            tag_hw, audit_hw = None, audit_high_water
     result = nightly_run(encounters, tags, as_of, policy, tag_high_water=tag_hw, audit_high_water=audit_hw)
     result.tags.write.mode("errorifexists").parquet(store.tags_dir(day))
     result.audit.write.mode("append").partitionBy("run_date").parquet(store.audit_dir)
@@ -84,11 +89,16 @@ def backfill(
     Returns the tags after the last day.
     """
     current = tags
+    marks = None
     for day in days_between(first_day, last_day):
         if store.is_done(day):
             current = store.read_tags(day)
+            marks = None
             continue
         as_of = dt.datetime.combine(day, run_time)
-        run_and_write(masked_stays_as_of(encounters, as_of), current, as_of, store, policy, audit_high_water)
-        current = store.read_tags(day)
+        result = run_and_write(
+            masked_stays_as_of(encounters, as_of), current, as_of, store, policy, audit_high_water, marks=marks
+        )
+        marks = (result.tag_high_water, result.audit_high_water)
+        current = result.tags
     return current

@@ -92,5 +92,16 @@ class TagStore:
             .select(*[f.name for f in schema.fields])
         )
 
+    def read_reports(self) -> DataFrame:
+        """Reports of every finished run, with their run_date."""
+        days = self.done_days()
+        if not days:
+            return self.spark.createDataFrame([], "run_date date").crossJoin(self.spark.createDataFrame([], REPORT))
+        return (
+            self.spark.read.option("basePath", f"{self.root}/reports")
+            .parquet(*[self.report_dir(d) for d in days])
+            .select(F.col("run_date").cast("date").alias("run_date"), *[f.name for f in REPORT.fields])
+        )
+
     def read_report(self, day: dt.date) -> DataFrame:
         return self.spark.read.parquet(self.report_dir(day)).select(*[f.name for f in REPORT.fields])

@@ -78,14 +78,18 @@ def test_backfill_equals_single_runs_and_resumes(spark, scratch):
     enc = fx.encounters(spark)
     tags = fx.tags(spark)
     expected = tags
+    reports = []
     for i in range(3):
         at = dt.datetime.combine(first_day + dt.timedelta(days=i), dt.time(0, 15))
-        expected = nightly_run(masked_stays_as_of(enc, at), expected, at, Policy()).tags
+        result = nightly_run(masked_stays_as_of(enc, at), expected, at, Policy())
+        expected = result.tags
+        reports += [(at.date(), *tuple(r)) for r in result.report.collect()]
     store = TagStore(spark, os.path.join(scratch, "a"))
     out = job.backfill(enc, tags, first_day, last_day, store)
     bag = lambda df: sorted((r["patient_id"], r["category"] or -1) for r in df.collect())
     assert bag(out) == bag(expected)
     assert store.done_days() == [first_day, first_day + dt.timedelta(days=1), last_day]
+    assert sorted(map(tuple, store.read_reports().collect())) == sorted(reports)
     again = job.backfill(enc, tags, first_day, last_day, store)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
