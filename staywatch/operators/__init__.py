@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """DuckDB statements by query name, one per ``sql/<name>.sql`` file."""
     return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}

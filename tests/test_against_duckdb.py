@@ -5,10 +5,10 @@ import os
 import pytest
 
 from staywatch import jobs
-from staywatch.operators import reference_sql
+from staywatch.operators import duckdb_statements
 from staywatch.testing import diff
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 FOLDERS = ["sf0.01", "odd"]
 
 
