@@ -64,7 +64,7 @@ def nightly_run(
                 kept_frames[phase] = change.kept
             tags = change.kept
             if change.grants is not None:
-                grants = cut_lineage(change.grants)
+                grants = change.grants
                 events.append(event_rows(grants, change.grant_step, "INC", ntz_literal(as_of)))
                 tags = tags.unionByName(
                     grants.select(
