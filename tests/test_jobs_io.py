@@ -135,3 +135,14 @@ def test_pending_days_stop_at_first_failure(spark, scratch):
     assert done == [(dt.date(2024, 3, 30), "failed")]
     [row] = spark.read.parquet(out).collect()
     assert row["run_id"] == 8 and row["status"] == "failed" and "already has output" in row["message"]
+
+
+def test_command_line_nightly_run(spark, scratch):
+    from staywatch.__main__ import main
+
+    folder = os.path.join(scratch, "in")
+    fx.encounters(spark).write.parquet(os.path.join(folder, "encounters.parquet"))
+    fx.tags(spark).write.parquet(os.path.join(folder, "patient_tags.parquet"))
+    out = os.path.join(scratch, "store")
+    assert main(["nightly", "--input", folder, "--output", out, "--as-of", "2024-03-31 00:15:00"]) == 0
+    assert TagStore(spark, out).is_done(fx.T.date())
