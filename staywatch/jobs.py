@@ -22,6 +22,17 @@ from staywatch.plans import export, job
 from staywatch.plans.store import TagStore
 from staywatch.session import workspace
 from staywatch.sources import ingest, tables
+from staywatch.streaming.changes import (
+    AlertLog,
+    FeedSource,
+    VersionedEncounters,
+    census_at_clock,
+    dedupe_change_stream,
+    merge_change_stream,
+    open_stay_counts,
+    threshold_alerts,
+)
+from staywatch.streaming.versions import CommittedVersions
 
 POLICY = Policy()
 AS_OF = DEFAULT_AS_OF
@@ -422,7 +433,6 @@ def encounter_incremental_extract(spark, folder):
 
 def encounter_change_merge(spark, folder):
     """The change feed applied to the snapshot, committed as the table's next version."""
-    from staywatch.streaming.changes import VersionedEncounters
 
     table = VersionedEncounters(spark, workspace(spark, "encounters"))
     base = table.initialise(tables.table_path(folder, "encounters"))
@@ -439,77 +449,52 @@ def late_change_report(spark, folder):
 
 
 def _feed(folder):
-    from staywatch.streaming.changes import FeedSource
-
     return FeedSource(folder, "encounter_changes.parquet")
 
 
+def _merge_stream(spark, folder, root, on_commit=None):
+    return merge_change_stream(
+        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
+    )
+
+
 def stream_change_dedup(spark, folder):
     """The change feed as a stream, each record passed on once."""
-    from staywatch.streaming.changes import dedupe_change_stream
-
     root = workspace(spark, "stream-dedup")
     return dedupe_change_stream(spark, _feed(folder), f"{root}/changes", f"{root}/checkpoint")
 
 
-def _merge_stream(spark, folder, name, on_commit=None):
-    from staywatch.streaming.changes import merge_change_stream
-
-    root = workspace(spark, name)
-    table = merge_change_stream(
-        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
-    )
-    return root, table
-
-
 def encounter_change_stream_merge(spark, folder):
     """The change feed streamed into a versioned encounter table; returns the merged encounters."""
-    _, table = _merge_stream(spark, folder, "stream-merge")
-    return table.current()
+    return _merge_stream(spark, folder, workspace(spark, "stream-merge")).current()
 
 
 def stream_open_stay_counts(spark, folder):
     """Open-stay counts per patient, refreshed after every merged micro-batch."""
-    from staywatch.streaming.changes import open_stay_counts
-    from staywatch.streaming.versions import CommittedVersions
-
-    holder = {}
+    root = workspace(spark, "stream-open-counts")
+    counts = CommittedVersions(spark, f"{root}/counts")
 
     def refresh(table, version):
-        holder["counts"].commit(version.number, open_stay_counts(table.current(), POLICY))
-
-    root = workspace(spark, "stream-open-counts")
-    holder["counts"] = CommittedVersions(spark, f"{root}/counts")
-    from staywatch.streaming.changes import merge_change_stream
+        counts.commit(version.number, open_stay_counts(table.current(), POLICY))
 
-    merge_change_stream(
-        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
-    )
-    return holder["counts"].read()
+    _merge_stream(spark, folder, root, refresh)
+    return counts.read()
 
 
 def stream_threshold_alerts(spark, folder):
     """Threshold alerts at the feed's clock; new alerts are logged once per batch."""
-    from staywatch.streaming.changes import AlertLog, VersionedEncounters, merge_change_stream, threshold_alerts
-
     root = workspace(spark, "stream-alerts")
     log = AlertLog(spark, f"{root}/alerts")
 
     def emit(table, version):
         log.emit(version.number, threshold_alerts(table.current(), VersionedEncounters.clock(version), POLICY))
 
-    table = merge_change_stream(
-        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", emit
-    )
-    latest = table.latest()
-    return threshold_alerts(table.current(), VersionedEncounters.clock(latest), POLICY)
+    table = _merge_stream(spark, folder, root, emit)
+    return threshold_alerts(table.current(), VersionedEncounters.clock(table.latest()), POLICY)
 
 
 def stream_census(spark, folder):
     """Census of the merged encounters at the feed's clock, refreshed after every batch."""
-    from staywatch.streaming.changes import VersionedEncounters, census_at_clock, merge_change_stream
-    from staywatch.streaming.versions import CommittedVersions
-
     root = workspace(spark, "stream-census")
     tags = _tags(spark, folder)
     snapshots = CommittedVersions(spark, f"{root}/census")
@@ -517,7 +502,5 @@ def stream_census(spark, folder):
     def refresh(table, version):
         snapshots.commit(version.number, census_at_clock(table.current(), tags, VersionedEncounters.clock(version), POLICY))
 
-    merge_change_stream(
-        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", refresh
-    )
+    _merge_stream(spark, folder, root, refresh)
     return snapshots.read()

@@ -17,7 +17,6 @@ from staywatch.functions import (
     is_managed,
     is_open,
     left_yesterday,
-    parse_instant,
     tier,
 )
 from staywatch.functions.time import SECONDS_PER_DAY, ntz_literal, seconds_until_age
