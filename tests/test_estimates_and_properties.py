@@ -81,3 +81,17 @@ def test_run_bookkeeping(spark, data_dir):
     assert audit.select("audit_id").distinct().count() == audit.count()
     ids = [r["tag_id"] for r in result.tags.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    names = ["pending_action_census", "stay_age", "tier_crossing_times", "daily_tier_occupancy", "masked_stays_as_of"]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append({n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect())) for n in names})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert results[0] == results[1] == results[2]
