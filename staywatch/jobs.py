@@ -351,13 +351,8 @@ def approx_open_age_quantiles(spark, folder):
 
 def tag_log_clean(spark, folder):
     """Readable log rows written partitioned by run_date; unreadable ones to a quarantine."""
-    log = tables.read_tag_log(spark, folder)
-    root = workspace(spark, "tag-log-clean")
-    taglog.unreadable_tag_log(log).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    taglog.clean_tag_log(log).write.mode("errorifexists").partitionBy("run_date").parquet(f"{root}/audit")
-    return spark.read.parquet(f"{root}/audit").select(
-        "audit_id", "patient_id", "category", "event", "occurred_at", "actor", "run_date"
-    )
+    clean, _ = taglog.write_clean_tag_log(tables.read_tag_log(spark, folder), workspace(spark, "tag-log-clean"))
+    return clean
 
 
 def audit_daily_counts(spark, folder):
@@ -408,10 +403,8 @@ def resume_after_stop(spark, folder):
 
 def encounter_ingest(spark, folder):
     """Load the encounter extract with its declared schema; accepted rows become the stays table, rejected rows go to quarantine."""
-    root = workspace(spark, "ingest")
-    return ingest.ingest_encounters(
-        spark, tables.table_path(folder, "encounters"), f"{root}/stays", f"{root}/quarantine"
-    )
+    stays, _ = ingest.ingest_encounters(spark, tables.table_path(folder, "encounters"), workspace(spark, "ingest"))
+    return stays
 
 
 def encounter_quarantine(spark, folder):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from staywatch.functions import normalised_event, readable_event
 from staywatch.functions.time import ntz_literal, parse_instant
+from staywatch.model import AUDIT
+from staywatch.session import path_exists
 
 
 def clean_tag_log(tag_log: DataFrame) -> DataFrame:
@@ -29,6 +31,37 @@ def unreadable_tag_log(tag_log: DataFrame) -> DataFrame:
     return tag_log.where(~readable_event())
 
 
+def write_clean_tag_log(tag_log: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the log once: readable rows in the audit layout, unreadable rows set aside.
+
+    Rows go under ``target`` partitioned by ``outcome`` and ``run_date``
+    (``outcome=clean`` is the audit table partitioned by day,
+    ``outcome=quarantine`` keeps unreadable rows as they were).  Returns
+    (clean, quarantine) read back.
+    """
+    spark = tag_log.sparkSession
+    readable = readable_event()
+    tag_log.select(
+        "audit_id",
+        "patient_id",
+        "category",
+        F.when(readable, normalised_event()).otherwise(F.col("event")).alias("event"),
+        "occurred_at",
+        "actor",
+        F.to_date("occurred_at").alias("run_date"),
+        F.when(readable, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+    ).write.mode("errorifexists").partitionBy("outcome", "run_date").parquet(target)
+    cols = ["audit_id", "patient_id", "category", "event", "occurred_at", "actor", "run_date"]
+    out = []
+    for outcome in ("clean", "quarantine"):
+        path = f"{target.rstrip('/')}/outcome={outcome}"
+        if path_exists(spark, path):
+            out.append(spark.read.schema(AUDIT).option("basePath", path).parquet(path).select(*cols))
+        else:
+            out.append(spark.createDataFrame([], AUDIT).select(*cols))
+    return out[0], out[1]
+
+
 def audit_daily_counts(tag_log: DataFrame) -> DataFrame:
     """Events and distinct patients per day, event and category."""
     return (

@@ -7,10 +7,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staywatch.functions.time import ntz_literal, parse_instant
 from staywatch.model import ENCOUNTERS
-from staywatch.session import list_names, write_text
+from staywatch.session import list_names, path_exists, write_text
 from staywatch.sources.tables import read_table
 
 #: Ingest rules in the order they are checked; the first broken one is reported.
@@ -38,19 +39,33 @@ def encounter_ingest(encounters: DataFrame) -> DataFrame:
     return encounters.where(reject_reason().isNull())
 
 
-def ingest_encounters(spark: SparkSession, source: str, stays_out: str, quarantine_out: str) -> DataFrame:
+def ingest_encounters(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
     """Read an extract with the declared schema and split it into stays and quarantine.
 
-    A missing or mistyped column fails before any row is read.  Rejected rows
-    keep all their columns plus ``reason``.  Returns the written stays.
+    A missing or mistyped column fails before any row is read.  The source
+    is read once: every row is written under ``target`` partitioned by
+    ``outcome`` (``accepted`` rows form the stays table, ``rejected`` rows
+    keep all their columns plus ``reason``).  Returns (stays, quarantine).
     """
     encounters = read_table(spark, source, ENCOUNTERS)
     reason = reject_reason()
-    encounters.where(reason.isNull()).write.mode("errorifexists").parquet(stays_out)
-    encounters.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
-        quarantine_out
+    (
+        encounters.withColumn("reason", reason)
+        .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+        .write.mode("errorifexists")
+        .partitionBy("outcome")
+        .parquet(target)
     )
-    return spark.read.parquet(stays_out)
+    return read_outcome(spark, target, "accepted").drop("reason"), read_outcome(spark, target, "rejected")
+
+
+def read_outcome(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    """Rows of one ingest outcome (empty when there were none)."""
+    schema = T.StructType([*ENCOUNTERS.fields, T.StructField("reason", T.StringType())])
+    path = f"{target.rstrip('/')}/outcome={outcome}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def changed_since(encounters: DataFrame, mark: str | dt.datetime) -> DataFrame:

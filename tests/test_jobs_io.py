@@ -32,9 +32,10 @@ def test_ingest_splits_input_without_loss(spark, scratch):
     ]
     src = os.path.join(scratch, "encounters.parquet")
     spark.createDataFrame(rows, ENCOUNTERS).write.parquet(src)
-    stays = ingest.ingest_encounters(spark, src, os.path.join(scratch, "stays"), os.path.join(scratch, "quarantine"))
+    stays, quarantine = ingest.ingest_encounters(spark, src, os.path.join(scratch, "ingest"))
     assert [r["stay_id"] for r in stays.collect()] == [4]
-    reasons = {r["stay_id"]: r["reason"] for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()}
+    assert stays.columns == [f.name for f in ENCOUNTERS.fields]
+    reasons = {r["stay_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {1: "missing_admission", 2: "discharged_before_admission", 3: "discharge_date_before_admission"}
 
 
@@ -146,3 +147,20 @@ def test_command_line_nightly_run(spark, scratch):
     out = os.path.join(scratch, "store")
     assert main(["nightly", "--input", folder, "--output", out, "--as-of", "2024-03-31 00:15:00"]) == 0
     assert TagStore(spark, out).is_done(fx.T.date())
+
+
+def test_tag_log_is_written_once_with_quarantine(spark, scratch):
+    from staywatch.model import TAG_LOG
+    from staywatch.operators.taglog import write_clean_tag_log
+
+    # made-up log rows, including unreadable events
+    rows = [
+        (1, 46, dt.datetime(2024, 1, 1, 0, 15), "svc", " inc", 5),
+        (2, 46, dt.datetime(2024, 1, 2, 0, 15), "svc", "EXC", 5),
+        (3, None, dt.datetime(2024, 1, 2, 0, 15), "svc", None, 6),
+        (4, 12, dt.datetime(2024, 1, 3, 9, 0), "u123", "???", 7),
+    ]
+    clean, quarantine = write_clean_tag_log(spark.createDataFrame(rows, TAG_LOG), os.path.join(scratch, "log"))
+    assert sorted((r["audit_id"], r["event"], r["run_date"]) for r in clean.collect()) == [
+        (1, "INC", dt.date(2024, 1, 1)), (2, "EXC", dt.date(2024, 1, 2))]
+    assert sorted((r["audit_id"], r["event"]) for r in quarantine.collect()) == [(3, None), (4, "???")]
