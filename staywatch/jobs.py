@@ -468,7 +468,7 @@ def stream_open_stay_counts(spark, folder):
     counts = CommittedVersions(spark, f"{root}/counts")
 
     def refresh(table, version):
-        counts.commit(version.number, open_stay_counts(table.current(), POLICY))
+        counts.commit(version.number, open_stay_counts(table.rows(version), POLICY))
 
     _merge_stream(spark, folder, root, refresh)
     return counts.read()
@@ -480,7 +480,7 @@ def stream_threshold_alerts(spark, folder):
     log = AlertLog(spark, f"{root}/alerts")
 
     def emit(table, version):
-        log.emit(version.number, threshold_alerts(table.current(), VersionedEncounters.clock(version), POLICY))
+        log.emit(version.number, threshold_alerts(table.rows(version), VersionedEncounters.clock(version), POLICY))
 
     table = _merge_stream(spark, folder, root, emit)
     return threshold_alerts(table.current(), VersionedEncounters.clock(table.latest()), POLICY)
@@ -493,7 +493,7 @@ def stream_census(spark, folder):
     snapshots = CommittedVersions(spark, f"{root}/census")
 
     def refresh(table, version):
-        snapshots.commit(version.number, census_at_clock(table.current(), tags, VersionedEncounters.clock(version), POLICY))
+        snapshots.commit(version.number, census_at_clock(table.rows(version), tags, VersionedEncounters.clock(version), POLICY))
 
     _merge_stream(spark, folder, root, refresh)
     return snapshots.read()

@@ -119,6 +119,10 @@ class VersionedEncounters:
         """Encounter rows of the latest version."""
         return current_rows(self.read())
 
+    def rows(self, version: Version) -> DataFrame:
+        """Encounter rows of one committed version."""
+        return current_rows(self.read(version))
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> Version | None:
         """Merge one micro-batch as version ``batch_id + 1``; skip it if already committed."""
         number = batch_id + 1
@@ -149,8 +153,9 @@ def merge_change_stream(
     """Apply the change feed continuously to a versioned encounter table.
 
     Runs until the feed available now is consumed.  ``on_commit(table,
-    version)`` is called after each newly committed version, for reports that
-    follow the table.  Restarting with the same ``root`` and ``checkpoint``
+    version)`` is called after each committed version, for reports that
+    follow the table; it is called again when a batch is replayed after a
+    restart, so it must be idempotent (``CommittedVersions.commit`` is).  Restarting with the same ``root`` and ``checkpoint``
     continues from the last committed batch.
     """
     table = VersionedEncounters(spark, root)
@@ -158,7 +163,10 @@ def merge_change_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         version = table.apply_batch(batch, batch_id)
-        if version is not None and on_commit is not None:
+        if version is None:
+            # A replayed batch: its version is committed, but the follow-up may not be.
+            version = table.versions.get(batch_id + 1)
+        if on_commit is not None:
             on_commit(table, version)
 
     query = (

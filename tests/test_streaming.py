@@ -95,3 +95,33 @@ def test_snapshot_is_referenced_not_copied(spark, scratch):
     assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, fx.encounters(spark, [1, 2]).collect()))
     table.apply_batch(spark.createDataFrame(feed_rows()[:1], ENCOUNTER_CHANGES), 0)
     assert table.latest().number == 1
+
+
+def test_follow_up_fails_once_and_the_restart_completes_it(spark, scratch):
+    import pytest
+
+    from staywatch.streaming.changes import open_stay_counts
+    from staywatch.streaming.versions import CommittedVersions
+
+    feed = os.path.join(scratch, "feed")
+    rows = feed_rows()
+    write_feed(spark, feed, [rows[:2], rows[2:]])
+    source = FeedSource(feed, "*.parquet", recursive=True)
+    root, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    counts = CommittedVersions(spark, os.path.join(scratch, "counts"))
+    calls = []
+
+    def follow_up(table, version):
+        calls.append(version.number)
+        if len(calls) == 1:
+            raise RuntimeError("made-up failure for the test")
+        counts.commit(version.number, open_stay_counts(table.rows(version)))
+
+    enc = fx.encounters(spark, [1, 2, 3])
+    with pytest.raises(Exception):
+        merge_change_stream(spark, enc, source, root, ckpt, follow_up)
+    table = merge_change_stream(spark, enc, source, root, ckpt, follow_up)
+    assert calls[:2] == [1, 1]
+    assert counts.numbers() == [1, 2] and table.latest().number == 2
+    expected = open_stay_counts(merge_changes(enc, spark.createDataFrame(rows, ENCOUNTER_CHANGES)))
+    assert sorted(map(tuple, counts.read().collect())) == sorted(map(tuple, expected.collect()))
