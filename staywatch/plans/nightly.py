@@ -2,11 +2,13 @@
 
 The run instant is fixed once per run.  The census is taken before any
 change and only opens phases; each phase recomputes its own rows from the
-tags the previous phase left.  Between phases the tags are checkpointed to
-the shared checkpoint folder, which cuts the plan (each phase refers to the
-tags several times) and lets a lost executor be recovered from storage
-instead of recomputing every phase.  Only scalars (the census rows and
-counts) reach the Python driver.
+tags the previous phase left.  After each removal step the kept tags are
+checkpointed to the shared checkpoint folder, which cuts the plan (each
+phase refers to the tags several times) and lets a lost executor recover
+from storage instead of recomputing every phase; granted rows are cheap to
+recompute from those checkpoints and the persisted current stays.  New tag
+keys and audit keys are assigned once, at the end, in step order.  Only
+scalars (the census rows and a handful of counts) reach the Python driver.
 """
 
 from __future__ import annotations
