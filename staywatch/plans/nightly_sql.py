@@ -109,3 +109,42 @@ SELECT p.phase,
 FROM phases p LEFT JOIN census c ON c.action = p.phase
 ORDER BY p.pos
 """
+
+
+_STAYS = """
+WITH s AS (
+  SELECT stay_id, patient_id, discharge_date, discharge_date IS NULL AS is_open,
+         round(date_diff('second', admitted_at, TIMESTAMP '2024-07-01 00:15:00') / 86400.0) AS age
+  FROM encounters WHERE stay_type = 'I'
+)"""
+
+#: Tags after the enrol phase alone (new tags with a null key).
+ENROL_PHASE_SQL = _STAYS + """
+SELECT tag_id, patient_id, category FROM patient_tags
+UNION ALL
+SELECT NULL::BIGINT, patient_id, CASE WHEN age >= 30 THEN 47 ELSE 46 END FROM s
+WHERE is_open AND age >= 15 AND patient_id NOT IN (SELECT patient_id FROM patient_tags)
+"""
+
+#: Tags after the escalate phase alone (new tags with a null key).
+ESCALATE_PHASE_SQL = _STAYS + """, kept AS (
+  SELECT tag_id, patient_id, category FROM patient_tags
+  WHERE NOT (coalesce(category = 46, false) AND patient_id IN (SELECT patient_id FROM s WHERE age >= 30))
+)
+SELECT * FROM kept
+UNION ALL
+SELECT NULL::BIGINT, patient_id, 47 FROM s
+WHERE is_open AND age >= 30 AND patient_id NOT IN (SELECT patient_id FROM kept WHERE category = 47)
+"""
+
+#: Tags after the replace phase alone (new tags with a null key).
+REPLACE_PHASE_SQL = _STAYS + """, kept AS (
+  SELECT tag_id, patient_id, category FROM patient_tags
+  WHERE NOT (coalesce(category NOT IN (46, 47), false)
+             AND patient_id IN (SELECT patient_id FROM s WHERE is_open AND age >= 15))
+)
+SELECT * FROM kept
+UNION ALL
+SELECT NULL::BIGINT, patient_id, CASE WHEN age >= 30 THEN 47 ELSE 46 END FROM s
+WHERE is_open AND age >= 15 AND patient_id NOT IN (SELECT patient_id FROM kept WHERE category IN (46, 47))
+"""

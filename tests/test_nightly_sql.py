@@ -14,6 +14,9 @@ CASES = {
     "nightly_tag_run": nightly_sql.NIGHTLY_TAG_RUN_SQL,
     "nightly_tag_run_ungated": nightly_sql.NIGHTLY_TAG_RUN_UNGATED_SQL,
     "nightly_tag_run_open_only_escalation": nightly_sql.NIGHTLY_TAG_RUN_OPEN_ONLY_ESCALATION_SQL,
+    "enrol_phase": nightly_sql.ENROL_PHASE_SQL,
+    "escalate_phase": nightly_sql.ESCALATE_PHASE_SQL,
+    "replace_phase": nightly_sql.REPLACE_PHASE_SQL,
 }
 
 
