@@ -43,3 +43,24 @@ def test_report_and_audit(spark, data_dir, folder):
     assert Counter((r["patient_id"], r["category"], r["event"]) for r in audit) == Counter(map(tuple, want))
     ids = [r["audit_id"] for r in audit]
     assert len(ids) == len(set(ids))
+
+
+def test_staging_export_matches_run(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    before = {r["tag_id"]: (r["patient_id"], r["category"]) for r in tables.read_tags(spark, path).collect()}
+    _, after = duckdb_rows(path, nightly_sql.NIGHTLY_TAG_RUN_SQL)
+    kept = {r[0] for r in after if r[0] is not None}
+    rows = jobs.tag_staging_export(spark, path).collect()
+    removed = {r["tag_id"]: (r["patient_id"], r["category"]) for r in rows if r["change"] == "removed"}
+    assert removed == {k: v for k, v in before.items() if k not in kept}
+    added = Counter((r["patient_id"], r["category"]) for r in rows if r["change"] == "added")
+    assert added == Counter((r[1], r[2]) for r in after if r[0] is None)
+    assert all(r["tag_id"] > max(before) for r in rows if r["change"] == "added")
+
+
+def test_new_tag_ids_continue_after_largest_key(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    mark = max(r["tag_id"] for r in tables.read_tags(spark, path).collect())
+    ids = sorted(r["tag_id"] for r in jobs.new_tag_ids(spark, path).collect())
+    assert ids == list(range(mark + 1, mark + 1 + len(ids)))
+    assert len(ids) == jobs.enrol_grant(spark, path).count()
