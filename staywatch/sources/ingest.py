@@ -45,7 +45,10 @@ def ingest_encounters(spark: SparkSession, source: str, target: str) -> tuple[Da
     A missing or mistyped column fails before any row is read.  The source
     is read once: every row is written under ``target`` partitioned by
     ``outcome`` (``accepted`` rows form the stays table, ``rejected`` rows
-    keep all their columns plus ``reason``).  Returns (stays, quarantine).
+    keep all their columns plus ``reason``) and by ``discharge_date``.  Open
+    stays share the null partition and each day's discharges their own, so
+    the nightly run's scan of open and yesterday's stays prunes the whole
+    discharge history by directory.  Returns (stays, quarantine).
     """
     encounters = read_table(spark, source, ENCOUNTERS)
     reason = reject_reason()
@@ -53,19 +56,20 @@ def ingest_encounters(spark: SparkSession, source: str, target: str) -> tuple[Da
         encounters.withColumn("reason", reason)
         .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
         .write.mode("errorifexists")
-        .partitionBy("outcome")
+        .partitionBy("outcome", "discharge_date")
         .parquet(target)
     )
     return read_outcome(spark, target, "accepted").drop("reason"), read_outcome(spark, target, "rejected")
 
 
 def read_outcome(spark: SparkSession, target: str, outcome: str) -> DataFrame:
-    """Rows of one ingest outcome (empty when there were none)."""
+    """Rows of one ingest outcome in the encounter layout (empty when there were none)."""
     schema = T.StructType([*ENCOUNTERS.fields, T.StructField("reason", T.StringType())])
+    columns = [f.name for f in schema.fields]
     path = f"{target.rstrip('/')}/outcome={outcome}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
 
 
 def changed_since(encounters: DataFrame, mark: str | dt.datetime) -> DataFrame:

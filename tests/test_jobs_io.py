@@ -164,3 +164,17 @@ def test_tag_log_is_written_once_with_quarantine(spark, scratch):
     assert sorted((r["audit_id"], r["event"], r["run_date"]) for r in clean.collect()) == [
         (1, "INC", dt.date(2024, 1, 1)), (2, "EXC", dt.date(2024, 1, 2))]
     assert sorted((r["audit_id"], r["event"]) for r in quarantine.collect()) == [(3, None), (4, "???")]
+
+
+def test_ingested_stays_prune_discharge_history(spark, scratch):
+    from staywatch.functions import is_open, left_yesterday
+
+    src = os.path.join(scratch, "encounters.parquet")
+    fx.encounters(spark).write.parquet(src)
+    stays, _ = ingest.ingest_encounters(spark, src, os.path.join(scratch, "ingest"))
+    assert sorted(map(tuple, stays.collect())) == sorted(map(tuple, fx.encounters(spark).collect()))
+    current = stays.where(is_open() | left_yesterday(fx.T))
+    jvm = spark.sparkContext._jvm
+    plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [(isnull(discharge_date" in plan
+    assert current.count() == fx.encounters(spark).where(is_open() | left_yesterday(fx.T)).count()
