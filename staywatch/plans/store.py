@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staywatch.model import AUDIT, REPORT, TAGS
 from staywatch.session import list_names, path_exists
@@ -96,7 +97,8 @@ class TagStore:
         """Reports of every finished run, with their run_date."""
         days = self.done_days()
         if not days:
-            return self.spark.createDataFrame([], "run_date date").crossJoin(self.spark.createDataFrame([], REPORT))
+            schema = T.StructType([T.StructField("run_date", T.DateType()), *REPORT.fields])
+            return self.spark.createDataFrame([], schema)
         return (
             self.spark.read.option("basePath", f"{self.root}/reports")
             .parquet(*[self.report_dir(d) for d in days])

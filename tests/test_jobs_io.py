@@ -178,3 +178,8 @@ def test_ingested_stays_prune_discharge_history(spark, scratch):
     plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [(isnull(discharge_date" in plan
     assert current.count() == fx.encounters(spark).where(is_open() | left_yesterday(fx.T)).count()
+
+
+def test_empty_store_has_no_reports(spark, scratch):
+    reports = TagStore(spark, os.path.join(scratch, "empty")).read_reports()
+    assert reports.count() == 0 and reports.columns[0] == "run_date"
