@@ -9,8 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staywatch.llm import packing, simhash
+from staywatch.llm import (
+    decontamination,
+    html_wrappers,
+    language_mixture,
+    line_quality,
+    line_runs,
+    packing,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +32,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _held_out():
+    """True for the fifth of the documents that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
 def near_duplicate_documents(spark, folder):
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
@@ -30,3 +45,40 @@ def near_duplicate_documents(spark, folder):
 def packed_documents(spark, folder):
     """Where each piece of every tokenised document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), default_tokenizer())
+
+
+def document_quality(spark, folder):
+    """Quality measures of every document and whether to keep it."""
+    return line_quality.score_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_runs(spark, folder):
+    """All documents, without the later copies of line runs of 50 or more words."""
+    return line_runs.remove_repeated_runs(_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark, folder):
+    """Documents that hold passages of the benchmark, with the items."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark, folder):
+    """The main language of every document, learnt from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents")
+    model = language_mixture.learn_languages(documents.where(~_held_out()))
+    found = language_mixture.identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out(), "found.lang_pred", "found.score")
+
+
+def page_articles(spark, folder):
+    """The main text of every web page."""
+    return html_wrappers.extract_articles(_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark, folder):
+    """Toxicity of every document, learnt from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labelled = documents.where(~_held_out()).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), predicted)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.components import connected_components
+from staywatch.llm.rows import row_key
 from staywatch.llm.storage import stored
 
 BITS = 64
@@ -67,6 +68,22 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one row of each near-duplicate group: that with the smallest identifier, nulls last.
+
+    All columns stay.  Of rows equal in identifier and text one stays.
+    """
+    whole = docs.select(
+        F.struct("*").alias("whole"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text")
+    )
+    groups = near_duplicates(whole, "row", "text").groupBy("row", "component_id").count()
+    copies = groups.where("row != component_id")
+    repeated = groups.where("row = component_id and count > 1")
+    single = whole.join(copies.unionByName(repeated).select("row"), "row", "left_anti")
+    first = whole.join(repeated.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(first).select("whole.*")
+
+
 # -- fingerprints ----------------------------------------------------------------
 
 
