@@ -64,6 +64,7 @@ class WordTokens:
 
     def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED_WORDS):
         self.tokenizer, self.remembered = tokenizer, remembered
+        self.model_only = Tokenizer(tokenizer.model)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -87,11 +88,14 @@ class WordTokens:
         marked = {word for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
         plain = set(words) - marked
         plain |= {part for word in marked for part in (word[:-1], word[-1:]) if part not in self.known}
-        order = list(plain)
-        for at in range(0, len(order), 10_000):
-            some = order[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
+        # Normalising and splitting leave a word of the letters a to z as it is.
+        letters = {word for word in plain if word.isalpha() and word.islower()}
+        for tokenizer, kind in ((self.model_only, letters), (self.tokenizer, plain - letters)):
+            order = list(kind)
+            for at in range(0, len(order), 10_000):
+                some = order[at : at + 10_000]
+                encoded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
         self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
 
 
