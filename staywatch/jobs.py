@@ -24,10 +24,10 @@ from staywatch.session import workspace
 from staywatch.sources import ingest, tables
 from staywatch.streaming.changes import (
     AlertLog,
-    FeedSource,
     VersionedEncounters,
     census_at_clock,
     dedupe_change_stream,
+    feed_at,
     merge_change_stream,
     open_stay_counts,
     threshold_alerts,
@@ -441,20 +441,20 @@ def late_change_report(spark, folder):
 # -- streams over the change feed ------------------------------------------------------
 
 
-def _feed(folder):
-    return FeedSource(folder, "encounter_changes.parquet")
+def _feed(spark, folder):
+    return feed_at(spark, tables.table_path(folder, "encounter_changes"))
 
 
 def _merge_stream(spark, folder, root, on_commit=None):
     return merge_change_stream(
-        spark, tables.table_path(folder, "encounters"), _feed(folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
+        spark, tables.table_path(folder, "encounters"), _feed(spark, folder), f"{root}/encounters", f"{root}/checkpoint", on_commit
     )
 
 
 def stream_change_dedup(spark, folder):
     """The change feed as a stream, each record passed on once."""
     root = workspace(spark, "stream-dedup")
-    return dedupe_change_stream(spark, _feed(folder), f"{root}/changes", f"{root}/checkpoint")
+    return dedupe_change_stream(spark, _feed(spark, folder), f"{root}/changes", f"{root}/checkpoint")
 
 
 def encounter_change_stream_merge(spark, folder):

@@ -31,9 +31,9 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
 def late_change_report(changes: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Change records received more than ``max_lag_seconds`` after their commit."""
     lag = F.timestamp_diff("SECOND", F.col("changed_at"), F.col("received_at"))
+    late = changes.select("change_id", "stay_id", "op", "changed_at", "received_at").where(lag > F.lit(max_lag_seconds))
     return (
-        dedupe_changes(changes.select("change_id", "stay_id", "op", "changed_at", "received_at"))
-        .where(lag > F.lit(max_lag_seconds))
+        dedupe_changes(late)
         .select("change_id", "stay_id", "op", lag.cast("long").alias("lag_seconds"))
     )
 

@@ -75,14 +75,14 @@ def tier_crossing_times(stays: DataFrame, as_of: str | dt.datetime, policy: Poli
 def stranded_tags(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """Managed tags no run will clear: the patient has no open stay and left not yesterday."""
     managed = tags.where(is_managed(policy))
-    # Only holders of managed tags matter: filter the stay history by them before aggregating.
-    holders = managed.select("patient_id").distinct()
-    history = stays.join(holders, "patient_id", "left_semi")
-    active = history.where(is_open() | left_yesterday(as_of)).select("patient_id").distinct()
-    last = history.groupBy("patient_id").agg(F.max("discharge_date").alias("last_discharge_date"))
+    # One row per patient before the join, so that a long history is reduced where it is read.
+    history = stays.groupBy("patient_id").agg(
+        F.max("discharge_date").alias("last_discharge_date"),
+        F.max(F.coalesce(is_open() | left_yesterday(as_of), F.lit(False))).alias("active"),
+    )
     return (
-        managed.join(active, "patient_id", "left_anti")
-        .join(last, "patient_id", "left")
+        managed.join(history, "patient_id", "left")
+        .where(~F.coalesce("active", F.lit(False)))
         .select("tag_id", "patient_id", "category", "last_discharge_date")
     )
 
@@ -108,8 +108,7 @@ def multiple_open_stays(stays: DataFrame) -> DataFrame:
 
 def orphan_tags(encounters: DataFrame, tags: DataFrame) -> DataFrame:
     """Tags whose patient has no encounter of any type."""
-    tagged = tags.select("patient_id").distinct()
-    present = encounters.select("patient_id").join(tagged, "patient_id", "left_semi").distinct()
+    present = encounters.select("patient_id").distinct()
     return tags.join(present, "patient_id", "left_anti").select("tag_id", "patient_id", "category")
 
 

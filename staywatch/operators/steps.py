@@ -1,10 +1,11 @@
 """The nine steps of the nightly run and the three phases built from them.
 
 Each step takes inpatient ``stays``, the ``tags`` as the previous step left
-them, the run instant and the policy.  Semi and anti joins are written
-against the *distinct* patients of the other side, so a patient with many
-stays contributes one row per map task to the shuffle, and the join never
-fans out.  Removal steps use an anti join with the category test in the join
+them, the run instant and the policy.  Where tags are kept or dropped by
+their patient's stays, the stays are first reduced to distinct patients.  Where
+stays are, they are joined with the tags as they are: semi and anti joins never
+fan out, and adaptive execution can split a patient with very many stays only
+if no aggregate stands between the shuffle and the join.  Removal steps use an anti join with the category test in the join
 condition, which keeps null-category tags.
 """
 
@@ -102,7 +103,7 @@ def discharge_untag(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime,
 def enrol_grant(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """One tiered tag per open stay past the risk threshold whose patient has no tag row."""
     candidates = open_stays_aged(stays, as_of, policy.risk_days)
-    return candidates.join(_patients(tags), "patient_id", "left_anti").select(
+    return candidates.join(tags.select("patient_id"), "patient_id", "left_anti").select(
         "stay_id", "patient_id", tier(F.col("age"), policy).alias("category")
     )
 
@@ -112,7 +113,7 @@ def enrol_grant(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, pol
 
 def escalate_events(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """One removal of the risk tag per open long-stay stay whose patient holds it."""
-    holders = _patients(tags.where(F.col("category") == F.lit(policy.risk_category)))
+    holders = tags.where(F.col("category") == F.lit(policy.risk_category)).select("patient_id")
     return (
         open_stays_aged(stays, as_of, policy.long_days)
         .join(holders, "patient_id", "left_semi")
@@ -154,16 +155,13 @@ def escalate_untag(
     """
     if open_only is None:
         open_only = policy.escalate_open_only
-    holders = _patients(tags.where(F.col("category") == F.lit(policy.risk_category)))
-    # Only holders of the risk tag can lose it: filtering the (possibly long)
-    # stay history by them first keeps the scan map-side when they are few.
-    reached = _patients(stays_aged(stays, as_of, policy.long_days, open_only).join(holders, "patient_id", "left_semi"))
+    reached = _patients(stays_aged(stays, as_of, policy.long_days, open_only))
     return _remove(tags, reached, _category_in([policy.risk_category]))
 
 
 def escalate_grant(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """One long-stay tag per open long-stay stay whose patient lacks one."""
-    holders = _patients(tags.where(F.col("category") == F.lit(policy.long_category)))
+    holders = tags.where(F.col("category") == F.lit(policy.long_category)).select("patient_id")
     return (
         open_stays_aged(stays, as_of, policy.long_days)
         .join(holders, "patient_id", "left_anti")
@@ -198,7 +196,7 @@ def replace_untag(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, p
 
 def replace_grant(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """One tiered tag per open stay past the risk threshold whose patient holds no managed tag."""
-    holders = _patients(tags.where(is_managed(policy)))
+    holders = tags.where(is_managed(policy)).select("patient_id")
     return (
         open_stays_aged(stays, as_of, policy.risk_days)
         .join(holders, "patient_id", "left_anti")

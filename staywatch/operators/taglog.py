@@ -50,7 +50,7 @@ def write_clean_tag_log(tag_log: DataFrame, target: str) -> tuple[DataFrame, Dat
         "actor",
         F.to_date("occurred_at").alias("run_date"),
         F.when(readable, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
-    ).write.mode("errorifexists").partitionBy("outcome", "run_date").parquet(target)
+    ).hint("rebalance", "outcome", "run_date").write.mode("errorifexists").partitionBy("outcome", "run_date").parquet(target)
     cols = ["audit_id", "patient_id", "category", "event", "occurred_at", "actor", "run_date"]
     out = []
     for outcome in ("clean", "quarantine"):

@@ -78,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file; an error when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file atomically enough for a commit flag."""
     fs, hpath = _fs_and_path(spark, path)

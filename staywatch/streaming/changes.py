@@ -31,6 +31,7 @@ from staywatch.operators.census import inpatient_stays, pending_action_census
 from staywatch.operators.changes import VERSIONED_COLUMNS, apply_versions, change_versions, current_rows, snapshot_versions
 from staywatch.functions import discharge_instant, is_open
 from staywatch.functions.time import ntz_literal, seconds_until_age
+from staywatch.session import is_folder
 from staywatch.sources.tables import read_table
 from staywatch.streaming.versions import CommittedVersions, Version
 
@@ -45,6 +46,18 @@ class FeedSource:
     recursive: bool = False
 
 
+def feed_at(spark: SparkSession, path: str) -> FeedSource:
+    """The feed stored at ``path``: a folder of Parquet files, or one file.
+
+    A stream reads folders only, so a single file is picked from its parent by
+    name.  A path that does not exist is an error.
+    """
+    if is_folder(spark, path):
+        return FeedSource(path, files_per_trigger=100)
+    folder, name = path.rsplit("/", 1)
+    return FeedSource(folder, name)
+
+
 def read_change_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     """The change feed as a stream, ``files_per_trigger`` files per micro-batch in arrival order."""
     return (

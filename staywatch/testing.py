@@ -5,20 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-#: Tables a folder may hold, registered as DuckDB views under these names.
-TABLES = ("encounters", "encounter_changes", "patient_tags", "tag_log", "categories", "run_history")
-
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
     try:
-        for name in TABLES:
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder.rstrip('/')}/{name}.parquet')")
+        for path in sorted(Path(folder).glob("*.parquet")):
+            files = path / "*.parquet" if path.is_dir() else path
+            con.execute(f'CREATE VIEW "{path.stem}" AS SELECT * FROM read_parquet(\'{files}\')')
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()

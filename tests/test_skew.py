@@ -1,10 +1,13 @@
 """A patient holding a third of all stays: the pair listing is split, results unchanged."""
 
 import datetime as dt
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from staywatch.model import Policy
+from staywatch.operators import reports, steps
 from staywatch.operators.census import pending_action_census, stay_tag_actions
 
 T = dt.datetime(2024, 7, 1, 0, 15)
@@ -18,6 +21,21 @@ SETTINGS = {
 }
 
 
+@contextmanager
+def split_settings(spark):
+    saved = {k: spark.conf.get(k, None) for k in SETTINGS}
+    try:
+        for k, v in SETTINGS.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def skewed_inputs(spark, n=300000):
     stays = spark.range(n).select(
         F.col("id").alias("stay_id"),
@@ -40,21 +58,40 @@ def skewed_inputs(spark, n=300000):
 def test_hot_patient_join_is_split_and_counts_agree(spark):
     stays, tags = skewed_inputs(spark)
     expected = {r["action"]: r["n"] for r in pending_action_census(stays, tags, T, Policy()).collect()}
-    saved = {k: spark.conf.get(k, None) for k in SETTINGS}
-    try:
-        for k, v in SETTINGS.items():
-            spark.conf.set(k, v)
+    with split_settings(spark):
         pairs = stay_tag_actions(stays, tags, T, Policy()).select("action")
         rows = pairs.collect()
         plan = pairs._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     got = {}
     for r in rows:
         got[r["action"]] = got.get(r["action"], 0) + 1
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+@pytest.mark.parametrize("step", [steps.enrol_grant, steps.escalate_events, steps.escalate_grant, steps.replace_grant])
+def test_steps_that_return_stays_split_the_hot_patient(spark, step):
+    stays, tags = skewed_inputs(spark)
+    tags = tags.unionByName(spark.createDataFrame([(2 * 10**6, 1, 47)], tags.schema))
+    expected = step(stays, tags, T, Policy()).count()
+    with split_settings(spark):
+        result = step(stays, tags, T, Policy())
+        assert len(result.collect()) == expected
+        assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        lambda stays, tags: steps.escalate_untag(stays, tags, T, Policy()),
+        lambda stays, tags: reports.stranded_tags(stays, tags, T, Policy()),
+        lambda stays, tags: reports.orphan_tags(stays, tags),
+    ],
+)
+def test_steps_that_return_tags_shuffle_one_row_per_patient(spark, run):
+    stays, tags = skewed_inputs(spark)
+    with split_settings(spark):
+        plan = run(stays, tags)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Range (0, 300000")].splitlines()[::-1]
+    first = next(line for line in above if "Exchange" in line or "HashAggregate" in line)
+    assert "HashAggregate" in first

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from staywatch import jobs
 from staywatch.model import ENCOUNTER_CHANGES
 from staywatch.operators.changes import merge_changes
 from staywatch.streaming.changes import FeedSource, VersionedEncounters, dedupe_change_stream, merge_change_stream
@@ -125,3 +127,25 @@ def test_follow_up_fails_once_and_the_restart_completes_it(spark, scratch):
     assert counts.numbers() == [1, 2] and table.latest().number == 2
     expected = open_stay_counts(merge_changes(enc, spark.createDataFrame(rows, ENCOUNTER_CHANGES)))
     assert sorted(map(tuple, counts.read().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_feed_stored_as_a_folder_gives_the_same_as_one_file(spark, scratch, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    folder = os.path.join(scratch, "tables")
+    for name in ("encounters", "encounter_changes", "patient_tags"):
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for run in (
+        jobs.stream_change_dedup,
+        jobs.encounter_change_stream_merge,
+        jobs.stream_open_stay_counts,
+        jobs.stream_threshold_alerts,
+        jobs.stream_census,
+    ):
+        one, many = (sorted(map(str, run(spark, path).collect())) for path in (source, folder))
+        assert one and one == many
+
+
+def test_missing_feed_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="does not exist"):
+        jobs.stream_change_dedup(spark, scratch)
