@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from staywatch.functions import parse_instant, run_instant
 from staywatch.model import Policy
 from staywatch.plans import job
 from staywatch.plans.store import TagStore
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--audit-start", type=int, default=0, help="audit key high-water mark for a new store")
         if name in ("nightly", "catch-up"):
             p.add_argument("--as-of", default=None, help="run instant; default: the clock")
+        if name == "nightly":
+            p.add_argument("--fresh-tags", action="store_true", help="start from the input's tags, not from those the last run left")
         if name == "backfill":
             p.add_argument("--first", required=True, type=dt.date.fromisoformat)
             p.add_argument("--last", required=True, type=dt.date.fromisoformat)
@@ -60,13 +63,16 @@ def main(argv: list[str] | None = None) -> int:
     encounters = tables.read_encounters(spark, args.input)
     tags = tables.read_tags(spark, args.input)
     if args.command == "nightly":
+        if not args.fresh_tags:
+            day = (run_instant(spark) if args.as_of is None else parse_instant(args.as_of)).date()
+            carried = store.tags_before(day)
+            tags = tags if carried is None else carried
         result = job.run_and_write(encounters, tags, args.as_of, store, policy, args.audit_start)
         result.report.show()
     elif args.command == "backfill":
         job.backfill(encounters, tags, args.first, args.last, store, policy, audit_high_water=args.audit_start)
         store.read_reports().orderBy("run_date").show(200)
     else:
-        from staywatch.functions import parse_instant, run_instant
         from staywatch.plans.resume import run_pending_days
 
         as_of = run_instant(spark) if args.as_of is None else parse_instant(args.as_of)

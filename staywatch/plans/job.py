@@ -29,14 +29,14 @@ def run_and_write(
     """Run once and write tags, audit and report, in that order.
 
     Key marks are ``marks`` (tag, audit) when the caller carries them from
-    the previous run, else those of the store's latest finished run, else
+    the previous run, else the highest of the store's finished runs, else
     the largest input tag key and ``audit_high_water``.  Returns the written
     tables read back.
     """
     as_of = run_instant(encounters.sparkSession) if as_of is None else parse_instant(as_of)
     day = as_of.date()
-    if store.has_output(day):
-        raise RunDateTaken(f"run date {day} already has output under {store.root}")
+    if store.is_done(day):
+        raise RunDateTaken(f"run date {day} is already done under {store.root}")
     if marks is not None:
         tag_hw, audit_hw = marks
     else:
@@ -47,14 +47,15 @@ def run_and_write(
         else:
             tag_hw, audit_hw = None, audit_high_water
     result = nightly_run(encounters, tags, as_of, policy, tag_high_water=tag_hw, audit_high_water=audit_hw)
-    result.tags.write.mode("errorifexists").parquet(store.tags_dir(day))
-    result.audit.write.mode("append").partitionBy("run_date").parquet(store.audit_dir)
+    attempt = store.new_attempt()
+    result.tags.write.parquet(store.attempt_dir("tags", day, attempt))
+    result.audit.drop("run_date").write.parquet(store.attempt_dir("audit", day, attempt))
     result.report.select(
         "*",
         F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("as_of"),
         F.lit(result.tag_high_water).cast("long").alias("tag_high_water"),
         F.lit(result.audit_high_water).cast("long").alias("audit_high_water"),
-    ).coalesce(1).write.mode("errorifexists").parquet(store.report_dir(day))
+    ).coalesce(1).write.parquet(store.attempt_dir("reports", day, attempt))
     return RunResult(
         store.read_tags(day),
         store.read_audit(day),
@@ -83,15 +84,21 @@ def backfill(
 
     Each day sees the encounters masked to its run instant.  Days already
     finished in ``store`` are skipped and their tags carried, so a stopped
-    backfill resumes at the first day without a report; a day with partial
-    output is refused.  Days run in sequence because each day's census
+    backfill resumes at the first day without a report.  A finished day after
+    one that is still to do is refused before anything runs, as its tags were
+    built without that day.  Days run in sequence because each day's census
     depends on the previous day's tags; each day is itself distributed.
     Returns the tags after the last day.
     """
     current = tags
     marks = None
-    for day in days_between(first_day, last_day):
-        if store.is_done(day):
+    days = days_between(first_day, last_day)
+    done = [store.is_done(day) for day in days]
+    if sorted(done, reverse=True) != done:
+        early, late = days[done.index(False)], days[len(done) - 1 - done[::-1].index(True)]
+        raise RunDateTaken(f"{late} is already done under {store.root}, without {early} before it")
+    for day, finished in zip(days, done):
+        if finished:
             current = store.read_tags(day)
             marks = None
             continue

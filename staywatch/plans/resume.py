@@ -21,6 +21,7 @@ from staywatch.operators.history import masked_stays_as_of
 from staywatch.operators.runs import resume_after_stop
 from staywatch.plans.job import run_and_write
 from staywatch.plans.store import TagStore
+from staywatch.session import path_exists
 
 
 def run_pending_days(
@@ -35,14 +36,18 @@ def run_pending_days(
 ) -> list[tuple[dt.date, str]]:
     """Run the pending days in date order; returns (day, status) per attempt.
 
-    ``tags`` are the tags before the first pending day; later days use the
-    previous day's written tags.  Attempts are appended to ``history_out``
-    with keys after the largest ``run_id`` in ``run_history``.
+    ``tags`` are the tags to start from when ``store`` has no run before the
+    first pending day; later days use the previous day's written tags.  Attempts are appended to ``history_out``;
+    what earlier catch-ups wrote there counts as history too, so no day is run
+    again and no key is given twice.
     """
     spark = encounters.sparkSession
+    if path_exists(spark, history_out):
+        run_history = run_history.select(*RUN_HISTORY.names).unionByName(spark.read.schema(RUN_HISTORY).parquet(history_out))
     pending = [(r["run_date"], r["as_of"]) for r in resume_after_stop(run_history, as_of).collect()]
     next_id = (run_history.agg(F.max("run_id")).first()[0] or 0) + 1
-    current = tags
+    carried = store.tags_before(pending[0][0]) if pending else None
+    current = tags if carried is None else carried
     outcomes = []
     for day, instant in pending:
         started = dt.datetime.now().replace(microsecond=0)

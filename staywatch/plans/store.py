@@ -2,20 +2,22 @@
 
 Layout under ``root``::
 
-    tags/run_date=YYYY-MM-DD/      all tags after that run (a new folder per run)
-    audit/run_date=YYYY-MM-DD/     audit rows appended by that run
-    reports/run_date=YYYY-MM-DD/   the run report, written last
-
-Parquet has no transactions, so a run writes tags, then audit, then the
-report, and counts as done only once its report exists.  A run date with any
-output is refused: runs are not idempotent, so a repeat must be deliberate.
-The report rows also carry the key high-water marks the next run continues
-from.
+    tags/run_date=YYYY-MM-DD/attempt=ID/      all tags after that run
+    audit/run_date=YYYY-MM-DD/attempt=ID/     audit rows appended by that run
+    reports/run_date=YYYY-MM-DD/attempt=ID/   the run report, written last
+
+Parquet has no transactions, so every attempt writes tags, then audit, then
+the report to folders of its own, and counts only once its report is complete.
+What an interrupted attempt left is never read, and its day can be run again.
+A day with a report is refused: runs are not idempotent, so a repeat must be
+deliberate.  The report rows also carry the key high-water marks the next run
+continues from.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from staywatch.session import list_names, path_exists
 
 
 class RunDateTaken(RuntimeError):
-    """The run date already has output."""
+    """The run date is already done, or a later one is."""
 
 
 class TagStore:
@@ -34,26 +36,24 @@ class TagStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def tags_dir(self, day: dt.date) -> str:
-        return f"{self.root}/tags/run_date={day.isoformat()}"
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex[:12]
 
-    @property
-    def audit_dir(self) -> str:
-        return f"{self.root}/audit"
+    def attempt_dir(self, table: str, day: dt.date, attempt: str) -> str:
+        """Where an attempt writes one of the tables ``tags``, ``audit`` and ``reports``."""
+        return f"{self.root}/{table}/run_date={day.isoformat()}/attempt={attempt}"
 
-    def audit_partition(self, day: dt.date) -> str:
-        return f"{self.audit_dir}/run_date={day.isoformat()}"
-
-    def report_dir(self, day: dt.date) -> str:
-        return f"{self.root}/reports/run_date={day.isoformat()}"
+    def finished_attempt(self, day: dt.date) -> str | None:
+        """The attempt whose report is complete, if the day is done."""
+        for name in list_names(self.spark, f"{self.root}/reports/run_date={day.isoformat()}"):
+            attempt = name.removeprefix("attempt=")
+            if path_exists(self.spark, f"{self.attempt_dir('reports', day, attempt)}/_SUCCESS"):
+                return attempt
+        return None
 
     def is_done(self, day: dt.date) -> bool:
-        return path_exists(self.spark, f"{self.report_dir(day)}/_SUCCESS")
-
-    def has_output(self, day: dt.date) -> bool:
-        return any(
-            path_exists(self.spark, p) for p in (self.tags_dir(day), self.audit_partition(day), self.report_dir(day))
-        )
+        return self.finished_attempt(day) is not None
 
     def done_days(self) -> list[dt.date]:
         days = []
@@ -64,46 +64,37 @@ class TagStore:
                     days.append(day)
         return sorted(days)
 
+    def _read(self, table: str, days: list[dt.date], schema: T.StructType) -> DataFrame:
+        """The rows that finished runs of these days wrote."""
+        paths = [self.attempt_dir(table, day, self.finished_attempt(day)) for day in days]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        read = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return read.select(*schema.names)
+
     def marks(self) -> tuple[int, int] | None:
-        """Key high-water marks saved by the latest finished run, if any."""
-        days = self.done_days()
-        if not days:
-            return None
-        row = self.spark.read.parquet(self.report_dir(days[-1])).agg(
-            F.max("tag_high_water"), F.max("audit_high_water")
-        ).first()
-        return int(row[0]), int(row[1])
+        """The highest keys that any finished run has given out, if there is one."""
+        schema = T.StructType().add("tag_high_water", "long").add("audit_high_water", "long")
+        row = self._read("reports", self.done_days(), schema).agg(F.max("tag_high_water"), F.max("audit_high_water")).first()
+        return None if row[0] is None else (int(row[0]), int(row[1]))
 
     def read_tags(self, day: dt.date) -> DataFrame:
-        return self.spark.read.schema(TAGS).parquet(self.tags_dir(day))
+        return self._read("tags", [day], TAGS)
+
+    def tags_before(self, day: dt.date) -> DataFrame | None:
+        """The tags that the latest finished run before ``day`` left."""
+        earlier = [done for done in self.done_days() if done < day]
+        return self.read_tags(earlier[-1]) if earlier else None
 
     def read_audit(self, day: dt.date | None = None) -> DataFrame:
         """Audit rows of one run date, or of all runs."""
-        schema = AUDIT
-        if day is None:
-            if not path_exists(self.spark, self.audit_dir):
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(self.audit_dir)
-        if not path_exists(self.spark, self.audit_partition(day)):
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self.audit_dir)
-            .parquet(self.audit_partition(day))
-            .select(*[f.name for f in schema.fields])
-        )
+        days = self.done_days()
+        return self._read("audit", days if day is None else [one for one in days if one == day], AUDIT)
 
     def read_reports(self) -> DataFrame:
         """Reports of every finished run, with their run_date."""
-        days = self.done_days()
-        if not days:
-            schema = T.StructType([T.StructField("run_date", T.DateType()), *REPORT.fields])
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.option("basePath", f"{self.root}/reports")
-            .parquet(*[self.report_dir(d) for d in days])
-            .select(F.col("run_date").cast("date").alias("run_date"), *[f.name for f in REPORT.fields])
-        )
+        schema = T.StructType([T.StructField("run_date", T.DateType()), *REPORT.fields])
+        return self._read("reports", self.done_days(), schema)
 
     def read_report(self, day: dt.date) -> DataFrame:
-        return self.spark.read.parquet(self.report_dir(day)).select(*[f.name for f in REPORT.fields])
+        return self._read("reports", [day], REPORT)

@@ -55,6 +55,7 @@ def ingest_encounters(spark: SparkSession, source: str, target: str) -> tuple[Da
     (
         encounters.withColumn("reason", reason)
         .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+        .hint("rebalance", "outcome", "discharge_date")  # else every task writes a file for each day it holds
         .write.mode("errorifexists")
         .partitionBy("outcome", "discharge_date")
         .parquet(target)

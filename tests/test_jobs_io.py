@@ -120,7 +120,75 @@ def test_pending_days_run_in_order_and_are_recorded(spark, scratch):
     assert store.done_days() == [dt.date(2024, 3, 29), dt.date(2024, 3, 30), dt.date(2024, 3, 31)]
 
 
-def test_pending_days_stop_at_first_failure(spark, scratch):
+def test_second_catch_up_continues_the_first(spark, scratch):
+    from staywatch.model import RUN_HISTORY
+    from staywatch.plans.resume import run_pending_days
+
+    day = dt.datetime(2024, 3, 29, 0, 15)
+    history = spark.createDataFrame([(7, day, day, day, "ok", None)], RUN_HISTORY)
+    store, out = TagStore(spark, os.path.join(scratch, "runs")), os.path.join(scratch, "history")
+    stays, tags = fx.encounters(spark), fx.tags(spark)
+    assert len(run_pending_days(stays, tags, history, dt.datetime(2024, 3, 30, 0, 15), store, out)) == 1
+    assert run_pending_days(stays, tags, history, fx.T, store, out) == [(dt.date(2024, 3, 31), "ok")]
+    assert sorted(r["run_id"] for r in spark.read.parquet(out).collect()) == [8, 9]
+
+
+def test_audit_keys_stay_unique_when_days_run_out_of_order(spark, scratch):
+    store = TagStore(spark, scratch)
+    for day in (28, 30, 29, 31):
+        as_of = dt.datetime(2024, 3, day, 0, 15)
+        job.run_and_write(masked_stays_as_of(fx.encounters(spark), as_of), fx.tags(spark), as_of, store)
+    keys = [r["audit_id"] for r in store.read_audit().collect()]
+    assert keys and len(set(keys)) == len(keys)
+
+
+def test_backfill_refuses_a_finished_day_after_one_to_do(spark, scratch):
+    store = TagStore(spark, scratch)
+    job.run_and_write(fx.encounters(spark), fx.tags(spark), fx.T, store)
+    with pytest.raises(RunDateTaken):
+        job.backfill(fx.encounters(spark), fx.tags(spark), dt.date(2024, 3, 30), dt.date(2024, 3, 31), store)
+    assert store.done_days() == [fx.T.date()]
+
+
+def test_interrupted_attempt_is_ignored_and_its_day_can_run_again(spark, scratch):
+    store = TagStore(spark, scratch)
+    fx.tags(spark).limit(1).write.parquet(store.attempt_dir("tags", fx.T.date(), "stopped"))
+    fx.tags(spark).limit(1).write.parquet(store.attempt_dir("audit", fx.T.date(), "stopped"))
+    assert not store.is_done(fx.T.date())
+    result = job.run_and_write(fx.encounters(spark), fx.tags(spark), fx.T, store)
+    plain = nightly_run(fx.encounters(spark), fx.tags(spark), fx.T, Policy())
+    assert result.tags.count() == plain.tags.count() and store.read_audit().count() == plain.audit.count()
+
+
+def test_command_line_nights_carry_tags_forward(spark, scratch):
+    from staywatch.__main__ import main
+
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    fx.encounters(spark).write.parquet(os.path.join(folder, "encounters.parquet"))
+    fx.tags(spark).write.parquet(os.path.join(folder, "patient_tags.parquet"))
+    for night in ("2024-03-31 00:15:00", "2024-04-01 00:15:00"):
+        assert main(["nightly", "--input", folder, "--output", out, "--as-of", night]) == 0
+    store = TagStore(spark, out)
+    second = nightly_run(fx.encounters(spark), store.read_tags(dt.date(2024, 3, 31)), dt.datetime(2024, 4, 1, 0, 15), Policy())
+    kind = lambda tags: sorted((r["patient_id"], r["category"] or 0) for r in tags.collect())
+    assert kind(store.read_tags(dt.date(2024, 4, 1))) == kind(second.tags)
+    assert store.read_audit(dt.date(2024, 4, 1)).count() == second.audit.count()
+
+
+def test_ingest_writes_few_files_per_day(spark, scratch):
+    stays = spark.range(4000).select(
+        F.col("id").alias("stay_id"), (F.col("id") % 50).alias("patient_id"), F.lit("I").alias("stay_type"),
+        F.lit("2024-03-01 00:00:00").cast("timestamp_ntz").alias("admitted_at"),
+        F.date_add(F.lit("2024-03-02").cast("date"), (F.col("id") % 20).cast("int")).alias("discharge_date"),
+    )
+    closed = stays.withColumn("discharged_at", F.col("discharge_date").cast("timestamp_ntz")).withColumn("updated_at", F.col("discharged_at"))
+    closed.repartition(16).write.parquet(os.path.join(scratch, "extract"))
+    ingest.ingest_encounters(spark, os.path.join(scratch, "extract"), os.path.join(scratch, "out"))
+    files = [name for _, _, names in os.walk(os.path.join(scratch, "out")) for name in names if name.endswith(".parquet")]
+    assert 20 <= len(files) <= 40
+
+
+def test_pending_days_stop_at_first_failure(spark, scratch, monkeypatch):
     from staywatch.model import RUN_HISTORY
     from staywatch.plans.resume import run_pending_days
 
@@ -129,13 +197,16 @@ def test_pending_days_stop_at_first_failure(spark, scratch):
         RUN_HISTORY,
     )
     store = TagStore(spark, os.path.join(scratch, "runs"))
-    # a partial output for the 30th makes that day's run refuse to start
-    fx.tags(spark).write.parquet(store.tags_dir(dt.date(2024, 3, 30)))
+
+    def fail(*args):
+        raise RuntimeError("no disk left")
+
+    monkeypatch.setattr("staywatch.plans.resume.run_and_write", fail)
     out = os.path.join(scratch, "history")
     done = run_pending_days(fx.encounters(spark), fx.tags(spark), history, fx.T, store, out)
     assert done == [(dt.date(2024, 3, 30), "failed")]
     [row] = spark.read.parquet(out).collect()
-    assert row["run_id"] == 8 and row["status"] == "failed" and "already has output" in row["message"]
+    assert row["run_id"] == 8 and row["status"] == "failed" and "no disk left" in row["message"]
 
 
 def test_command_line_nightly_run(spark, scratch):
