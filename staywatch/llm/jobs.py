@@ -78,7 +78,7 @@ def page_articles(spark, folder):
 def document_toxicity(spark, folder):
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labelled = documents.where(~_held_out()).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = toxicity.labelled_texts(documents, _table(spark, folder, "labels").where(~_held_out()))
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), predicted)

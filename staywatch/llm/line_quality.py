@@ -83,13 +83,14 @@ def document_lines(rows: DataFrame) -> DataFrame:
     """Every line that has a word: its document and host, a hash of its normalised text and its number of words.
 
     Normalising lower-cases a line and takes each run of white space and digits
-    as one space.  ``family`` is the least hash of the document's lines; copies
-    of a document, also slightly changed ones, mostly have the same.
+    as one space.  ``family`` is made of the least and greatest hash of the
+    document's lines; copies of a document, also slightly changed ones, mostly
+    have the same.
     """
     normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
     line = lambda text: F.struct(F.xxhash64(normal(text)).alias("line"), F.size(_words(text)).alias("words"))
     parsed = rows.select("id", "digest", "host", F.transform(F.split("text", "\n"), line).alias("lines"))
-    family = F.array_min(F.col("lines.line"))
+    family = F.xxhash64(F.array_min(F.col("lines.line")), F.array_max(F.col("lines.line")))
     return (
         parsed.select("id", "digest", "host", family.alias("family"), F.posexplode("lines").alias("at", "one"))
         .select("id", "digest", "host", "family", "at", "one.line", "one.words")

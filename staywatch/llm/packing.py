@@ -28,7 +28,7 @@ from staywatch.llm.storage import stored
 CAPACITY = 4096
 END_ID = 2
 #: Words whose tokens a Python worker remembers; it starts anew beyond this.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def pack_documents(

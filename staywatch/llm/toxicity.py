@@ -19,9 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.llm.storage import stored
+
 LANDMARKS = 128
-#: At most about so many labelled documents are learnt from, chosen by a hash of their text.
-TRAINING_DOCUMENTS = 30_000
+#: At most about so many labelled documents are learnt from, chosen by a hash of their identifier.
+TRAINING_DOCUMENTS = 12_000
 #: Shared sequences have this many letters; each letter they span costs this factor.
 ORDER, DECAY = 3, 0.6
 #: A landmark stands in more toxic texts than chance gives, by so many standard deviations.
@@ -31,7 +33,7 @@ SIMILAR = 0.6
 #: A word can be similar to a landmark only if it has this share of its different letters.
 SHARED_LETTERS = 0.75
 LONGEST_WORD = 24
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _MARKS = b".,;:!?\"'()[]{}<>*_-~|/\\"
 
 
@@ -52,10 +54,12 @@ _GAPS = np.tril(DECAY ** np.maximum(np.subtract.outer(np.arange(LONGEST_WORD), n
 
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The subsequence kernel of the words in each row of ``a`` and ``b`` (letters, padded with 0)."""
+    a, b = (words[:, : max(int((words > 0).any(axis=0).sum()), 1)] for words in (a, b))
+    gaps_a, gaps_b = (_GAPS[: words.shape[1], : words.shape[1]] for words in (a, b))
     same = ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] > 0)).astype(np.float32) * DECAY**2
     ends = same
     for _ in range(ORDER - 1):
-        before = _GAPS @ ends @ _GAPS.T
+        before = gaps_a @ ends @ gaps_b.T
         ends = np.zeros_like(same)
         ends[:, 1:, 1:] = before[:, :-1, :-1]
         ends *= same
@@ -102,7 +106,9 @@ class Landmarks:
 
     def _learn(self, words: list[bytes], chunk: int = 4096) -> None:
         self.known.update(dict.fromkeys(words))
-        sizable = [word for word in words if len(word) >= ORDER]
+        # Sorted by length, so that the letters of short words are compared without padding.
+        longest = 2 * self.sizes.max()
+        sizable = sorted((word for word in words if ORDER <= len(word) <= longest), key=len)
         for at in range(0, len(sizable), chunk):
             some = sizable[at : at + chunk]
             sizes = np.array([len(word) for word in some])[:, None]
@@ -147,15 +153,16 @@ def squash(features: np.ndarray) -> np.ndarray:
 def find_landmarks(labelled: DataFrame, count: int = LANDMARKS) -> list[bytes]:
     """The words that set toxic texts apart most, from ``text, toxic``.
 
-    Texts are counted by family, the least hash of their words: copies of one
-    toxic text would otherwise make all its words look like insults.
+    Texts are counted by family, the least hash of their word pairs: copies of
+    one toxic text would otherwise make all its words look like insults.
     """
 
     def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = [word for word in set(text_words(text)) if ORDER <= len(word) <= LONGEST_WORD]
-                family = min((xxhash.xxh32_intdigest(word) for word in words), default=0)
+                every = text_words(text)
+                family = min((xxhash.xxh32_intdigest(a + b" " + b) for a, b in zip(every, every[1:])), default=0)
+                words = [word for word in set(every) if ORDER <= len(word) <= LONGEST_WORD]
                 yield pd.DataFrame({"word": words, "toxic": toxic, "family": family}).astype({"word": object})
 
     families = labelled.mapInPandas(words_of, "word binary, toxic int, family long").distinct()
@@ -168,15 +175,27 @@ def find_landmarks(labelled: DataFrame, count: int = LANDMARKS) -> list[bytes]:
     return [bytes(row["word"]) for row in best.select("word").collect()]
 
 
-def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from rows of ``text, toxic`` (0 or 1); rows with a null in either are left out.
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", max_documents: int = TRAINING_DOCUMENTS
+) -> DataFrame:
+    """``text, toxic`` of about ``max_documents`` labelled documents, or of all if there are fewer.
+
+    The labels are sampled first, so the broadcast side has that size at most,
+    whatever the number of documents and labels.
+    """
+    known = labels.select(id_column, F.col("toxic").cast("int").alias("toxic")).dropna()
+    share = min(1.0, max_documents / max(known.count(), 1))
+    sample = known.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    return stored(docs.select(id_column, "text").join(F.broadcast(sample), id_column).select("text", "toxic"), "labelled")
+
+
+def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Learn from a bounded table of ``text, toxic`` (0 or 1); rows with a null in either are left out.
 
     The Spark driver gets one vector of :data:`LANDMARKS` numbers for each
     document that is learnt from.
     """
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    share = min(1.0, max_documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
     landmarks = Landmarks(find_landmarks(sample) or [b"\0" * ORDER])
     shared = labelled.sparkSession.sparkContext.broadcast(landmarks)
 
@@ -215,7 +234,8 @@ def _train(inputs: np.ndarray, toxic: np.ndarray, landmarks: Landmarks) -> tuple
         if np.allclose(fresh, solution, atol=1e-6):
             break
         solution = 0.5 * (solution + fresh)
-    return project @ solution[:-1], float(solution[-1]), 4.0
+    # A text without any sign of either class lies on the boundary and must count as clean.
+    return project @ solution[:-1], float(solution[-1]) - 1e-3, 4.0
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
