@@ -97,7 +97,7 @@ def test_gapped_insults_are_recognised(spark):
     # Invented texts: made-up words stand for insults.
     names = [f"n{i * 7919:x}" for i in range(240)]
     plain = [f"the weather with {' '.join(names[i : i + 3])} was fine" for i in range(0, 120)]
-    rude = [f"with {' '.join(names[i : i + 3])} came a zorgblat" for i in range(120, 236)]
+    rude = [f"the weather with {' '.join(names[i : i + 3])} was zorgblat" for i in range(120, 236)]
     rows = spark.createDataFrame([(t, 0) for t in plain] + [(t, 1) for t in rude], "text string, toxic int")
     model = toxicity.learn_toxicity(rows)
     scores = model.scores(["such a zorgblat", "such a zor-gb.lat", "such a zorxgblat", "such fine weather", "", None])
