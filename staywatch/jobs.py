@@ -103,8 +103,10 @@ def discharge_events(spark, folder):
 
 
 def discharge_untag(spark, folder):
-    """Tags after removing managed tags of patients discharged yesterday."""
-    return steps.discharge_untag(_stays(spark, folder), _tags(spark, folder), AS_OF, POLICY)
+    """Tags after removing managed tags of patients discharged yesterday; the removal events are written."""
+    stays, tags = _stays(spark, folder), _tags(spark, folder)
+    steps.discharge_events(stays, tags, AS_OF, POLICY).write.parquet(f"{workspace(spark, 'discharge-untag')}/events")
+    return steps.discharge_untag(stays, tags, AS_OF, POLICY)
 
 
 def managed_tags_left_yesterday(spark, folder):
@@ -429,7 +431,7 @@ def encounter_change_merge(spark, folder):
 
     table = VersionedEncounters(spark, workspace(spark, "encounters"))
     base = table.initialise(tables.table_path(folder, "encounters"))
-    table.apply_batch(tables.read_encounter_changes(spark, folder), base.number)
+    table.apply_batch(tables.read_encounter_changes(spark, folder), base.number, whole=True)
     return table.current()
 
 

@@ -67,16 +67,20 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge versioned rows into a versioned table, touching only affected stays.
+    """Merge versioned rows into a versioned table, which has one row per stay.
 
-    Stays without incoming versions pass through an anti join; only the
-    affected stays are grouped.  When the incoming key set is small adaptive
-    execution broadcasts it and the large table is never shuffled.
+    Incoming versions are reduced to the latest per stay and joined once with
+    the table; a scan of its keys alone tells which stays are new.  When few
+    stays come in, adaptive execution broadcasts them and the large table is
+    never shuffled.
     """
-    keys = incoming.select("stay_id").distinct()
-    untouched = state.join(keys, "stay_id", "left_anti")
-    touched = state.join(keys, "stay_id", "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_versions(touched))
+    latest = latest_versions(incoming)
+    version = lambda side: F.struct(*[F.col(f"{side}.{name}") for name in VERSIONED_COLUMNS[1:]])
+    merged = state.alias("old").join(latest.alias("new"), "stay_id", "left")
+    # A stay without incoming versions has nulls there, which are lower than any version.
+    winners = merged.select("stay_id", F.greatest(version("old"), version("new")).alias("w")).select("stay_id", "w.*")
+    known = state.select("stay_id").join(latest.select("stay_id"), "stay_id", "left_semi")
+    return winners.unionByName(latest.join(known, "stay_id", "left_anti"))
 
 
 def current_rows(versioned: DataFrame) -> DataFrame:

@@ -220,33 +220,41 @@ def daily_tier_occupancy(
 
     A stay is in a tier over one interval of instants, so each stay emits one
     row per day it spends in the range (a generator, not a join with a day
-    table); counts are then grouped by day and tier.  The day-by-tier
-    skeleton comes from the range itself, so days with no stays show zeros.
+    table); counts are then grouped by day and tier.  Stays that ended before
+    the range or are too young for it are left out by the scan.  The
+    day-by-tier skeleton comes from the range itself, so days with no stays
+    show zeros.
     """
     offset = time_of_day.hour * 3600 + time_of_day.minute * 60 + time_of_day.second
+    first_run, last_run = (dt.datetime.combine(day, time_of_day) for day in (first_day, last_day))
+    still_there = (F.col("discharged_at") > ntz_literal(first_run)) | (
+        F.col("discharged_at").isNull()
+        & (F.col("discharge_date").isNull() | (F.col("discharge_date") > F.lit(first_day)))
+    )
+    risk_at, long_at = (
+        F.timestamp_add("SECOND", F.lit(seconds_until_age(days)), F.col("admitted_at"))
+        for days in (policy.risk_days, policy.long_days)
+    )
     end = discharge_instant()
-    in_from = F.col("admitted_at")
-
-    def rows_for(tier_code: int, start_days: int, stop_days: int | None) -> DataFrame:
-        start = F.timestamp_add("SECOND", F.lit(seconds_until_age(start_days)), in_from)
-        stop = end
-        if stop_days is not None:
-            tier_stop = F.timestamp_add("SECOND", F.lit(seconds_until_age(stop_days)), in_from)
-            stop = F.when(end.isNull() | (tier_stop < end), tier_stop).otherwise(end)
+
+    def days_in(tier_code: int, start, stop):
         # first run instant at or after `start`, last run instant strictly before `stop`
         first = F.to_date(F.timestamp_add("SECOND", F.lit(SECONDS_PER_DAY - 1 - offset), start))
         last = F.to_date(F.timestamp_add("SECOND", F.lit(-1 - offset), stop))
-        lo = F.greatest(first, F.lit(first_day))
-        hi = F.least(F.coalesce(last, F.lit(last_day)), F.lit(last_day))
-        return (
-            stays.where(F.col("admitted_at").isNotNull() & (F.col("admitted_at") <= ntz_literal(dt.datetime.combine(last_day, time_of_day))))
-            .select("patient_id", lo.alias("lo"), hi.alias("hi"))
-            .where(F.col("lo") <= F.col("hi"))
-            .select("patient_id", F.explode(F.sequence("lo", "hi")).alias("day"), F.lit(tier_code).alias("tier"))
+        return F.struct(
+            F.lit(tier_code).alias("tier"),
+            F.greatest(first, F.lit(first_day)).alias("lo"),
+            F.least(last, F.lit(last_day)).alias("hi"),
         )
 
-    in_tier = rows_for(policy.risk_category, policy.risk_days, policy.long_days).unionByName(
-        rows_for(policy.long_category, policy.long_days, None)
+    tiers = F.array(
+        days_in(policy.risk_category, risk_at, F.least(long_at, end)), days_in(policy.long_category, long_at, end)
+    )
+    in_tier = (
+        stays.where(still_there & aged(last_run, policy.risk_days))
+        .select("patient_id", F.inline(tiers))
+        .where(F.col("lo") <= F.col("hi"))
+        .select("patient_id", "tier", F.explode(F.sequence("lo", "hi")).alias("day"))
     )
     counts = in_tier.groupBy("day", "tier").agg(
         F.count(F.lit(1)).alias("stays"), F.countDistinct("patient_id").alias("patients")
@@ -298,14 +306,14 @@ def open_stay_age_bands(stays: DataFrame, as_of: str | dt.datetime, policy: Poli
         .when(age < F.lit(2 * policy.long_days), F.lit("long"))
         .otherwise(F.lit("very_long"))
     )
-    per_band = stays.where(is_open()).select(band.alias("band"), "patient_id")
-    wide = per_band.agg(
-        *[F.count_if(F.col("band") == F.lit(b)).alias(f"{b}_stays") for b in AGE_BANDS],
-        *[F.count_distinct(F.when(F.col("band") == F.lit(b), F.col("patient_id"))).alias(f"{b}_patients") for b in AGE_BANDS],
+    counts = (
+        stays.where(is_open())
+        .groupBy(band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("stays"), F.count_distinct("patient_id").alias("patients"))
     )
-    stacked = ", ".join(f"'{b}', `{b}_stays`, `{b}_patients`" for b in AGE_BANDS)
-    return wide.selectExpr(f"stack({len(AGE_BANDS)}, {stacked}) as (band, stays, patients)").select(
-        "band", F.col("stays").cast("long").alias("stays"), F.col("patients").cast("long").alias("patients")
+    bands = stays.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, AGE_BANDS))).alias("band"))
+    return bands.join(counts, "band", "left").select(
+        "band", F.coalesce("stays", F.lit(0)).cast("long").alias("stays"), F.coalesce("patients", F.lit(0)).cast("long").alias("patients")
     )
 
 

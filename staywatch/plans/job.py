@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions import parse_instant, run_instant
+from staywatch.functions import as_of_column, parse_instant, run_instant
+from staywatch.functions.stays import yesterday
 from staywatch.model import Policy, RunResult
+from staywatch.operators.census import inpatient_stays
 from staywatch.operators.history import masked_stays_as_of
 from staywatch.operators.keys import high_water
 from staywatch.plans.nightly import nightly_run
 from staywatch.plans.store import RunDateTaken, TagStore
+from staywatch.session import cut_lineage
 
 DEFAULT_RUN_TIME = dt.time(0, 15)
 
@@ -25,13 +28,14 @@ def run_and_write(
     policy: Policy = Policy(),
     audit_high_water: int = 0,
     marks: tuple[int, int] | None = None,
+    history: DataFrame | None = None,
 ) -> RunResult:
     """Run once and write tags, audit and report, in that order.
 
     Key marks are ``marks`` (tag, audit) when the caller carries them from
     the previous run, else the highest of the store's finished runs, else
-    the largest input tag key and ``audit_high_water``.  Returns the written
-    tables read back.
+    the largest input tag key and ``audit_high_water``.  ``history`` is passed
+    on to the run.  Returns the written tables read back.
     """
     as_of = run_instant(encounters.sparkSession) if as_of is None else parse_instant(as_of)
     day = as_of.date()
@@ -46,7 +50,7 @@ def run_and_write(
             tag_hw = max(tag_hw, high_water(tags, "tag_id"))
         else:
             tag_hw, audit_hw = None, audit_high_water
-    result = nightly_run(encounters, tags, as_of, policy, tag_high_water=tag_hw, audit_high_water=audit_hw)
+    result = nightly_run(encounters, tags, as_of, policy, tag_hw, audit_hw, history)
     attempt = store.new_attempt()
     result.tags.write.parquet(store.attempt_dir("tags", day, attempt))
     result.audit.drop("run_date").write.parquet(store.attempt_dir("audit", day, attempt))
@@ -70,6 +74,25 @@ def days_between(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
     return [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
 
 
+def _stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """What all runs from ``first_run`` on need of the encounters, written once.
+
+    These are the inpatient stays that any of the runs can find open or
+    discharged the day before, and each patient's earliest stay, which tells
+    whether any stay of the patient began long enough ago.
+    """
+    stays = inpatient_stays(encounters, policy)
+    recent = stays.where(
+        F.col("discharge_date").isNull()
+        | (F.col("discharge_date") >= F.lit(yesterday(first_run)))
+        | (F.col("discharged_at") > as_of_column(first_run))
+    )
+    earliest = stays.where(F.col("admitted_at").isNotNull()).groupBy("patient_id").agg(
+        F.min(F.struct("admitted_at", "stay_id")).alias("stay")
+    )
+    return cut_lineage(recent), cut_lineage(earliest.select("patient_id", "stay.*"))
+
+
 def backfill(
     encounters: DataFrame,
     tags: DataFrame,
@@ -82,7 +105,8 @@ def backfill(
 ) -> DataFrame:
     """Replay the nightly run for each day in order, carrying tags forward.
 
-    Each day sees the encounters masked to its run instant.  Days already
+    Each day sees the encounters masked to its run instant; they are read
+    twice in all, however many days there are.  Days already
     finished in ``store`` are skipped and their tags carried, so a stopped
     backfill resumes at the first day without a report.  A finished day after
     one that is still to do is refused before anything runs, as its tags were
@@ -97,6 +121,11 @@ def backfill(
     if sorted(done, reverse=True) != done:
         early, late = days[done.index(False)], days[len(done) - 1 - done[::-1].index(True)]
         raise RunDateTaken(f"{late} is already done under {store.root}, without {early} before it")
+    history = None
+    if not all(done):
+        encounters, history = _stays_from(encounters, dt.datetime.combine(days[done.index(False)], run_time), policy)
+        if policy.escalate_open_only:
+            history = None
     for day, finished in zip(days, done):
         if finished:
             current = store.read_tags(day)
@@ -104,7 +133,7 @@ def backfill(
             continue
         as_of = dt.datetime.combine(day, run_time)
         result = run_and_write(
-            masked_stays_as_of(encounters, as_of), current, as_of, store, policy, audit_high_water, marks=marks
+            masked_stays_as_of(encounters, as_of), current, as_of, store, policy, audit_high_water, marks, history
         )
         marks = (result.tag_high_water, result.audit_high_water)
         current = result.tags

@@ -2,7 +2,8 @@
 
 The run instant is fixed once per run.  The census is taken before any
 change and only opens phases; each phase recomputes its own rows from the
-tags the previous phase left.  After each removal step the kept tags are
+tags the previous phase left.  Only tags that a phase can remove or look at
+pass through the phases; the others go straight to the output.  After each removal step the kept tags are
 checkpointed to the shared checkpoint folder, which cuts the plan (each
 phase refers to the tags several times) and lets a lost executor recover
 from storage instead of recomputing every phase; granted rows are cheap to
@@ -35,27 +36,38 @@ def nightly_run(
     policy: Policy = Policy(),
     tag_high_water: int | None = None,
     audit_high_water: int = 0,
+    history: DataFrame | None = None,
 ) -> RunResult:
     """Run the tagging job once at ``as_of`` (default: the clock, read once).
 
     ``encounters`` may hold any stay types; only the policy's inpatient type
     is used.  New tag keys continue after ``tag_high_water`` (default: the
     largest key in ``tags``) and audit keys after ``audit_high_water``.
+    ``history`` may give the stays that escalation looks at for its removals,
+    when ``encounters`` lacks those that ended long ago.
     """
     spark = encounters.sparkSession
     as_of = run_instant(spark) if as_of is None else parse_instant(as_of)
-    history = inpatient_stays(encounters, policy)
-    current = history.where(is_open() | left_yesterday(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    stays = inpatient_stays(encounters, policy)
+    history = stays if history is None else history
+    current = stays.where(is_open() | left_yesterday(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     # New rows travel through the phases with a null key, their step and their stay;
     # keys are assigned once at the end to the new rows that survive the run.
     tags = tags.select(*TAG_COLUMNS, F.lit(0).alias("_step"), F.lit(None).cast("long").alias("_stay"))
     source_tags = tags
     try:
+        # Escalation also removes risk tags of patients without a current stay.
+        patients = cut_lineage(current.select("patient_id").distinct()).withColumn("_current", F.lit(True))
+        marked = source_tags.join(patients, "patient_id", "left")
+        at_risk = F.col("category") == F.lit(policy.risk_category)
+        in_play = F.coalesce(F.col("_current"), at_risk, F.lit(False))
+        tags = marked.where(in_play).select(*source_tags.columns)
+        idle = marked.where(~in_play).select(*TAG_COLUMNS)
         census = sorted((r["action"], int(r["n"])) for r in pending_action_census(current, tags, as_of, policy).collect())
         counts = dict(census)
         if tag_high_water is None:
             tag_high_water = source_tags.agg(F.max("tag_id")).first()[0] or 0
-        ran, kept_frames, events = {}, {"": source_tags}, []
+        ran, kept_frames, events = {}, {"": tags}, []
         for phase in PHASES:
             if policy.gated and phase not in counts:
                 continue
@@ -87,7 +99,8 @@ def nightly_run(
                 major="_step",
             ).select(*TAG_COLUMNS)
         )
-        final_tags = tags.where(F.col("tag_id").isNotNull()).select(*TAG_COLUMNS).unionByName(new_rows)
+        old_rows = tags.where(F.col("tag_id").isNotNull()).select(*TAG_COLUMNS)
+        final_tags = idle.unionByName(old_rows).unionByName(new_rows)
         audit = _audit(spark, events, audit_high_water, as_of, policy)
         sizes = _sizes(spark, {**kept_frames, "new": new_rows}, audit)
         report = []

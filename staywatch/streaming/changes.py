@@ -8,9 +8,10 @@ in arrival order).  Two patterns are used:
   no watermark is set, because a copy must be dropped however late it
   arrives.  The Parquet file sink commits each batch exactly once.
 * **Merging** into the encounter table uses ``foreachBatch``: every
-  micro-batch writes a new version of the versioned table (previous version
-  plus the batch, by the order-free merge rule) and then a commit marker
-  named by batch.  A batch replayed after a restart finds its marker and is
+  micro-batch writes the latest change of each stay it touches as a small
+  delta, and then a commit marker named by batch.  Readers merge the deltas
+  with the last full copy by the order-free merge rule, and after
+  ``DELTAS_PER_COPY`` deltas a new full copy is written.  A batch replayed after a restart finds its marker and is
   skipped, so no change is lost or applied twice; an interrupted write
   leaves an uncommitted folder that is never read.  Reports that follow the
   stream (open-stay counts, threshold alerts, census) are computed from the
@@ -28,13 +29,23 @@ from pyspark.sql import functions as F
 
 from staywatch.model import ENCOUNTER_CHANGES, ENCOUNTERS, STAYS, Policy
 from staywatch.operators.census import inpatient_stays, pending_action_census
-from staywatch.operators.changes import VERSIONED_COLUMNS, apply_versions, change_versions, current_rows, snapshot_versions
+from staywatch.operators.changes import (
+    VERSIONED_COLUMNS,
+    apply_versions,
+    change_versions,
+    current_rows,
+    latest_versions,
+    snapshot_versions,
+)
 from staywatch.functions import discharge_instant, is_open
 from staywatch.functions.time import ntz_literal, seconds_until_age
 from staywatch.session import is_folder
 from staywatch.sources.tables import read_table
 from staywatch.streaming.versions import CommittedVersions, Version
 
+#: So many micro-batches are kept as deltas before the table is written as a whole again.
+DELTAS_PER_COPY = 50
+
 
 @dataclass(frozen=True)
 class FeedSource:
@@ -93,8 +104,8 @@ class VersionedEncounters:
     """An encounter table kept as committed versions under ``root``.
 
     Each version holds the versioned layout (tombstones for deleted stays and
-    each row's version key); its note is the event-time clock, the greatest
-    ``changed_at`` applied so far.
+    each row's version key), of all stays or of those that changed; its note
+    is the event-time clock, the greatest ``changed_at`` applied so far.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -109,11 +120,18 @@ class VersionedEncounters:
         return self.versions.latest()
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """All stays as of one version: the last full copy merged with the deltas after it."""
         version = version or self.latest()
+        deltas = []
+        while version is not None and self.versions.is_delta(version):
+            deltas.append(self.versions.path(version))
+            version = self.versions.get(version.number - 1)
         if version is not None and self.versions.is_external(version):
-            snapshot = read_table(self.spark, self.versions.path(version), ENCOUNTERS)
-            return snapshot_versions(snapshot).select(*VERSIONED_COLUMNS)
-        return self.versions.read(version).select(*VERSIONED_COLUMNS)
+            table = snapshot_versions(read_table(self.spark, self.versions.path(version), ENCOUNTERS))
+        else:
+            table = self.versions.read(version)
+        table = table.select(*VERSIONED_COLUMNS)
+        return apply_versions(table, self.spark.read.parquet(*deltas)) if deltas else table
 
     def initialise(self, encounters: DataFrame | str) -> Version:
         """Version 0 from the encounter snapshot, unless already there.
@@ -136,8 +154,11 @@ class VersionedEncounters:
         """Encounter rows of one committed version."""
         return current_rows(self.read(version))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> Version | None:
-        """Merge one micro-batch as version ``batch_id + 1``; skip it if already committed."""
+    def apply_batch(self, batch: DataFrame, batch_id: int, whole: bool = False) -> Version | None:
+        """Apply one micro-batch as version ``batch_id + 1``; skip it if already committed.
+
+        ``whole`` writes the merged table at once instead of a delta.
+        """
         number = batch_id + 1
         if self.versions.is_committed(number):
             return None
@@ -149,8 +170,10 @@ class VersionedEncounters:
             seen = batch.agg(F.max("changed_at")).first()[0]
             clocks = [c for c in (self.clock(previous), seen) if c is not None]
             clock = max(clocks) if clocks else None
-            merged = apply_versions(self.read(previous), change_versions(batch))
-            return self.versions.commit(number, merged, clock.isoformat(sep=" ") if clock else "")
+            whole = whole or number % (DELTAS_PER_COPY + 1) == 0
+            changed = change_versions(batch)
+            rows = apply_versions(self.read(previous), changed) if whole else latest_versions(changed)
+            return self.versions.commit(number, rows, clock.isoformat(sep=" ") if clock else "", delta=not whole)
         finally:
             batch.unpersist()
 

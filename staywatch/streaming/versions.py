@@ -20,6 +20,8 @@ from staywatch.session import list_names, path_exists, read_text, write_text
 
 #: Marks a version whose data lives outside the versions folder.
 EXTERNAL = "@"
+#: Marks a version that holds only what changed since the one before.
+DELTA = "delta-"
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,9 @@ class CommittedVersions:
     def is_external(self, version: Version) -> bool:
         return version.folder.startswith(EXTERNAL)
 
+    def is_delta(self, version: Version) -> bool:
+        return version.folder.startswith(DELTA)
+
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.latest()
         if version is None:
@@ -73,11 +78,11 @@ class CommittedVersions:
         write_text(self.spark, self._marker(number), f"{folder}\n{note}")
         return Version(number, folder, note)
 
-    def commit(self, number: int, df: DataFrame, note: str = "") -> Version:
+    def commit(self, number: int, df: DataFrame, note: str = "", delta: bool = False) -> Version:
         """Write ``df`` as version ``number`` (skipped if already committed)."""
         if self.is_committed(number):
             return self.get(number)
-        folder = f"{number}-{uuid.uuid4().hex[:12]}"
+        folder = f"{DELTA if delta else ''}{number}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
         write_text(self.spark, self._marker(number), f"{folder}\n{note}")
         return Version(number, folder, note)

@@ -149,3 +149,17 @@ def test_feed_stored_as_a_folder_gives_the_same_as_one_file(spark, scratch, data
 def test_missing_feed_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="does not exist"):
         jobs.stream_change_dedup(spark, scratch)
+
+
+def test_small_batches_write_small_deltas_until_the_next_full_copy(spark, scratch, monkeypatch):
+    monkeypatch.setattr("staywatch.streaming.changes.DELTAS_PER_COPY", 2)
+    stays = fx.encounters(spark)
+    table = VersionedEncounters(spark, os.path.join(scratch, "t"))
+    table.initialise(stays)
+    changes = feed_rows()
+    for number in range(4):
+        table.apply_batch(spark.createDataFrame(changes[number : number + 1], ENCOUNTER_CHANGES), number)
+        expected = merge_changes(stays, spark.createDataFrame(changes[: number + 1], ENCOUNTER_CHANGES))
+        assert sorted(map(str, table.current().collect())) == sorted(map(str, expected.collect()))
+    written = [table.versions.read(table.versions.get(number)).count() for number in range(1, 5)]
+    assert written[0] == written[1] == written[3] == 1 and written[2] >= stays.count()
