@@ -318,7 +318,11 @@ def open_stay_age_bands(stays: DataFrame, as_of: str | dt.datetime, policy: Poli
 
 
 def risk_to_long_conversion(stays: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
-    """Per admission month: stays that reached the risk age while admitted, and how many went on to long stay."""
+    """Per admission month: stays that reached the risk age while admitted, and how many went on to long stay.
+
+    Stays still open between the two ages count as not converted so far, so the
+    latest months read low until these stays end or reach the long-stay age.
+    """
     crossings = tier_crossing_times(stays, as_of, policy)
     return (
         crossings.groupBy(F.trunc(F.to_date(F.timestamp_add("SECOND", F.lit(-seconds_until_age(policy.risk_days)), F.col("risk_at"))), "month").alias("month"))
