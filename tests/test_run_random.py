@@ -31,13 +31,13 @@ def tier(a):
     return 47 if a >= 30 else 46
 
 
-def simulate(stays, tags, gated):
+def simulate(stays, tags, gated, yesterday=YESTERDAY):
     """Apply the six steps to (patient, category) bags; returns tags after and audit events."""
     inpatient = [(p, age(s), d) for p, k, s, d in stays if k == "I"]
     open_ = [(p, a) for p, a, d in inpatient if d is None and a is not None]
     census = set()
     for p, a, d in inpatient:
-        if a is None or a < 15 or not (d is None or d == YESTERDAY):
+        if a is None or a < 15 or not (d is None or d == yesterday):
             continue
         for c in [c for q, c in tags if q == p] or [None]:
             if c is None and d is None:
@@ -51,7 +51,7 @@ def simulate(stays, tags, gated):
     runs = (lambda x: x in census) if gated else (lambda x: True)
     tags, events = list(tags), []
     if runs("D"):
-        left = [p for p, a, d in inpatient if d == YESTERDAY]
+        left = [p for p, a, d in inpatient if d == yesterday]
         events += [(p, c, "EXC") for p in left for q, c in tags if q == p and c in MANAGED]
         tags = [(p, c) for p, c in tags if not (c in MANAGED and p in left)]
     if runs("I"):
