@@ -83,17 +83,14 @@ def document_lines(rows: DataFrame) -> DataFrame:
     """Every line that has a word: its document and host, a hash of its normalised text and its number of words.
 
     Normalising lower-cases a line and takes each run of white space and digits
-    as one space.  ``family`` is made of the least and greatest hash of the
-    document's lines; copies of a document, also slightly changed ones, mostly
-    have the same.
+    as one space.
     """
     normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
     line = lambda text: F.struct(F.xxhash64(normal(text)).alias("line"), F.size(_words(text)).alias("words"))
     parsed = rows.select("id", "digest", "host", F.transform(F.split("text", "\n"), line).alias("lines"))
-    family = F.xxhash64(F.array_min(F.col("lines.line")), F.array_max(F.col("lines.line")))
     return (
-        parsed.select("id", "digest", "host", family.alias("family"), F.posexplode("lines").alias("at", "one"))
-        .select("id", "digest", "host", "family", "at", "one.line", "one.words")
+        parsed.select("id", "digest", "host", F.posexplode("lines").alias("at", "one"))
+        .select("id", "digest", "host", "at", "one.line", "one.words")
         .where("words > 0")
     )
 
@@ -102,20 +99,14 @@ def common_lines(lines: DataFrame, min_documents: int = 20, min_share: float = 0
     """Lines that more documents of a host have than the limits allow, as ``host, line``.
 
     The limits are a number of documents and a share of the host's documents.
-    Families of copies count once, and a line that stands mainly in copies of
-    the same text is left alone: copies are no boilerplate.
+    Documents with the same text count once: copies are no boilerplate.
     """
-    families = lines.groupBy("host", "line", "family").agg(F.count_distinct("id", "digest").alias("documents"))
-    spread = families.groupBy("host", "line").agg(
-        F.count("*").alias("families"), F.sum("documents").alias("documents")
-    )
-    hosts = (
-        lines.groupBy("host", "family").count().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("all"))
-    )
-    often = spread.where((F.col("families") > min_documents) & (2 * F.col("families") > F.col("documents")))
+    spread = lines.select("host", "line", "digest").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    hosts = lines.select("host", "digest").distinct().groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("all"))
     return (
-        often.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("families") > min_share * F.col("all"))
+        spread.where(F.col("documents") > min_documents)
+        .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+        .where(F.col("documents") > min_share * F.col("all"))
         .select("host", "line")
     )
 

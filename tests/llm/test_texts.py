@@ -82,6 +82,14 @@ def test_boilerplate_documents_are_rejected_and_copies_kept(spark):
     assert not any(kept[i] for i in range(40)) and all(kept[100 + i] for i in range(40))
 
 
+def test_documents_that_are_nearly_all_template_are_rejected(spark):
+    template = "\n".join(" ".join(f"part{chr(97 + n)}{chr(97 + i)}" for i in range(10)) for n in range(10))
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    rows = [(i, f"{template}\nonly {name(i)} is new", "site") for i in range(60)]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert scored.where("not base_failed and not kept").count() == 60
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
