@@ -139,16 +139,17 @@ def _repeat_words() -> Column:
     """Words in windows found twice or more, from the column ``windows`` of hashes by position.
 
     The windows are sorted with their positions in the low bits, so equal ones
-    become neighbours; the few that seem equal are compared by the whole hash.
+    become neighbours; the few that seem equal are sorted again by the whole hash.
     """
     place = lambda key: key.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
     keys = F.array_sort(
         F.transform("windows", lambda window, i: F.shiftleft(window, PLACE_BITS).bitwiseOR(i.cast("long")))
     )
     alike = lambda a, b: F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS)
-    window = lambda key: F.get("windows", place(key))
-    equal = lambda a, b: window(a) == window(b)
-    places = F.array_sort(F.transform(_with_neighbour(_with_neighbour(keys, alike), equal), place))
+    whole = lambda key: F.struct(F.get("windows", place(key)).alias("window"), place(key).alias("at"))
+    seeming = F.array_sort(F.transform(_with_neighbour(keys, alike), whole))
+    equal = lambda a, b: a["window"] == b["window"]
+    places = F.array_sort(F.transform(_with_neighbour(seeming, equal), lambda one: one["at"]))
     new_words = lambda at, i, all_places: F.least(F.lit(3), F.coalesce(F.get(all_places, i + 1) - at, F.lit(3)))
     covered = _let(places, lambda some: F.transform(some, lambda at, i: new_words(at, i, some)))
     return F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n)

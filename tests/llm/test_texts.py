@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from staywatch.llm import chat_formatting, html_wrappers, jobs, language_mixture, packing, toxicity
+from staywatch.llm import chat_formatting, html_wrappers, jobs, language_mixture, line_quality, packing, toxicity
 from staywatch.llm.decontamination import OVERLAP, SEEDS, find_contamination
 from staywatch.llm.line_quality import score_documents
 from staywatch.llm.url_lists import filter_captures
@@ -72,6 +72,11 @@ def test_quality_measures_match_a_plain_count(spark):
         assert tuple(row)[1:6] == expected
 
 
+def test_equal_windows_are_found_around_one_with_the_same_low_bits(spark):
+    windows = spark.createDataFrame([([5, 5 + (1 << 40), 5],)], "windows array<long>")
+    assert windows.select(line_quality._repeat_words()).first()[0] == 5
+
+
 def test_boilerplate_documents_are_rejected_and_copies_kept(spark):
     menu = " ".join(f"menu{i}" for i in range(60))
     name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
