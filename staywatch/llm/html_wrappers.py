@@ -65,7 +65,8 @@ def extract_articles(
 
 
 def _extract(pages: pd.Series, slots: pd.Series) -> pd.Series:
-    return pd.Series([main_text(html or "", set(json.loads(own))) for html, own in zip(pages, slots)], dtype="object")
+    known = {own: [set(some) for some in json.loads(own)] for own in slots.unique()}
+    return pd.Series([main_text(html or "", *known[own]) for html, own in zip(pages, slots)], dtype="object")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def _wrapper_rows(wrappers: dict[str, list]) -> pd.DataFrame:
 
 
 def _slot_rows(done: list[tuple[str, list]]) -> pd.DataFrame:
-    rows = [(host, json.dumps(wrapper), json.dumps(sorted(article_slots(wrapper)))) for host, wrapper in done]
+    rows = [(host, json.dumps(wrapper), json.dumps([sorted(some) for some in article_slots(wrapper)])) for host, wrapper in done]
     return pd.DataFrame(rows, columns=["host", "wrapper", "slots"], dtype="object")
 
 
@@ -154,10 +155,12 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
         yield "#" + "/".join(path), text
 
 
-def main_text(html: str, slots: set[str]) -> str:
-    """The text in the given slots, a line for each block."""
+def main_text(html: str, inside: set[str], outside: set[str]) -> str:
+    """The text in the slots ``inside`` if the page has any there, else in those ``outside``; a line for each block."""
+    page = list(read_page(html))
+    slots = inside if any(token in inside and text.strip() for token, text in page) else outside
     blocks, block = [], []
-    for token, text in read_page(html):
+    for token, text in page:
         if token[0] == "#":
             if token in slots:
                 block.append(unescape(text))
@@ -206,9 +209,9 @@ def align(wrapper: list | None, other: list) -> list:
     return merged
 
 
-def article_slots(wrapper: list) -> set[str]:
-    """The slots of the article: inside ``article`` or ``main`` where the host has them, else all but
-    boilerplate and repeated groups of bare links."""
+def article_slots(wrapper: list) -> tuple[set[str], set[str]]:
+    """The slots inside ``article`` or ``main``, and for pages without these all others but boilerplate and
+    repeated groups of bare links."""
     slots, links = set(), set()
 
     def walk(tokens: list, repeated: bool) -> None:
@@ -224,7 +227,7 @@ def article_slots(wrapper: list) -> set[str]:
     elements = {slot: [part.split(".") for part in slot[1:].split("/")] for slot in slots}
     useful = {slot for slot, parts in elements.items() if not any(_is_other(parts, i) for i in range(len(parts)))}
     inside = {slot for slot in useful if any(part[0] in _ARTICLE for part in elements[slot])}
-    return inside or useful - links
+    return inside, useful - inside - links
 
 
 def _is_other(parts: list[list[str]], i: int) -> bool:

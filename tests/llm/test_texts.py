@@ -125,6 +125,13 @@ def test_article_text_without_what_surrounds_it(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: start, 2: start + "\nThree", 3: "", 4: "Lone"}
 
 
+def test_pages_with_and_without_an_article_element_share_a_host(spark):
+    pages = ["<nav>Menu</nav><article><p>Inside</p></article><p>Beside</p>", "<nav>Menu</nav><div><p>Plain</p></div>", "<main></main><p>Bare</p>"]
+    rows = [(i, f"http://a.b/{i}", page) for i, page in enumerate(pages)]
+    found = html_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {0: "Inside", 1: "Plain", 2: "Bare"}
+
+
 def test_repeated_parts_fold_and_missing_ones_become_optional():
     assert html_wrappers.fold(list("xababac")) == ["x", ["+", "a", "b"], "a", "c"]
     merged = html_wrappers.align([["a", False], ["b", False]], [["a", False], ["c", False], ["b", False]])
