@@ -10,6 +10,7 @@ support vector machine.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,18 +29,24 @@ TRAINING_DOCUMENTS = 12_000
 ORDER, DECAY = 3, 0.6
 #: A landmark stands in more toxic texts than chance gives, by so many standard deviations.
 CLEAR_SURPLUS = 4.0
-#: Less similar words add nothing.
+#: Less similar words add nothing; a landmark with one letter put in counts as so similar at least.
 SIMILAR = 0.6
 #: A word can be similar to a landmark only if it has this share of its different letters.
 SHARED_LETTERS = 0.75
 LONGEST_WORD = 24
 REMEMBERED_WORDS = 500_000
 _MARKS = b".,;:!?\"'()[]{}<>*_-~|/\\"
+_LETTER = rb"(?:[!-\x7f]|[\xc2-\xf4][\x80-\xbf]+)"
+_SPACED = re.compile(rb"(?<!\S)" + _LETTER + rb"(?:\s+" + _LETTER + rb"(?!\S)){2,}")
 
 
 def text_words(text: str | None) -> list[bytes]:
-    """Lower-cased words without punctuation marks, so that marks put into a word don't hide it."""
-    return (text or "").lower().encode("utf-8", "replace").translate(None, _MARKS).split()
+    """Lower-cased words without punctuation marks, so that marks put into a word don't hide it.
+
+    Three or more single letters in a row are one word.
+    """
+    plain = (text or "").lower().encode("utf-8", "replace").translate(None, _MARKS)
+    return _SPACED.sub(lambda letters: b"".join(letters[0].split()), plain).split()
 
 
 # -- kernel ----------------------------------------------------------------------
@@ -120,9 +127,13 @@ class Landmarks:
             passed = np.unique(word)
             norms = np.ones(len(some))
             norms[passed] = np.sqrt(np.maximum(kernel(letters[passed], letters[passed]), 1e-12))
-            values = np.concatenate(
+            common = np.concatenate(
                 [kernel(letters[word[i : i + chunk]], self.letters[mark[i : i + chunk]]) for i in range(0, len(word), chunk)]
-            ) / (norms[word] * self.norms[mark])
+            )
+            values = common / (norms[word] * self.norms[mark])
+            # One more letter lengthens what a shared sequence spans by one at most, however short the landmark is.
+            put_in = (sizes[word, 0] == self.sizes[mark] + 1) & (common >= (DECAY - 1e-4) * self.norms[mark] ** 2)
+            values = np.where(put_in, np.maximum(values, SIMILAR), values)
             near = values >= SIMILAR
             for one in np.unique(word[near]):
                 own = near & (word == one)

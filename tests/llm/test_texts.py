@@ -117,6 +117,19 @@ def test_gapped_insults_are_recognised(spark):
     assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
 
 
+def test_a_letter_put_into_a_short_insult_does_not_hide_it(spark):
+    # Invented texts: made-up words stand for insults.
+    for insult in ("zorg", "blarn", "vivok"):
+        marks = toxicity.Landmarks([insult.encode()])
+        gapped = [insult[:i] + letter + insult[i:] for i in range(len(insult) + 1) for letter in "x" + insult]
+        assert (marks.features([*gapped, " ".join(insult), ". ".join(insult)]) >= toxicity.SIMILAR).all()
+        assert not marks.features(["a b", "fine weather", insult[::-1], insult[:2] + "tuwe"]).any()
+    names = [f"n{i * 7919:x}" for i in range(240)]
+    rows = [(f"the weather with {' '.join(names[i : i + 3])} was {'fine' if i < 120 else 'zorg'}", int(i >= 120)) for i in range(236)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert (model.scores(["such a zoxrg", "such a z o r g"]) > 0.5).all()
+
+
 def test_article_text_without_what_surrounds_it(spark):
     page = "<title>T</title><nav><a href=x>Menu</a></nav><article><h1>Head &amp; tail</h1><p>One <b>bold</b>\n word<p>Two{}</article><div class='comments'>Nice</div>"
     rows = [(1, "http://a.b/1", page.format("")), (2, "http://a.b/2", page.format("<p>Three")), (3, None, None), (4, "x", "<p>Lone</p><footer>f</footer>")]
