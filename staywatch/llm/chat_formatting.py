@@ -5,9 +5,8 @@ looked into.  It renders a conversation up to one turn and up to the next; what
 the second output has more is that turn's span.  Where the second output does
 not begin with the first, the template has rewritten history.
 
-A conversation is read as a stream of sorted turns, so its length is not
-limited by memory.  A prefix holds the first message and the latest ones, which
-is all that chat templates look at, and so every turn costs the same.
+A template may look at any earlier message, so every prefix is rendered whole.
+A turn costs time in proportion to the conversation before it.
 """
 
 from __future__ import annotations
@@ -15,15 +14,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Template = Callable[[list[dict]], str]
-#: Latest messages in a prefix, beside the first one.
-CONTEXT = 4
 _CONTROL = r"(/?(?:s>|INST\]))"
 
 
@@ -56,11 +52,13 @@ def locate_turn(before: list[dict], message: dict, template: Template) -> dict:
     they are found by rendering two other texts in its place and looking where
     the outputs begin and cease to differ.
     """
-    earlier, whole = template(before) if before else "", template([*before, message])
-    start = len(earlier) if whole.startswith(earlier) else len(commonprefix([earlier, whole]))
+    return _compare(template(before) if before else "", template([*before, message]), before, message, template)
+
+
+def _compare(earlier: str, whole: str, before: list[dict], message: dict, template: Template) -> dict:
+    start = _shared(earlier, whole)
     one, other = (template([*before, message | {"content": text}]) for text in ("A", "B"))
-    head = len(commonprefix([one, other]))
-    tail = len(commonprefix([one[::-1], other[::-1]]))
+    head, tail = _shared(one, other), _shared(one[::-1], other[::-1])
     return {
         "piece": whole[start:],
         "replaced": len(earlier) - start,
@@ -69,6 +67,20 @@ def locate_turn(before: list[dict], message: dict, template: Template) -> dict:
     }
 
 
+def _shared(a: str, b: str) -> int:
+    """How many characters both begin with, found by halving."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
 def format_turns(conversations: DataFrame, template: Template = inst_template) -> DataFrame:
     """Format conversations given as rows of ``conv_id, turn, role, text``.
 
@@ -85,16 +97,18 @@ def format_turns(conversations: DataFrame, template: Template = inst_template) -
     shape = shape.add("text_from", "long").add("text_to", "long").add("loss", "boolean")
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, number, before = object(), 0, []
+        current, before, earlier = object(), [], ""
         for batch in batches:
             rows = []
             for conversation, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
                 if conversation != current:
-                    current, number, before = conversation, 0, []
+                    current, before, earlier = conversation, [], ""
                 message = {"role": role, "content": text}
-                rows.append(locate_turn(before, message, template) | {"number": number, "loss": role == "assistant"})
-                number += 1
-                before = [*before[:1], *before[1:][-CONTEXT + 1 :], message]
+                whole = template([*before, message])
+                located = _compare(earlier, whole, before, message, template)
+                rows.append(located | {"number": len(before), "loss": role == "assistant"})
+                before.append(message)
+                earlier = whole
             yield pd.DataFrame(rows, columns=shape.names[1:]).assign(conv_id=batch["conv_id"].to_numpy())[shape.names]
 
     order = ["conv_id", "turn", "role", "text"]

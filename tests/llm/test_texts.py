@@ -161,6 +161,19 @@ def test_conversations_read_back_exactly(spark):
     assert learnt == [texts[1], ""]
 
 
+def test_templates_see_every_earlier_turn(spark):
+    def alternating(messages):
+        assert all(m["role"] == ("assistant" if i % 2 else "user") for i, m in enumerate(messages))
+        return "".join(f"{i}:{m['content']};" for i, m in enumerate(messages))
+
+    # Invented turns.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"text {i}") for i in range(10)]
+    turns = chat_formatting.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), alternating).collect()
+    assert [t["piece"] for t in turns] == [f"{i}:text {i};" for i in range(10)]
+    assert [t["piece"][t["text_from"] : t["text_to"]] for t in turns] == [f"text {i}" for i in range(10)]
+    assert not any(t["replaced"] for t in turns)
+
+
 def test_template_that_rewrites_history_is_detected():
     last_only = lambda messages: "".join(m["content"] if m is messages[-1] else "..." for m in messages)
     first, second = ({"role": "user", "content": text} for text in ("hello", "again"))
