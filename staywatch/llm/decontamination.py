@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.llm.rows import row_key
 from staywatch.llm.storage import stored
 
 #: Positions that each seed reads. Whichever two of OVERLAP successive words are
@@ -47,14 +48,12 @@ def find_contamination(
     :data:`OVERLAP` successive words of which :data:`AGREEMENT` or more agree,
     without regard to case and punctuation.  Shorter items can't be told from
     common phrases and match nothing, nor do null and empty texts.  Rows equal
-    in identifier count as one; other columns are ignored.
+    in identifier count as one, also those without; other columns are ignored.
     """
-    items = stored(
-        word_seeds(benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")), "item"),
-        "benchmark-seeds",
-    )
+    keyed = lambda rows, name, text, owner: rows.select(row_key(name, text).alias(owner), F.col(text).alias("text"))
+    items = stored(word_seeds(keyed(benchmark, item_column, item_text_column, "item"), "item"), "benchmark-seeds")
     index = _hits(items, "item").distinct()
-    screened = word_seeds(docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")), "doc", _screen(index))
+    screened = word_seeds(keyed(docs, id_column, text_column, "doc"), "doc", _screen(index))
     candidates = stored(screened, "screened-documents")
     pairs = (
         _hits(candidates, "doc")
@@ -73,7 +72,7 @@ def find_contamination(
         F.slice("item_words", start - F.col("shift") + 1, F.size("item_words")).alias("here"),
     )
     agreed = beside.select("doc", "item", F.pandas_udf(agreement, "long")("there", "here").alias("matched_words")).where("matched_words > 0")
-    return agreed.groupBy(F.col("doc").alias(id_column), F.col("item").alias(item_column)).agg(
+    return agreed.groupBy(F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column)).agg(
         F.max("matched_words").alias("matched_words")
     )
 
@@ -163,7 +162,7 @@ def word_seeds(texts: DataFrame, owner: str, screen: np.ndarray | None = None) -
                 [owner, "words", "seeds"],
             )
 
-    return texts.dropna(subset=[owner]).select(owner, "text").mapInArrow(seeds, shape)
+    return texts.select(owner, "text").mapInArrow(seeds, shape)
 
 
 def _flat(parts: list[np.ndarray], kind: type) -> pa.Array:

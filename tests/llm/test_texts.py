@@ -60,6 +60,13 @@ def test_contamination_is_found_through_replaced_words(spark):
     assert find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_passages_are_found_without_identifiers(spark):
+    passages = [" ".join(f"{name}{i}" for i in range(20)) for name in ("one", "two")]
+    docs = spark.createDataFrame([(None, passages[0]), (1, passages[1]), (None, "clean")], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, passages[0]), (None, passages[1]), (None, "short")], "item_id long, text string")
+    assert set(map(tuple, find_contamination(docs, bench).collect())) == {(None, 5, 20), (1, None, 20)}
+
+
 def test_quality_measures_match_a_plain_count(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(ODD)], "doc_id long, text string, source string")
     for row in score_documents(docs).collect():
