@@ -7,7 +7,10 @@ full result.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,10 @@ from staywatch.llm import (
     line_runs,
     packing,
     simhash,
+    token_files,
     toxicity,
 )
+from staywatch.session import workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +87,20 @@ def document_toxicity(spark, folder):
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), predicted)
+
+
+def document_token_files(spark, folder):
+    """Where the token ids of every document lie in the files written for them, and their checksum."""
+    path = workspace(spark, "token_files")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, default_tokenizer())
+    shape = "doc_id long, start long, n_tokens long, ids_crc32 long"
+
+    def digest(batches):
+        for batch in batches:
+            doc_id, start, end, ids = batch.columns
+            ends, values = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<u4")).cast("B")
+            sums = [zlib.crc32(values[4 * a : 4 * b]) for a, b in zip(ends, ends[1:])]
+            columns = [doc_id, start, pc.subtract(end, start), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_tokens(spark, path).mapInArrow(digest, shape)

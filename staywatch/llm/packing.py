@@ -9,7 +9,6 @@ pieces there are of each length, so its cost does not grow with the documents.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,14 +20,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from staywatch.llm.storage import stored
+from staywatch.llm.tokens import tokens_of
 
 CAPACITY = 4096
 END_ID = 2
-#: Words whose tokens a Python worker remembers; it starts anew beyond this.
-REMEMBERED_WORDS = 300_000
 
 
 def pack_documents(
@@ -55,50 +52,6 @@ def pack_documents(
 # -- tokens ----------------------------------------------------------------------
 
 
-class WordTokens:
-    """Token ids of whole texts, looked up word by word.
-
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row, and each different word is encoded once.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED_WORDS):
-        self.tokenizer, self.remembered = tokenizer, remembered
-        self.model_only = Tokenizer(tokenizer.model)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        words = [self._words(text or "") for text in texts]
-        fresh = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(fresh) > self.remembered:
-            self.known = {}
-            fresh = list(set().union(*words))
-        self._learn(fresh)
-        return [b"".join(map(self.known.__getitem__, some)) for some in words]
-
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
-        # The tokenizer ignores case, but for special tokens and letters with combining marks.
-        return (data if b"<|" in data or b"\xcc" in data else data.lower()).split()
-
-    def _learn(self, words: list[bytes]) -> None:
-        # A full stop or comma after a letter is always a token of its own.
-        marked = {word for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        plain = set(words) - marked
-        plain |= {part for word in marked for part in (word[:-1], word[-1:]) if part not in self.known}
-        # Normalising and splitting leave a word of the letters a to z as it is.
-        letters = {word for word in plain if word.isalpha() and word.islower()}
-        for tokenizer, kind in ((self.model_only, letters), (self.tokenizer, plain - letters)):
-            order = list(kind)
-            for at in range(0, len(order), 10_000):
-                some = order[at : at + 10_000]
-                encoded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
-
-
 def token_pieces(docs, tokenizer_file, id_column="doc_id", text_column="text", capacity=CAPACITY, end_id=END_ID):
     """Tokenise each document and cut it every ``capacity`` tokens; one row per piece."""
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -107,7 +60,7 @@ def token_pieces(docs, tokenizer_file, id_column="doc_id", text_column="text", c
     shape = shape.add("ids_crc32", "long").add("doc_tokens", "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens_of(model)
+        tokens = tokens_of(model)
         for batch in batches:
             texts = iter(batch.column(1).to_pylist())
             owners, rows, at = [], [], 0
@@ -126,20 +79,6 @@ def token_pieces(docs, tokenizer_file, id_column="doc_id", text_column="text", c
     return docs.select(id_column, text_column).mapInArrow(cut, shape)
 
 
-_LOADED: dict[int, WordTokens] = {}
-
-
-def _tokens_of(model) -> WordTokens:
-    """The worker's own tokenizer, kept from task to task with the words it knows."""
-    text = model.value
-    key = zlib.crc32(text.encode())
-    if key not in _LOADED:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _LOADED.clear()
-        _LOADED[key] = WordTokens(Tokenizer.from_str(text))
-    return _LOADED[key]
-
-
 # -- windows ---------------------------------------------------------------------
 
 
