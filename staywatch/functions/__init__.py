@@ -9,7 +9,6 @@ from staywatch.functions.time import (
     elapsed_seconds,
     parse_instant,
     run_instant,
-    to_day,
 )
 from staywatch.functions.stays import (
     action,
@@ -42,5 +41,4 @@ __all__ = [
     "readable_event",
     "run_instant",
     "tier",
-    "to_day",
 ]

@@ -42,11 +42,6 @@ def as_of_column(as_of: str | dt.datetime) -> Column:
     return ntz_literal(parse_instant(as_of))
 
 
-def to_day(ts: Column | str) -> Column:
-    """Truncate an instant to its calendar day."""
-    return F.to_date(ts)
-
-
 def elapsed_seconds(start: Column | str, as_of: str | dt.datetime) -> Column:
     """Whole seconds from ``start`` to the run instant (negative if later)."""
     return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start, as_of_column(as_of))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.model import DEFAULT_AS_OF, Policy
 from staywatch.operators import approx, census, changes, history, reports, runs, steps, taglog
 from staywatch.operators.keys import assign_ids, high_water
-from staywatch.plans import export, job
+from staywatch.plans import export, job, nights
 from staywatch.plans.store import TagStore
 from staywatch.session import workspace
 from staywatch.sources import ingest, tables
@@ -262,6 +262,20 @@ def backfill_run_reports(spark, folder):
     return store.read_reports()
 
 
+def consecutive_nightly_runs(spark, folder):
+    """The nights from 2024-07-01 to 2024-07-08 as scheduled: each takes in the changes received since the last and its tags."""
+    return nights.run_nights(
+        tables.read_encounters(spark, folder),
+        tables.read_encounter_changes(spark, folder),
+        _tags(spark, folder),
+        dt.date(2024, 7, 1),
+        dt.date(2024, 7, 8),
+        TagStore(spark, workspace(spark, "nights")),
+        POLICY,
+        audit_high_water=high_water(tables.read_tag_log(spark, folder), "audit_id"),
+    )
+
+
 def masked_stays_as_of(spark, folder):
     """Encounters as they stood at 2024-06-15 00:15:00, for replaying a past run."""
     return history.masked_stays_as_of(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 15, 0, 15))

@@ -23,6 +23,7 @@ from staywatch.functions.time import SECONDS_PER_DAY, ntz_literal, seconds_until
 from staywatch.model import Policy
 from staywatch.operators.census import cohort
 from staywatch.operators.steps import open_stays_aged, stays_left_yesterday
+from staywatch.session import cut_lineage
 
 
 def stay_age(encounters: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -75,13 +76,13 @@ def tier_crossing_times(stays: DataFrame, as_of: str | dt.datetime, policy: Poli
 def stranded_tags(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """Managed tags no run will clear: the patient has no open stay and left not yesterday."""
     managed = tags.where(is_managed(policy))
-    # One row per patient before the join, so that a long history is reduced where it is read.
+    # One row per patient, checkpointed so that the join can split a patient with very many tags.
     history = stays.groupBy("patient_id").agg(
         F.max("discharge_date").alias("last_discharge_date"),
         F.max(F.coalesce(is_open() | left_yesterday(as_of), F.lit(False))).alias("active"),
     )
     return (
-        managed.join(history, "patient_id", "left")
+        managed.join(cut_lineage(history), "patient_id", "left")
         .where(~F.coalesce("active", F.lit(False)))
         .select("tag_id", "patient_id", "category", "last_discharge_date")
     )
@@ -108,7 +109,7 @@ def multiple_open_stays(stays: DataFrame) -> DataFrame:
 
 def orphan_tags(encounters: DataFrame, tags: DataFrame) -> DataFrame:
     """Tags whose patient has no encounter of any type."""
-    present = encounters.select("patient_id").distinct()
+    present = cut_lineage(encounters.select("patient_id").distinct())
     return tags.join(present, "patient_id", "left_anti").select("tag_id", "patient_id", "category")
 
 

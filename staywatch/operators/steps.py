@@ -1,12 +1,12 @@
 """The nine steps of the nightly run and the three phases built from them.
 
 Each step takes inpatient ``stays``, the ``tags`` as the previous step left
-them, the run instant and the policy.  Where tags are kept or dropped by
-their patient's stays, the stays are first reduced to distinct patients.  Where
-stays are, they are joined with the tags as they are: semi and anti joins never
-fan out, and adaptive execution can split a patient with very many stays only
-if no aggregate stands between the shuffle and the join.  Removal steps use an anti join with the category test in the join
-condition, which keeps null-category tags.
+them, the run instant and the policy.  Adaptive execution can split a patient with very
+many rows only if no aggregate stands between the shuffle and the join.  So where
+tags are kept or dropped by their patient's stays, the distinct patients are
+checkpointed before the join; where stays are, they are joined with the tags
+as they are, as semi and anti joins never fan out.  Removal steps use an anti
+join with the category test in the join condition, which keeps null-category tags.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from staywatch.functions import age_days, aged, as_of_column, is_foreign, is_managed, is_open, left_yesterday, tier
 from staywatch.model import Policy
+from staywatch.session import cut_lineage
 
 TAG_COLUMNS = ["tag_id", "patient_id", "category"]
 
 
 def _patients(df: DataFrame) -> DataFrame:
-    return df.select("patient_id").distinct()
+    return cut_lineage(df.select("patient_id").distinct())
 
 
 def _remove(tags: DataFrame, patients: DataFrame, condition) -> DataFrame:
@@ -212,73 +213,34 @@ class PhaseChange:
     """What one phase does.
 
     ``kept`` are the input tags minus the phase's removals; ``grants`` are new
-    tag rows without keys (stay_id, patient_id, category), computed on
-    ``kept``; ``removal_events`` are the phase's removal audit rows without
-    keys, and ``grant_step`` numbers the grant step so events sort in step
-    order.
+    tag rows without keys (stay_id, patient_id, category), computed on ``kept``.
     """
 
     kept: DataFrame
     grants: DataFrame | None
-    removal_events: DataFrame | None
-    grant_step: int = 0
 
 
-EVENT_COLUMNS = ["step", "patient_id", "category", "event", "occurred_at", "stay_id", "tag_id"]
+def discharge_phase(stays, tags, as_of, policy) -> PhaseChange:
+    """The managed tags of yesterday's discharges dropped."""
+    return PhaseChange(discharge_untag(stays, tags, as_of, policy), None)
 
 
-def event_rows(df: DataFrame, step: int, event: str | None = None, occurred_at=None) -> DataFrame:
-    """Shape step output as keyless audit rows, in step order."""
-    cols = {
-        "step": F.lit(step),
-        "patient_id": F.col("patient_id"),
-        "category": F.col("category").cast("int"),
-        "event": F.col("event") if event is None else F.lit(event),
-        "occurred_at": F.col("occurred_at") if occurred_at is None else occurred_at,
-        "stay_id": F.col("stay_id") if "stay_id" in df.columns else F.lit(None).cast("long"),
-        "tag_id": F.col("tag_id") if "tag_id" in df.columns else F.lit(None).cast("long"),
-    }
-    return df.select(*[v.alias(k) for k, v in cols.items()])
-
-
-def _identity(df: DataFrame) -> DataFrame:
-    return df
-
-
-def discharge_phase(stays, tags, as_of, policy, materialise=_identity, history=None) -> PhaseChange:
-    """Removal events for yesterday's discharges, then the managed tags dropped."""
-    events = event_rows(discharge_events(stays, tags, as_of, policy), 1)
-    return PhaseChange(materialise(discharge_untag(stays, tags, as_of, policy)), None, events)
-
-
-def enrol_phase(stays, tags, as_of, policy, materialise=_identity, history=None) -> PhaseChange:
+def enrol_phase(stays, tags, as_of, policy) -> PhaseChange:
     """Tiered tags for untagged patients; nothing is removed."""
-    return PhaseChange(tags, enrol_grant(stays, tags, as_of, policy), None, grant_step=2)
-
+    return PhaseChange(tags, enrol_grant(stays, tags, as_of, policy))
 
-def escalate_phase(stays, tags, as_of, policy, materialise=_identity, history=None) -> PhaseChange:
-    """Risk tags removed, then long-stay tags granted on the reduced tags.
 
-    ``history`` holds every inpatient stay for the removal, which looks at
-    closed stays of any age; the other steps only need ``stays``.
-    """
-    history = stays if history is None else history
-    events = event_rows(escalate_events(stays, tags, as_of, policy), 3)
-    kept = materialise(escalate_untag(history, tags, as_of, policy))
-    return PhaseChange(kept, escalate_grant(stays, kept, as_of, policy), events, grant_step=4)
+def escalate_phase(stays, tags, as_of, policy) -> PhaseChange:
+    """Risk tags removed, then long-stay tags granted on the reduced tags."""
+    kept = escalate_untag(stays, tags, as_of, policy)
+    return PhaseChange(kept, escalate_grant(stays, kept, as_of, policy))
 
 
-def replace_phase(stays, tags, as_of, policy, materialise=_identity, history=None) -> PhaseChange:
+def replace_phase(stays, tags, as_of, policy) -> PhaseChange:
     """Foreign tags removed, then tiered tags granted on the reduced tags."""
-    events = event_rows(replace_events(stays, tags, as_of, policy), 5)
-    kept = materialise(replace_untag(stays, tags, as_of, policy))
-    return PhaseChange(kept, replace_grant(stays, kept, as_of, policy), events, grant_step=6)
-
+    kept = replace_untag(stays, tags, as_of, policy)
+    return PhaseChange(kept, replace_grant(stays, kept, as_of, policy))
 
-#: Phase of each step number carried by audit rows, in run order.
-STEP_PHASE = {1: "D", 2: "I", 3: "U", 4: "U", 5: "A", 6: "A"}
-#: Step numbers whose events are additions (the grant steps).
-GRANT_STEPS = frozenset({2, 4, 6})
 
 PHASE_STEPS = {
     "D": discharge_phase,

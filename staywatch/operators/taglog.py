@@ -26,11 +26,6 @@ def clean_tag_log(tag_log: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_tag_log(tag_log: DataFrame) -> DataFrame:
-    """Log rows whose event is null or not a known code, set aside unchanged."""
-    return tag_log.where(~readable_event())
-
-
 def write_clean_tag_log(tag_log: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Write the log once: readable rows in the audit layout, unreadable rows set aside.
 

@@ -29,9 +29,13 @@ def run_and_write(
     audit_high_water: int = 0,
     marks: tuple[int, int] | None = None,
     history: DataFrame | None = None,
+    attempt: str | None = None,
 ) -> RunResult:
     """Run once and write tags, audit and report, in that order.
 
+    A day with a report is refused.  ``attempt`` names an attempt that the caller
+    has already written something for.
+
     Key marks are ``marks`` (tag, audit) when the caller carries them from
     the previous run, else the highest of the store's finished runs, else
     the largest input tag key and ``audit_high_water``.  ``history`` is passed
@@ -51,7 +55,7 @@ def run_and_write(
         else:
             tag_hw, audit_hw = None, audit_high_water
     result = nightly_run(encounters, tags, as_of, policy, tag_hw, audit_hw, history)
-    attempt = store.new_attempt()
+    attempt = attempt or store.new_attempt()
     result.tags.write.parquet(store.attempt_dir("tags", day, attempt))
     result.audit.drop("run_date").write.parquet(store.attempt_dir("audit", day, attempt))
     result.report.select(
@@ -74,12 +78,22 @@ def days_between(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
     return [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
 
 
-def _stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -> tuple[DataFrame, DataFrame]:
+def finished_first(days: list[dt.date], store: TagStore) -> list[bool]:
+    """Which days are finished; refused if one is that follows an unfinished one."""
+    done = [store.is_done(day) for day in days]
+    if sorted(done, reverse=True) != done:
+        early, late = days[done.index(False)], days[len(done) - 1 - done[::-1].index(True)]
+        raise RunDateTaken(f"{late} is already done under {store.root}, without {early} before it")
+    return done
+
+
+def stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -> tuple[DataFrame, DataFrame | None]:
     """What all runs from ``first_run`` on need of the encounters, written once.
 
     These are the inpatient stays that any of the runs can find open or
     discharged the day before, and each patient's earliest stay, which tells
-    whether any stay of the patient began long enough ago.
+    whether any stay of the patient began long enough ago (none where the
+    policy looks at open stays only).
     """
     stays = inpatient_stays(encounters, policy)
     recent = stays.where(
@@ -87,6 +101,8 @@ def _stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -
         | (F.col("discharge_date") >= F.lit(yesterday(first_run)))
         | (F.col("discharged_at") > as_of_column(first_run))
     )
+    if policy.escalate_open_only:
+        return cut_lineage(recent), None
     earliest = stays.where(F.col("admitted_at").isNotNull()).groupBy("patient_id").agg(
         F.min(F.struct("admitted_at", "stay_id")).alias("stay")
     )
@@ -117,15 +133,10 @@ def backfill(
     current = tags
     marks = None
     days = days_between(first_day, last_day)
-    done = [store.is_done(day) for day in days]
-    if sorted(done, reverse=True) != done:
-        early, late = days[done.index(False)], days[len(done) - 1 - done[::-1].index(True)]
-        raise RunDateTaken(f"{late} is already done under {store.root}, without {early} before it")
+    done = finished_first(days, store)
     history = None
     if not all(done):
-        encounters, history = _stays_from(encounters, dt.datetime.combine(days[done.index(False)], run_time), policy)
-        if policy.escalate_open_only:
-            history = None
+        encounters, history = stays_from(encounters, dt.datetime.combine(days[done.index(False)], run_time), policy)
     for day, finished in zip(days, done):
         if finished:
             current = store.read_tags(day)

@@ -1,31 +1,27 @@
 """The nightly run: census once, then the phases D, I, U, A it allows.
 
-The run instant is fixed once per run.  The census is taken before any
-change and only opens phases; each phase recomputes its own rows from the
-tags the previous phase left.  Only tags that a phase can remove or look at
-pass through the phases; the others go straight to the output.  After each removal step the kept tags are
-checkpointed to the shared checkpoint folder, which cuts the plan (each
-phase refers to the tags several times) and lets a lost executor recover
-from storage instead of recomputing every phase; granted rows are cheap to
-recompute from those checkpoints and the persisted current stays.  New tag
-keys and audit keys are assigned once, at the end, in step order.  Only
-scalars (the census rows and a handful of counts) reach the Python driver.
+The run instant is fixed once per run.  Stays and tags are counted per patient
+(``operators.patients``); from these counts come the census, the gates, what
+every phase does and the report.  The tags are read once more to drop those that
+go, and the current stays to find those that earn a tag or log an event.  The
+patients' counts and the run's events are checkpointed to the shared folder, so
+that a lost executor costs no more than the step it was in.  Only the census and
+a few sums reach Spark's driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions import is_open, left_yesterday, parse_instant, run_instant
-from staywatch.functions.time import ntz_literal
-from staywatch.model import AUDIT, PHASES, REPORT, Policy, RunResult
-from staywatch.operators.census import inpatient_stays, pending_action_census
-from staywatch.operators.keys import assign_ids
-from staywatch.operators.steps import EVENT_COLUMNS, GRANT_STEPS, PHASE_STEPS, STEP_PHASE, TAG_COLUMNS, event_rows
+from staywatch.functions import as_of_column, is_foreign, parse_instant, run_instant, tier
+from staywatch.model import PHASES, REPORT, Policy, RunResult
+from staywatch.operators.census import inpatient_stays
+from staywatch.operators.keys import assign_ids, high_water
+from staywatch.operators.patients import census_of, decisions, patient_states, phase_sizes, removed
+from staywatch.operators.steps import TAG_COLUMNS, discharge_events, open_stays_aged
 from staywatch.session import cut_lineage
 
 
@@ -48,114 +44,65 @@ def nightly_run(
     """
     spark = encounters.sparkSession
     as_of = run_instant(spark) if as_of is None else parse_instant(as_of)
-    stays = inpatient_stays(encounters, policy)
-    history = stays if history is None else history
-    current = stays.where(is_open() | left_yesterday(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
-    # New rows travel through the phases with a null key, their step and their stay;
-    # keys are assigned once at the end to the new rows that survive the run.
-    tags = tags.select(*TAG_COLUMNS, F.lit(0).alias("_step"), F.lit(None).cast("long").alias("_stay"))
-    source_tags = tags
-    try:
-        # Escalation also removes risk tags of patients without a current stay.
-        patients = cut_lineage(current.select("patient_id").distinct()).withColumn("_current", F.lit(True))
-        marked = source_tags.join(patients, "patient_id", "left")
-        at_risk = F.col("category") == F.lit(policy.risk_category)
-        in_play = F.coalesce(F.col("_current"), at_risk, F.lit(False))
-        tags = marked.where(in_play).select(*source_tags.columns)
-        idle = marked.where(~in_play).select(*TAG_COLUMNS)
-        census = sorted((r["action"], int(r["n"])) for r in pending_action_census(current, tags, as_of, policy).collect())
-        counts = dict(census)
-        if tag_high_water is None:
-            tag_high_water = source_tags.agg(F.max("tag_id")).first()[0] or 0
-        ran, kept_frames, events = {}, {"": tags}, []
-        for phase in PHASES:
-            if policy.gated and phase not in counts:
-                continue
-            ran[phase] = counts.get(phase, 0)
-            change = PHASE_STEPS[phase](current, tags, as_of, policy, materialise=cut_lineage, history=history)
-            if change.removal_events is not None:
-                events.append(change.removal_events)
-                kept_frames[phase] = change.kept
-            tags = change.kept
-            if change.grants is not None:
-                grants = change.grants
-                events.append(event_rows(grants, change.grant_step, "INC", ntz_literal(as_of)))
-                tags = tags.unionByName(
-                    grants.select(
-                        F.lit(None).cast("long").alias("tag_id"),
-                        "patient_id",
-                        F.col("category").cast("int").alias("category"),
-                        F.lit(change.grant_step).alias("_step"),
-                        F.col("stay_id").alias("_stay"),
-                    )
-                )
-        new_rows = cut_lineage(
-            assign_ids(
-                tags.where(F.col("tag_id").isNull()).drop("tag_id"),
-                ["patient_id", "_stay"],
-                int(tag_high_water),
-                "tag_id",
-                policy.id_buckets,
-                major="_step",
-            ).select(*TAG_COLUMNS)
-        )
-        old_rows = tags.where(F.col("tag_id").isNotNull()).select(*TAG_COLUMNS)
-        final_tags = idle.unionByName(old_rows).unionByName(new_rows)
-        audit = _audit(spark, events, audit_high_water, as_of, policy)
-        sizes = _sizes(spark, {**kept_frames, "new": new_rows}, audit)
-        report = []
-        before = sizes[""]
-        for phase in PHASES:
-            if phase not in ran:
-                report.append((phase, False, 0, 0, 0, 0))
-                continue
-            added = sum(n for st, n in sizes["steps"].items() if STEP_PHASE[st] == phase and st in GRANT_STEPS)
-            kept = sizes.get(phase, before)
-            rows = sum(n for st, n in sizes["steps"].items() if STEP_PHASE[st] == phase)
-            report.append((phase, True, ran[phase], added, before - kept, rows))
-            before = kept + added
-        tag_hw = int(tag_high_water) + sizes["new"]
-        audit_hw = int(audit_high_water) + sum(sizes["steps"].values())
-        return RunResult(final_tags, audit.drop("step"), spark.createDataFrame(report, REPORT), census, tag_hw, audit_hw)
-    finally:
-        current.unpersist()
-
+    stays, tags = inpatient_stays(encounters, policy), tags.select(*TAG_COLUMNS)
+    states = cut_lineage(patient_states(stays, tags, as_of, policy, history))
+    census = census_of(states)
+    runs = {phase: not policy.gated or phase in census for phase in PHASES}
+    decided = decisions(states, runs)
+    sizes = phase_sizes(decided)
+    if tag_high_water is None:
+        tag_high_water = high_water(tags, "tag_id")
 
-def _sizes(spark, frames: dict[str, DataFrame], audit: DataFrame) -> dict:
-    """Row counts of materialised frames and audit rows per step, in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("k"), "n") for name, df in frames.items()]
-    parts.append(audit.groupBy("step").agg(F.count(F.lit(1)).alias("n")).select(F.concat(F.lit("step"), F.col("step").cast("string")).alias("k"), "n"))
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    out = {"steps": {}}
-    for r in rows.collect():
-        if r["k"].startswith("step"):
-            out["steps"][int(r["k"][4:])] = int(r["n"])
-        else:
-            out[r["k"]] = int(r["n"])
-    return out
+    marked = tags.join(decided.select("patient_id", "discharge", "escalate", "replace"), "patient_id", "left")
+    kept = marked.where(~removed(policy)).select(*TAG_COLUMNS)
+    events = cut_lineage(_events(stays, tags, decided, runs["D"], as_of, policy))
+    granted = events.where("granted").select("patient_id", "category", "stay_id", "step")
+    granted = assign_ids(granted, ["patient_id", "stay_id"], tag_high_water, "tag_id", policy.id_buckets, major="step")
+    audit = assign_ids(
+        events, ["patient_id", "stay_id", "tag_id"], audit_high_water, "audit_id", policy.id_buckets, major="step"
+    ).select(
+        "audit_id",
+        "patient_id",
+        "category",
+        "event",
+        "occurred_at",
+        F.lit(policy.actor).alias("actor"),
+        F.lit(as_of.date()).alias("run_date"),
+    )
+    report = [(phase, runs[phase], census.get(phase, 0) if runs[phase] else 0, *sizes[phase]) for phase in PHASES]
+    return RunResult(
+        kept.unionByName(granted.select(*TAG_COLUMNS)),
+        audit,
+        spark.createDataFrame(report, REPORT),
+        list(census.items()),
+        tag_high_water + events.where("granted").count(),
+        audit_high_water + sum(size[2] for size in sizes.values()),
+    )
 
 
-def _audit(spark, events: list[DataFrame], high_water: int, as_of: dt.datetime, policy: Policy) -> DataFrame:
-    """Key the run's audit rows after ``high_water`` in step order and materialise them."""
-    if not events:
-        return spark.createDataFrame([], AUDIT).withColumn("step", F.lit(0))
-    rows = events[0].select(*EVENT_COLUMNS)
-    for extra in events[1:]:
-        rows = rows.unionByName(extra.select(*EVENT_COLUMNS))
-    keyed = assign_ids(
-        rows, ["patient_id", "stay_id", "tag_id"], high_water, "audit_id", policy.id_buckets, major="step"
+def _events(stays: DataFrame, tags: DataFrame, decided: DataFrame, discharging: bool, as_of, policy: Policy) -> DataFrame:
+    """Every event of the run without its key, numbered by step; ``granted`` if it leaves a new tag."""
+    risk, long = (F.lit(category).cast("int") for category in (policy.risk_category, policy.long_category))
+    is_long, earned = F.col("age") >= F.lit(policy.long_days), tier(F.col("age"), policy)
+    event = lambda when, step, name, category, granted: F.when(
+        when, F.struct(F.lit(step).alias("step"), F.lit(name).alias("event"), category.alias("category"), granted.alias("granted"))
     )
-    return cut_lineage(
-        keyed.select(
-            "audit_id",
-            "patient_id",
-            "category",
-            "event",
-            "occurred_at",
-            F.lit(policy.actor).alias("actor"),
-            F.lit(as_of.date()).alias("run_date"),
-            "step",
+    of_stay = F.array_compact(
+        F.array(
+            event(F.col("enrol"), 2, "INC", earned, is_long | ~F.col("escalate")),
+            event(F.col("log_escalation") & is_long, 3, "EXC", risk, F.lit(False)),
+            event(F.col("promote") & is_long, 4, "INC", long, F.lit(True)),
+            event(F.col("retag"), 6, "INC", earned, F.lit(True)),
         )
     )
+    now, nothing = as_of_column(as_of).alias("occurred_at"), F.lit(None).cast("long")
+    columns = ["step", "event", "category", "granted", "patient_id", "stay_id", "tag_id", "occurred_at"]
+    opened = open_stays_aged(stays, as_of, policy.risk_days).join(decided.where("opened > 0"), "patient_id")
+    opened = opened.select("patient_id", "stay_id", nothing.alias("tag_id"), now, F.inline(of_stay))
+
+    step = lambda number: [F.lit(number).alias("step"), F.lit("EXC").alias("event"), F.lit(False).alias("granted")]
+    left = discharge_events(stays, tags, as_of, policy).drop("event")
+    foreign = tags.where(is_foreign(policy)).join(decided.where("replace").select("patient_id"), "patient_id", "left_semi")
+    foreign = foreign.select("*", nothing.alias("stay_id"), now, *step(5))
+    events = opened.select(*columns).unionByName(foreign.select(*columns))
+    return events.unionByName(left.select("*", *step(1)).select(*columns)) if discharging else events

@@ -6,6 +6,9 @@ Layout under ``root``::
     audit/run_date=YYYY-MM-DD/attempt=ID/     audit rows appended by that run
     reports/run_date=YYYY-MM-DD/attempt=ID/   the run report, written last
 
+Nights that follow the change feed (``plans.nights``) add ``changes`` and now and
+then ``encounters`` to their attempts.
+
 Parquet has no transactions, so every attempt writes tags, then audit, then
 the report to folders of its own, and counts only once its report is complete.
 What an interrupted attempt left is never read, and its day can be run again.
@@ -28,7 +31,7 @@ from staywatch.session import list_names, path_exists
 
 
 class RunDateTaken(RuntimeError):
-    """The run date is already done, or a later one is."""
+    """The run date is already done, or in a series of nights a later one is."""
 
 
 class TagStore:
@@ -78,6 +81,15 @@ class TagStore:
         row = self._read("reports", self.done_days(), schema).agg(F.max("tag_high_water"), F.max("audit_high_water")).first()
         return None if row[0] is None else (int(row[0]), int(row[1]))
 
+    def run_instant(self, day: dt.date) -> dt.datetime:
+        """The instant that the finished run of a day was for."""
+        return self._read("reports", [day], T.StructType().add("as_of", "timestamp_ntz")).first()[0]
+
+    def finished_folders(self, table: str) -> dict[dt.date, str]:
+        """Where finished runs wrote ``table``, for those that did."""
+        folders = {day: self.attempt_dir(table, day, self.finished_attempt(day)) for day in self.done_days()}
+        return {day: path for day, path in folders.items() if path_exists(self.spark, path)}
+
     def read_tags(self, day: dt.date) -> DataFrame:
         return self._read("tags", [day], TAGS)
 
