@@ -1,10 +1,12 @@
 """Command line for scheduling the job.
 
     python -m staywatch nightly  --input FOLDER --output ROOT [--as-of 'YYYY-MM-DD HH:MM:SS']
+    python -m staywatch nights   --input FOLDER --output ROOT --first YYYY-MM-DD --last YYYY-MM-DD
     python -m staywatch backfill --input FOLDER --output ROOT --first YYYY-MM-DD --last YYYY-MM-DD
     python -m staywatch catch-up --input FOLDER --output ROOT --history-out FOLDER [--as-of ...]
 
 ``FOLDER`` holds the tables as ``<name>.parquet``; ``ROOT`` is the run store.
+``nights`` runs each night on the changes of ``encounter_changes`` received by then.
 Without ``--as-of`` the nightly run reads the clock once.  The checkpoint
 folder comes from the session's ``spark.checkpoint.dir``.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 from staywatch.functions import parse_instant, run_instant
 from staywatch.model import Policy
 from staywatch.plans import job
+from staywatch.plans.nights import run_nights
 from staywatch.plans.store import TagStore
 from staywatch.session import recommended_conf
 from staywatch.sources import tables
@@ -37,7 +40,7 @@ def _policy(args) -> Policy:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="staywatch", description="Duration-based status tagging of hospital stays.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("nightly", "backfill", "catch-up"):
+    for name in ("nightly", "nights", "backfill", "catch-up"):
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
         p.add_argument("--output", required=True, help="run store root")
@@ -50,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--as-of", default=None, help="run instant; default: the clock")
         if name == "nightly":
             p.add_argument("--fresh-tags", action="store_true", help="start from the input's tags, not from those the last run left")
-        if name == "backfill":
+        if name in ("nights", "backfill"):
             p.add_argument("--first", required=True, type=dt.date.fromisoformat)
             p.add_argument("--last", required=True, type=dt.date.fromisoformat)
         if name == "catch-up":
@@ -69,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
             tags = tags if carried is None else carried
         result = job.run_and_write(encounters, tags, args.as_of, store, policy, args.audit_start)
         result.report.show()
+    elif args.command == "nights":
+        changes = tables.read_encounter_changes(spark, args.input)
+        run_nights(encounters, changes, tags, args.first, args.last, store, policy, audit_high_water=args.audit_start)
+        store.read_reports().orderBy("run_date").show(200)
     elif args.command == "backfill":
         job.backfill(encounters, tags, args.first, args.last, store, policy, audit_high_water=args.audit_start)
         store.read_reports().orderBy("run_date").show(200)

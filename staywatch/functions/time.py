@@ -52,6 +52,11 @@ def elapsed_days(start: Column | str, as_of: str | dt.datetime) -> Column:
     return (elapsed_seconds(start, as_of) / F.lit(float(SECONDS_PER_DAY))).cast("double")
 
 
+def rounded_days(seconds: Column) -> Column:
+    """Seconds as whole days, halves away from zero."""
+    return F.round(seconds / F.lit(float(SECONDS_PER_DAY)), 0).cast("int")
+
+
 def age_days(start: Column | str, as_of: str | dt.datetime) -> Column:
     """Elapsed days rounded to an integer, halves away from zero."""
     return F.round(elapsed_days(start, as_of), 0).cast("int")

@@ -16,9 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.model import DEFAULT_AS_OF, Policy
-from staywatch.operators import approx, census, changes, history, reports, runs, steps, taglog
+from staywatch.operators import approx, census, changes, episodes, history, reports, runs, steps, taglog
 from staywatch.operators.keys import assign_ids, high_water
-from staywatch.plans import export, job, nights
+from staywatch.plans import export, job, nights, repair
 from staywatch.plans.store import TagStore
 from staywatch.session import workspace
 from staywatch.sources import ingest, tables
@@ -276,11 +276,47 @@ def consecutive_nightly_runs(spark, folder):
     )
 
 
+def legacy_run_comparison(spark, folder):
+    """Tag events from 2024-06-24 to 2024-06-30 on which a replay of these days and the log disagree."""
+    encounters, tag_log = tables.read_encounters(spark, folder), tables.read_tag_log(spark, folder)
+    store = TagStore(spark, workspace(spark, "legacy-comparison"))
+    job.backfill(encounters, taglog.tags_from_log(tag_log, BACKFILL_FIRST), BACKFILL_FIRST, BACKFILL_LAST, store, POLICY)
+    return taglog.event_differences(store.read_audit(), tag_log, BACKFILL_FIRST, BACKFILL_LAST - dt.timedelta(days=1))
+
+
 def masked_stays_as_of(spark, folder):
     """Encounters as they stood at 2024-06-15 00:15:00, for replaying a past run."""
     return history.masked_stays_as_of(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 15, 0, 15))
 
 
+def encounter_version_history(spark, folder):
+    """Every recorded version of each encounter with the period it was valid, written as a table."""
+    history = changes.version_history(tables.read_encounters(spark, folder), tables.read_encounter_changes(spark, folder))
+    path = workspace(spark, "encounter-history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def managed_tag_repair(spark, folder):
+    """Changes that bring all risk and long-stay tags in line with current stays; the repaired tags are written."""
+    audit_hw = high_water(tables.read_tag_log(spark, folder), "audit_id")
+    target = workspace(spark, "tag-repair")
+    return repair.repair_tags(tables.read_encounters(spark, folder), _tags(spark, folder), AS_OF, target, POLICY, audit_hw)
+
+
+# -- episodes and the outlook -----------------------------------------------------------
+
+
+def inpatient_episodes(spark, folder):
+    """Inpatient stays joined into episodes where they overlap or follow within a day."""
+    return episodes.inpatient_episodes(_stays(spark, folder), AS_OF)
+
+
+def long_stay_forecast(spark, folder):
+    """Current inpatients expected to reach the long-stay age on each of the next 31 days."""
+    return episodes.long_stay_forecast(_stays(spark, folder), AS_OF, POLICY)
+
+
 # -- tag reports --------------------------------------------------------------------
 
 

@@ -10,9 +10,12 @@ handling: applying a copy again selects the same winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywatch.functions import as_of_column
 from staywatch.model import ENCOUNTERS
 
 ROW_COLUMNS = ["patient_id", "stay_type", "admitted_at", "discharge_date", "discharged_at"]
@@ -93,3 +96,28 @@ def current_rows(versioned: DataFrame) -> DataFrame:
 def merge_changes(encounters: DataFrame, changes: DataFrame) -> DataFrame:
     """Current encounters after applying the whole change feed to the snapshot."""
     return current_rows(apply_versions(snapshot_versions(encounters), change_versions(changes)))
+
+
+def version_history(encounters: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every recorded version of each stay with the period it was valid.
+
+    Of versions with the same instant the winning one counts.  A delete ends the
+    version before it and has no row.  Only stays that the feed knows are
+    compared; when these are few, the others are never shuffled.
+    """
+    recorded, snapshot = change_versions(changes), snapshot_versions(encounters)
+    changed = recorded.select("stay_id").distinct()
+    versions = recorded.unionByName(snapshot.join(changed, "stay_id", "left_semi"))
+    winner = F.max(F.struct("v_change", "v_id", "deleted", *ROW_COLUMNS)).alias("w")
+    counted = versions.groupBy("stay_id", "v_at").agg(winner).select("stay_id", "v_at", "w.*")
+    following = F.lead("v_at").over(Window.partitionBy("stay_id").orderBy("v_at"))
+    columns = ["stay_id", F.col("v_at").alias("valid_from"), "valid_to", *ROW_COLUMNS]
+    unchanged = snapshot.join(changed, "stay_id", "left_anti").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    return counted.withColumn("valid_to", following).where("not deleted").select(*columns).unionByName(unchanged.select(*columns))
+
+
+def encounters_at(history: DataFrame, at: str | dt.datetime) -> DataFrame:
+    """The encounters as the source held them at an instant, from their version history."""
+    t = as_of_column(at)
+    valid = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
+    return history.where(valid).withColumnRenamed("valid_from", "updated_at").select(*ENCOUNTERS.names)

@@ -138,12 +138,9 @@ def risk_tags_with_long_stay(
 
 def unaudited_risk_removals(stays: DataFrame, tags: DataFrame, as_of: str | dt.datetime, policy: Policy) -> DataFrame:
     """Risk tags removed at escalation only because of a closed stay, so without an event."""
-    open_reached = _patients(stays_aged(stays, as_of, policy.long_days, open_only=True))
-    return (
-        risk_tags_with_long_stay(stays, tags, as_of, policy)
-        .join(open_reached, "patient_id", "left_anti")
-        .select(*TAG_COLUMNS)
-    )
+    reached = stays.where(aged(as_of, policy.long_days)).groupBy("patient_id").agg(F.max(is_open()).alias("opened"))
+    risk = tags.where(F.col("category") == F.lit(policy.risk_category))
+    return risk.join(_patients(reached.where("not opened")), "patient_id", "left_semi").select(*TAG_COLUMNS)
 
 
 def escalate_untag(

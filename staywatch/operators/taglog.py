@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from staywatch.functions import normalised_event, readable_event
 from staywatch.functions.time import ntz_literal, parse_instant
-from staywatch.model import AUDIT
+from staywatch.model import AUDIT, TAGS
+from staywatch.operators.keys import assign_ids
 from staywatch.session import path_exists
 
 
@@ -208,3 +209,28 @@ def tag_flapping(tag_log: DataFrame, within_seconds: int = 7 * 86400) -> DataFra
         F.col("audit_id").alias("inc_audit_id"),
         (gap / F.lit(3600.0)).alias("gap_hours"),
     )
+
+
+def tags_from_log(tag_log: DataFrame, before: dt.date) -> DataFrame:
+    """The tags that the log says were held when ``before`` began, one row each, with keys from 1."""
+    held = tags_as_of_from_log(tag_log, dt.datetime.combine(before, dt.time()) - dt.timedelta(seconds=1))
+    each = held.select("patient_id", "category", F.explode(F.sequence(F.lit(1), F.col("net"))).alias("copy"))
+    return assign_ids(each, ["patient_id", "category", "copy"], 0, "tag_id").select(*TAGS.names)
+
+
+def event_differences(audit: DataFrame, tag_log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Tag events of which a replay's audit rows and the log hold different numbers.
+
+    Both are counted in one aggregation, by the day of the event, patient,
+    category and event, for events from ``first_day`` to ``last_day``.
+    """
+    columns = ["occurred_at", "patient_id", "category", "event"]
+    known = clean_tag_log(tag_log).where(F.col("category").isNotNull())
+    both = audit.select(*columns, F.lit(True).alias("ours")).unionByName(known.select(*columns, F.lit(False).alias("ours")))
+    day = F.to_date("occurred_at")
+    return (
+        both.where(day.between(F.lit(first_day), F.lit(last_day)))
+        .groupBy(day.alias("day"), "patient_id", "category", "event")
+        .agg(F.count_if("ours").alias("replayed"), F.count_if(~F.col("ours")).alias("logged"))
+        .where(F.col("replayed") != F.col("logged"))
+    )
