@@ -4,33 +4,40 @@ The pages of a host come from few templates.  A page is read as a stream of
 tags and text slots.  Parts that follow each other repeatedly become a repeated
 group, and streams of the same host are aligned one after another: what only
 some have becomes optional.  The result is a regular expression without unions,
-the host's wrapper.  Its text slots are then told apart once for all pages: those
-of the article are extracted, those of menus, notices, adverts and so on are not.
+the host's wrapper.  Text that nearly all pages of a host share is part of the
+template, like its tags, and left out; where pages differ there is a slot.  What
+differs but belongs to no article, such as adverts, menus and readers' comments,
+is told by its elements and their names.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from functools import cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The longest part, in tags and slots, that is looked for as a repeated group.
-LONGEST_GROUP = 24
+from staywatch.llm.storage import stored
+
+#: Text on this share of a host's pages is template, if the host has so many pages.
+SHARED, LEAST_PAGES = 0.8, 10
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(?!svg\b[^>]*/>)(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements, and words in class, id and role, that hold no part of an article.
@@ -40,7 +47,15 @@ _OTHER_NAMES = frozenset(
     "header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+#: Of these, the words that say so as part of a longer name too, even in an article.
+_CLEAR_NAMES = frozenset(
+    "advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies navbar newsletter popup promo sidebar "
+    "sponsored".split()
+)
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose id is an anchor rather than a role in the page.
+_ANCHORED = frozenset("p li dt dd td th blockquote pre figure".split())
 
 
 def extract_articles(
@@ -58,38 +73,41 @@ def extract_articles(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host.alias("host")
     )
     extract = F.pandas_udf(_extract, "string")
-    texts = own.join(infer_wrappers(own), "host", "left").withColumn("text", extract("html", "slots"))
+    # Stored, so that its size is known: a small table is broadcast, else large hosts are split.
+    wrappers = stored(infer_wrappers(own).drop("wrapper"), "wrappers")
+    texts = own.join(wrappers, "host", "left").withColumn("text", extract("html", "slots", "shared"))
     return texts.select(
         F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("long").alias("n_chars")
     )
 
 
-def _extract(pages: pd.Series, slots: pd.Series) -> pd.Series:
+def _extract(pages: pd.Series, slots: pd.Series, shared: pd.Series) -> pd.Series:
     known = {own: [set(some) for some in json.loads(own)] for own in slots.unique()}
-    return pd.Series([main_text(html or "", *known[own]) for html, own in zip(pages, slots)], dtype="object")
+    template = {own: frozenset(map(int, own.split())) for own in shared.unique()}
+    texts = [main_text(html or "", *known[own], template[common]) for html, own, common in zip(pages, slots, shared)]
+    return pd.Series(texts, dtype="object")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A row per ``host``: its ``wrapper`` as JSON, and the ``slots`` that hold the article.
+    """A row per ``host``: its ``wrapper`` as JSON, the ``slots`` that hold the article, and the ``shared`` texts.
 
-    Each task first aligns what it has of a host, so at most one wrapper per
-    task and host is shuffled, however many pages the host has.
+    Each task first aligns what it has of a host and counts its texts, so at most
+    one wrapper per task and host is shuffled, and only the texts that half of
+    the host's pages in the task have.  That is enough to find every text that
+    nine tenths of all pages share.
     """
 
     def align_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, list] = {}
-        seen = set()
+        hosts: dict[str, _Host] = {}
+        read = 0
         for batch in batches:
-            for host, html in zip(batch["host"], batch["html"]):
-                stream = fold([token for token, _ in read_page(html or "")])
-                key = host, json.dumps(stream)
-                if key not in seen:
-                    seen.add(key)
-                    wrappers[host] = align(wrappers.get(host), [[token, False] for token in stream])
-            if len(seen) > 100_000:
-                yield _wrapper_rows(wrappers)
-                wrappers, seen = {}, set()
-        yield _wrapper_rows(wrappers)
+            for name, html in zip(batch["host"], batch["html"]):
+                hosts.setdefault(name, _Host()).add(html or "")
+                read += len(html or "")
+            if read > 1 << 28:
+                yield _host_rows(hosts)
+                hosts, read = {}, 0
+        yield _host_rows(hosts)
 
     def align_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         host = wrapper = None
@@ -103,13 +121,39 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield _slot_rows(done)
         yield _slot_rows([(host, wrapper)] if wrapper is not None else [])
 
-    parts = pages.select("host", "html").mapInPandas(align_pages, "host string, wrapper string")
-    dealt = parts.distinct().repartition("host").sortWithinPartitions("host", "wrapper")
-    return dealt.mapInPandas(align_wrappers, "host string, wrapper string, slots string")
+    parts = stored(pages.select("host", "html").mapInPandas(align_pages, "host string, wrapper string, text long, pages long"), "streams")
+    streams, texts = parts.where("wrapper is not null"), parts.where("text is not null")
+    sizes = streams.groupBy("host").agg(F.sum("pages").alias("of")).where(F.col("of") >= LEAST_PAGES)
+    common = texts.groupBy("host", "text").agg(F.sum("pages").alias("pages")).join(sizes, "host")
+    common = common.where(F.col("pages") >= SHARED * F.col("of")).groupBy("host")
+    common = common.agg(F.array_join(F.collect_list(F.col("text").cast("string")), " ").alias("shared"))
+    dealt = streams.select("host", "wrapper").distinct().repartition("host").sortWithinPartitions("host", "wrapper")
+    slots = dealt.mapInPandas(align_wrappers, "host string, wrapper string, slots string")
+    return slots.join(common, "host", "left").fillna("", ["shared"])
+
+
+class _Host:
+    """What a task has read of a host."""
 
+    def __init__(self):
+        self.wrapper, self.seen, self.pages = None, set(), 0
+        self.texts: Counter[int] = Counter()
 
-def _wrapper_rows(wrappers: dict[str, list]) -> pd.DataFrame:
-    return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(one) for one in wrappers.values()]}, dtype="object")
+    def add(self, html: str) -> None:
+        page = list(read_page(html))
+        stream = fold([token for token, _ in page])
+        if (key := json.dumps(stream)) not in self.seen:
+            self.seen.add(key)
+            self.wrapper = align(self.wrapper, [[token, False] for token in stream])
+        self.pages += 1
+        self.texts.update({text_key(block) for block in page_blocks(page, is_useful)})
+
+
+def _host_rows(hosts: dict[str, _Host]) -> pd.DataFrame:
+    rows = [(name, json.dumps(host.wrapper), None, host.pages) for name, host in hosts.items()]
+    rows += [(name, None, text, n) for name, host in hosts.items() for text, n in host.texts.items() if 2 * n >= host.pages]
+    shape = {"host": "object", "wrapper": "object", "text": "Int64", "pages": "int64"}
+    return pd.DataFrame(rows, columns=list(shape), dtype="object").astype(shape)
 
 
 def _slot_rows(done: list[tuple[str, list]]) -> pd.DataFrame:
@@ -146,8 +190,7 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
             paragraph = next((i for i in reversed(range(len(path))) if path[i].partition(".")[0] == "p"), None)
             if paragraph is not None:
                 del path[paragraph:]
-        names = sorted({word for m in _NAMED.finditer(tag["rest"]) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} & _OTHER_NAMES)
-        element = ".".join([name, *names])
+        element = ".".join([name, *(_names(name, tag["rest"]) if "=" in tag["rest"] else ())])
         yield element, ""
         if name not in _VOID and not tag["rest"].endswith("/"):
             path.append(element)
@@ -155,20 +198,50 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
         yield "#" + "/".join(path), text
 
 
-def main_text(html: str, inside: set[str], outside: set[str]) -> str:
-    """The text in the slots ``inside`` if the page has any there, else in those ``outside``; a line for each block."""
-    page = list(read_page(html))
-    slots = inside if any(token in inside and text.strip() for token, text in page) else outside
+def _names(element: str, attributes: str) -> list[str]:
+    """The words in an element's attributes that name boilerplate, marked ``~`` if only part of a longer name."""
+    found = set()
+    for attribute, *values in _NAMED.findall(attributes):
+        if element in _HEADINGS or (attribute.lower() == "id" and element in _ANCHORED):
+            continue
+        for name in "".join(values).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) & _OTHER_NAMES
+            found |= {word if word == name or word in _CLEAR_NAMES else "~" + word for word in words}
+    return sorted(found)
+
+
+def page_blocks(page: list[tuple[str, str]], is_slot: Callable[[str], bool]) -> list[str]:
+    """The text of the slots, a line for each block."""
     blocks, block = [], []
     for token, text in page:
         if token[0] == "#":
-            if token in slots:
-                block.append(unescape(text))
-        elif token.lstrip("/").partition(".")[0] not in _INLINE:
-            blocks.append("".join(block))
+            if is_slot(token):
+                block.append(text)
+        elif block and token.lstrip("/").partition(".")[0] not in _INLINE:
+            blocks.append(unescape("".join(block)))
             block = []
-    blocks.append("".join(block))
-    return "\n".join(line for line in (" ".join(one.split()) for one in blocks) if line)
+    blocks.append(unescape("".join(block)))
+    return [line for line in (" ".join(one.split()) for one in blocks) if line]
+
+
+def main_text(html: str, inside: set[str], outside: set[str], template: frozenset[int] = frozenset()) -> str:
+    """The text in the slots ``inside`` if the page has any there, else in those ``outside``.
+
+    Blocks of the host's ``template`` are left out.  Where they are most of the
+    text the page is a copy, whose article is the same on many pages, and all stay.
+    """
+    page = list(read_page(html))
+    slots = inside if any(token in inside and text.strip() for token, text in page) else outside
+    blocks = page_blocks(page, slots.__contains__)
+    if template:
+        own = [block for block in blocks if text_key(block) not in template]
+        if 2 * sum(map(len, own)) >= sum(map(len, blocks)):
+            blocks = own
+    return "\n".join(blocks)
+
+
+def text_key(block: str) -> int:
+    return int.from_bytes(blake2b(block.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 # -- wrappers --------------------------------------------------------------------
@@ -177,17 +250,38 @@ def main_text(html: str, inside: set[str], outside: set[str]) -> str:
 def fold(stream: list[str]) -> list:
     """Replace parts that follow themselves by one repeated group ``["+", ...]``, inner ones first."""
     out: list = []
-    for token in stream:
+    places: dict[str, list[int]] = defaultdict(list)  # of each token, and of groups by their last token
+
+    def last(token) -> str:
+        while isinstance(token, list):
+            token = token[-1]
+        return token
+
+    def put(token) -> None:
+        places[last(token)].append(len(out))
         out.append(token)
+
+    def drop(count: int) -> None:
+        for token in reversed(out[-count:]):
+            places[last(token)].pop()
+        del out[-count:]
+
+    for token in stream:
+        put(token)
         folded = True
         while folded:
             folded = False
-            for size in range(1, min(len(out) - 1, LONGEST_GROUP) + 1):
+            end = len(out) - 1
+            for place in reversed(places[last(out[-1])]):
+                size = end - place
+                if not size:
+                    continue
                 part = out[-size:]
-                if out[-size - 1] == ["+", *part]:
-                    del out[-size:]
-                elif out[-2 * size : -size] == part and len(out) >= 2 * size and not (size == 1 and part[0][0] == "+"):
-                    out[-2 * size :] = [["+", *part]]
+                if out[place] == ["+", *part]:
+                    drop(size)
+                elif len(out) >= 2 * size and out[-2 * size : -size] == part and not (size == 1 and part[0][0] == "+"):
+                    drop(2 * size)
+                    put(["+", *part])
                 else:
                     continue
                 folded = True
@@ -224,15 +318,23 @@ def article_slots(wrapper: list) -> tuple[set[str], set[str]]:
                 walk(token[1:], True)
 
     walk([token for token, _ in wrapper], False)
-    elements = {slot: [part.split(".") for part in slot[1:].split("/")] for slot in slots}
-    useful = {slot for slot, parts in elements.items() if not any(_is_other(parts, i) for i in range(len(parts)))}
-    inside = {slot for slot in useful if any(part[0] in _ARTICLE for part in elements[slot])}
+    useful = {slot for slot in slots if is_useful(slot)}
+    inside = {slot for slot in useful if _ARTICLE & {part.partition(".")[0] for part in slot[1:].split("/")}}
     return inside, useful - inside - links
 
 
-def _is_other(parts: list[list[str]], i: int) -> bool:
-    """Boilerplate by element or name; an article's own header belongs to it."""
-    name, *names = parts[i]
-    if name == "header" and any(part[0] in _ARTICLE for part in parts[:i]):
-        return bool(set(names) - {"header"})
-    return name in _OTHER or (bool(names) and name not in ("html", "body", *_ARTICLE))
+@cache
+def is_useful(slot: str) -> bool:
+    """Whether no element around a slot is boilerplate, by what it is or how it is named.
+
+    An article's own header belongs to it, and in an article only whole names count.
+    """
+    in_article = False
+    for part in slot[1:].split("/"):
+        name, *names = part.split(".")
+        if in_article:
+            names = [word for word in names if word[0] != "~" and word != "header"]
+        if (name in _OTHER and not (in_article and name == "header")) or (names and name not in ("html", "body", *_ARTICLE)):
+            return False
+        in_article = in_article or name in _ARTICLE
+    return True
