@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs the larger neighbours of every node on the smallest node
     of its neighbourhood, then does the same with the smaller neighbours, so
     that chains shrink by half and end as stars.  A node with very many links
-    only costs a partial minimum and a join that can be split.
+    only costs a partial minimum and a join that can be split, as the minima are
+    stored before it.
     """
     a, b = links.columns
     edges = stored(
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     near = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    least = near.groupBy("node").agg(F.min("root").alias("least"))
+    least = stored(near.groupBy("node").agg(F.min("root").alias("least")), "least")
     return (
         near.where("root > node")
         .join(least, "node")
@@ -47,7 +48,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = stored(edges.groupBy("node").agg(F.min("root").alias("least")), "least")
     moved = edges.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.unionByName(least.withColumnRenamed("least", "root")).distinct()
 

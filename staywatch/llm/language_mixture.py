@@ -8,7 +8,6 @@ likelihood by more than a penalty.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,13 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.llm.rows import in_sample
+
 #: Trigrams are hashed into so many cells.
 CELLS = 1 << 15
 #: At most about so many labelled documents are learnt from, chosen by a hash of their text.
 TRAINING_DOCUMENTS = 50_000
 #: A further language must raise the log-likelihood by this many times the logarithm of the number of trigrams.
 PENALTY = 3.0
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -34,7 +34,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> dict[str, float]:
         """The languages of a text with their proportions, largest first; empty without letters."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return {}
         counts = trigram_counts(text)
         cells = np.flatnonzero(counts)
@@ -91,7 +91,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS
     """
     known = labelled.select("text", "lang").dropna()
     share = min(1.0, max_documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(in_sample("text", share))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = defaultdict(lambda: np.zeros(CELLS, np.int64))

@@ -9,7 +9,8 @@ are the repeated parts only.
 
 Suffixes with a common prefix lie side by side in that order and form an
 interval.  Where the common prefix reaches ``min_words`` words, its lines are a
-repeated run; the first occurrence stays and the lines of the others go.
+repeated run; the first occurrence stays and the lines of the others go, as far
+as they lie outside the first.
 Overlapping runs add up to the longest ones.
 """
 
@@ -164,6 +165,11 @@ def _intervals(ranked: DataFrame, size: int) -> DataFrame:
             & (F.col("tail_at") == F.col("tail_place")),
         )
     key = ["depth", "rank", "tail"]
-    place = F.struct(*DOC, "at")
-    firsts = whole.groupBy(*key).agg(F.min(place).alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    return whole.join(firsts, key).where(place != F.col("original")).select(*DOC, "first_line", "last_line")
+    firsts = whole.groupBy(*key).agg(F.min(F.struct(*DOC, "at", "last_line")).alias("original"), F.count("*").alias("copies"))
+    # Stored, so that the join can split a run with very many copies.
+    originals = stored(firsts.where("copies > 1").drop("copies"), "originals")
+    same = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("digest") == F.col("original.digest"))
+    later = whole.join(originals, key).where(~(same & (F.col("at") == F.col("original.at"))))
+    # A copy may begin inside the original, which stays whole.
+    first = F.when(same, F.greatest("first_line", F.col("original.last_line") + 1)).otherwise(F.col("first_line"))
+    return later.select(*DOC, first.alias("first_line"), "last_line").where("first_line <= last_line")

@@ -1,4 +1,4 @@
-"""Identity of whole rows, for steps that drop some rows of a table."""
+"""Identity of whole rows, for steps that drop or choose some rows of a table."""
 
 from __future__ import annotations
 
@@ -26,3 +26,8 @@ def row_key(id_column: str, text_column: str):
     """Sorts by identifier, null last."""
     one = F.col(id_column)
     return F.struct(one.isNull().alias("unnamed"), one.alias("id"), F.xxhash64(text_column).alias("digest"))
+
+
+def in_sample(column: str, share: float):
+    """True for about this share of the values, chosen by their hash."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 50)) < int(share * (1 << 50))

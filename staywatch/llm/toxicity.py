@@ -11,6 +11,7 @@ support vector machine.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.llm.rows import in_sample
 from staywatch.llm.storage import stored
 
 LANDMARKS = 128
@@ -33,6 +35,7 @@ CLEAR_SURPLUS = 4.0
 SIMILAR = 0.6
 #: A word can be similar to a landmark only if it has this share of its different letters.
 SHARED_LETTERS = 0.75
+#: Longer words, such as text written without spaces, are compared in overlapping pieces.
 LONGEST_WORD = 24
 REMEMBERED_WORDS = 500_000
 _MARKS = b".,;:!?\"'()[]{}<>*_-~|/\\"
@@ -91,6 +94,7 @@ class Landmarks:
         self.norms = np.sqrt(np.maximum(kernel(self.letters, self.letters), 1e-12))
         self.needed = np.ceil(SHARED_LETTERS * np.bitwise_count(self.sets))
         self.sizes = np.array([len(word) for word in self.words])
+        self.longest = min(2 * int(self.sizes.max()), LONGEST_WORD)
 
     def __getstate__(self):
         return {"words": self.words}
@@ -100,7 +104,7 @@ class Landmarks:
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         """For each text the summed similarity of its words to every landmark."""
-        words = [text_words(text) for text in texts]
+        words = [self._pieces(text_words(text)) for text in texts]
         fresh = set().union(*words)
         if len(self.known) + len(fresh) > REMEMBERED_WORDS:
             self.known = {}
@@ -111,11 +115,39 @@ class Landmarks:
                 row[similar[0]] += similar[1]
         return out
 
+    def _pieces(self, words: list[bytes]) -> list[bytes]:
+        """Words too long to resemble a landmark become pieces, marked by a space in front.
+
+        A landmark with one letter put in lies in one of the pieces as a whole.
+        """
+        if not words or len(max(words, key=len)) <= self.longest:
+            return words
+        step, out = max(1, self.longest - int(self.sizes.max()) - 1), []
+        for word in words:
+            last = len(word) - self.longest
+            out += [word] if last <= 0 else [b" " + word[at : at + self.longest] for at in (*range(0, last, step), last)]
+        return out
+
+    def _learn_pieces(self, pieces: list[bytes], chunk: int = 4096) -> None:
+        """A piece holds a landmark if it has the landmark's sequences, whatever else is in it."""
+        for at in range(0, len(pieces), chunk):
+            some = [piece[1:] for piece in pieces[at : at + chunk]]
+            piece, mark = np.nonzero(np.bitwise_count(_letter_sets(some)[:, None] & self.sets) >= self.needed)
+            letters, found = _letters(some), defaultdict(list)
+            for i in range(0, len(piece), chunk):
+                own, marks = piece[i : i + chunk], mark[i : i + chunk]
+                values = kernel(letters[own], self.letters[marks]) / self.norms[marks] ** 2
+                for place in np.flatnonzero(values >= DECAY - 1e-4):
+                    found[own[place]].append((marks[place], min(max(values[place], SIMILAR), 1.0)))
+            for place, pairs in found.items():
+                marks, values = zip(*pairs)
+                self.known[pieces[at + place]] = (np.array(marks), np.array(values))
+
     def _learn(self, words: list[bytes], chunk: int = 4096) -> None:
         self.known.update(dict.fromkeys(words))
+        self._learn_pieces([word for word in words if word[:1] == b" "])
         # Sorted by length, so that the letters of short words are compared without padding.
-        longest = 2 * self.sizes.max()
-        sizable = sorted((word for word in words if ORDER <= len(word) <= longest), key=len)
+        sizable = sorted((word for word in words if ORDER <= len(word) <= self.longest and word[:1] != b" "), key=len)
         for at in range(0, len(sizable), chunk):
             some = sizable[at : at + chunk]
             sizes = np.array([len(word) for word in some])[:, None]
@@ -196,7 +228,7 @@ def labelled_texts(
     """
     known = labels.select(id_column, F.col("toxic").cast("int").alias("toxic")).dropna()
     share = min(1.0, max_documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(in_sample(id_column, share))
     return stored(docs.select(id_column, "text").join(F.broadcast(sample), id_column).select("text", "toxic"), "labelled")
 
 
