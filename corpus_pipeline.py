@@ -15,6 +15,9 @@ from staywatch.llm.jobs import default_tokenizer
 from staywatch.llm.rows import drop_rows
 from staywatch.llm.storage import stored
 
+#: A document that loses lines must keep so many words, as many as the quality rules ask for.
+LEAST_WORDS = 50
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -26,10 +29,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of repeated line runs, and documents of which nothing remains."""
+    """Delete later copies of repeated line runs, and documents of which less than ``LEAST_WORDS`` words remain."""
     count = "n_lines_removed_by_this_stage"
     cut = line_runs.remove_repeated_runs(docs, count_column=count)
-    left = cut.where(~((F.col("text") == "") & (F.col(count) > 0)))
+    short = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) < LEAST_WORDS
+    left = cut.where(~(F.coalesce(short, F.lit(False)) & (F.col(count) > 0)))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars")))
     return left.select(*[F.col(f"`{name}`") for name in docs.columns])
