@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 #: Words whose tokens a Python worker remembers; it starts anew beyond this.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordTokens:
@@ -21,40 +25,62 @@ class WordTokens:
 
     def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED_WORDS):
         self.tokenizer, self.remembered = tokenizer, remembered
-        self.model_only = Tokenizer(tokenizer.model)
-        self.known: dict[bytes, bytes] = {}
+        self.letters_only = Tokenizer(tokenizer.model)
+        self.letters_only.pre_tokenizer = WhitespaceSplit()
+        suffix = tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer must mark the last token of a word")
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        words = [self._words(text or "") for text in texts]
-        fresh = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(fresh) > self.remembered:
-            self.known = {}
-            fresh = list(set().union(*words))
-        self._learn(fresh)
-        return [b"".join(map(self.known.__getitem__, some)) for some in words]
-
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
+        texts = pa.array(texts, pa.large_string()).fill_null("")
         # The tokenizer ignores case, but for special tokens and letters with combining marks.
-        return (data if b"<|" in data or b"\xcc" in data else data.lower()).split()
+        cased = pc.match_substring_regex(texts, r"<\||[\x{300}-\x{33f}]")
+        words = pc.ascii_split_whitespace(pc.if_else(cased, texts, pc.ascii_lower(texts)))
+        numbered = words.flatten().dictionary_encode()
+        different = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        fresh = set(different) - self.known.keys()
+        if len(self.known) + len(fresh) > self.remembered:
+            self.known, fresh = {b"": b""}, set(different)
+        self._learn(list(fresh - {b""}))
+        known = [self.known[word] for word in different]
+        # Each word's ids are copied from those of the different words, all texts at once.
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts, word = np.cumsum(sizes) - sizes, numbered.indices.to_numpy()
+        lengths = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat(starts[word] - ends[:-1], lengths) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[places].tobytes()
+        bounds = 4 * ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _learn(self, words: list[bytes]) -> None:
         # A full stop or comma after a letter is always a token of its own.
         marked = {word for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
         plain = set(words) - marked
         plain |= {part for word in marked for part in (word[:-1], word[-1:]) if part not in self.known}
-        # Normalising and splitting leave a word of the letters a to z as it is.
+        # Normalising and splitting leave a word of the letters a to z as it is, and only its last token ends a word.
         letters = {word for word in plain if word.isalpha() and word.islower()}
-        for tokenizer, kind in ((self.model_only, letters), (self.tokenizer, plain - letters)):
-            order = list(kind)
-            for at in range(0, len(order), 10_000):
-                some = order[at : at + 10_000]
-                encoded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
+        order = list(letters)
+        for at in range(0, len(order), 2000):
+            some = order[at : at + 2000]
+            joined = self.letters_only.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0]
+            self._keep(some, ids := np.array(joined.ids, "<u4"), np.flatnonzero(self.ends_word[ids]) + 1)
+        order = list(plain - letters)
+        for at in range(0, len(order), 10_000):
+            some = order[at : at + 10_000]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)]
+            self._keep(some, np.array([*chain.from_iterable(encoded)], "<u4"), np.cumsum([*map(len, encoded)]))
         self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
 
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, bounds, bounds[1:]))
+
 
 _LOADED: dict[int, WordTokens] = {}
 
