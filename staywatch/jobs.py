@@ -24,12 +24,12 @@ from staywatch.session import workspace
 from staywatch.sources import ingest, tables
 from staywatch.streaming.changes import (
     AlertLog,
+    OpenStayCounts,
     VersionedEncounters,
     census_at_clock,
     dedupe_change_stream,
     feed_at,
     merge_change_stream,
-    open_stay_counts,
     threshold_alerts,
 )
 from staywatch.streaming.versions import CommittedVersions
@@ -515,14 +515,10 @@ def encounter_change_stream_merge(spark, folder):
 
 
 def stream_open_stay_counts(spark, folder):
-    """Open-stay counts per patient, refreshed after every merged micro-batch."""
+    """Open-stay counts per patient, changed after every merged micro-batch by what its stays add or take away."""
     root = workspace(spark, "stream-open-counts")
-    counts = CommittedVersions(spark, f"{root}/counts")
-
-    def refresh(table, version):
-        counts.commit(version.number, open_stay_counts(table.rows(version), POLICY))
-
-    _merge_stream(spark, folder, root, refresh)
+    counts = OpenStayCounts(spark, f"{root}/counts", POLICY)
+    counts.follow(table := _merge_stream(spark, folder, root, counts.follow), table.latest())
     return counts.read()
 
 
@@ -547,5 +543,6 @@ def stream_census(spark, folder):
     def refresh(table, version):
         snapshots.commit(version.number, census_at_clock(table.rows(version), tags, VersionedEncounters.clock(version), POLICY))
 
-    _merge_stream(spark, folder, root, refresh)
+    table = _merge_stream(spark, folder, root, refresh)
+    refresh(table, table.latest())
     return snapshots.read()

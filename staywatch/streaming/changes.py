@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.model import ENCOUNTER_CHANGES, ENCOUNTERS, STAYS, Policy
+from staywatch.model import DEFAULT_AS_OF, ENCOUNTER_CHANGES, ENCOUNTERS, STAYS, Policy
 from staywatch.operators.census import inpatient_stays, pending_action_census
 from staywatch.operators.changes import (
     VERSIONED_COLUMNS,
@@ -228,11 +228,46 @@ def open_stay_counts(encounters: DataFrame, policy: Policy = Policy()) -> DataFr
     )
 
 
-def threshold_alerts(encounters: DataFrame, clock: dt.datetime, policy: Policy = Policy()) -> DataFrame:
-    """One row per tier a stay reached by ``clock`` while still admitted."""
+class OpenStayCounts:
+    """Open-stay counts that follow a versioned encounter table by what each version changed.
+
+    The counts of the starting snapshot are written once; after that every
+    version adds the difference that its stays make, so what is counted and
+    written follows the batch.  A version that is there already is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, policy: Policy = Policy()):
+        self.versions, self.policy = CommittedVersions(spark, root), policy
+
+    def follow(self, table: VersionedEncounters, version: Version) -> None:
+        """Bring the counts to ``version``; those before it must be there, or none at all."""
+        number, kept = version.number, table.versions
+        if self.versions.latest() is None or not kept.is_delta(version):
+            self.versions.commit(number, open_stay_counts(table.rows(version), self.policy))
+            return
+        if self.versions.is_committed(number):
+            return
+        touched = kept.read(version).select("stay_id")
+        count = lambda of: open_stay_counts(current_rows(table.read(of).join(touched, "stay_id", "left_semi")), self.policy)
+        before = count(kept.get(number - 1)).withColumn("open_stays", -F.col("open_stays"))
+        change = count(version).unionByName(before).groupBy("patient_id").agg(F.sum("open_stays").alias("open_stays"))
+        self.versions.commit(number, change.where("open_stays != 0"), delta=True)
+
+    def read(self) -> DataFrame:
+        """Patients with open stays and their number."""
+        version, parts = self.versions.latest(), []
+        while self.versions.is_delta(version):
+            parts.append(self.versions.path(version))
+            version = self.versions.get(version.number - 1)
+        every = self.versions.spark.read.parquet(self.versions.path(version), *parts)
+        return every.groupBy("patient_id").agg(F.sum("open_stays").alias("open_stays")).where("open_stays > 0")
+
+
+def threshold_alerts(encounters: DataFrame, clock: dt.datetime | None, policy: Policy = Policy()) -> DataFrame:
+    """One row per tier a stay reached by ``clock`` while still admitted; none before the clock has started."""
     end = discharge_instant()
     stays = encounters.where((F.col("stay_type") == F.lit(policy.stay_type)) & F.col("admitted_at").isNotNull())
-    w = ntz_literal(clock)
+    w = F.lit(None).cast("timestamp_ntz") if clock is None else ntz_literal(clock)
 
     def crossed(tier: int, days: int) -> DataFrame:
         at = F.timestamp_add("SECOND", F.lit(seconds_until_age(days)), F.col("admitted_at"))
@@ -243,9 +278,14 @@ def threshold_alerts(encounters: DataFrame, clock: dt.datetime, policy: Policy =
     return crossed(policy.risk_category, policy.risk_days).unionByName(crossed(policy.long_category, policy.long_days))
 
 
-def census_at_clock(encounters: DataFrame, tags: DataFrame, clock: dt.datetime, policy: Policy = Policy()) -> DataFrame:
-    """Pending-action census of the merged encounters at the feed's clock."""
-    return pending_action_census(inpatient_stays(encounters, policy).select(*[f.name for f in STAYS.fields]), tags, clock, policy)
+def census_at_clock(
+    encounters: DataFrame, tags: DataFrame, clock: dt.datetime | None, policy: Policy = Policy()
+) -> DataFrame:
+    """Pending-action census of the merged encounters at the feed's clock; empty before the clock has started."""
+    stays = inpatient_stays(encounters, policy).select(*STAYS.names)
+    if clock is None:
+        return pending_action_census(stays.where(F.lit(False)), tags, DEFAULT_AS_OF, policy)
+    return pending_action_census(stays, tags, clock, policy)
 
 
 class AlertLog:

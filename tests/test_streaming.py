@@ -163,3 +163,30 @@ def test_small_batches_write_small_deltas_until_the_next_full_copy(spark, scratc
         assert sorted(map(str, table.current().collect())) == sorted(map(str, expected.collect()))
     written = [table.versions.read(table.versions.get(number)).count() for number in range(1, 5)]
     assert written[0] == written[1] == written[3] == 1 and written[2] >= stays.count()
+
+
+def test_counts_follow_the_stays_of_each_batch(spark, scratch, monkeypatch):
+    from staywatch.streaming.changes import OpenStayCounts, open_stay_counts
+
+    monkeypatch.setattr("staywatch.streaming.changes.DELTAS_PER_COPY", 3)
+    table = VersionedEncounters(spark, os.path.join(scratch, "t"))
+    table.initialise(fx.encounters(spark))
+    counts, changes = OpenStayCounts(spark, os.path.join(scratch, "c")), feed_rows()
+    counts.follow(table, table.latest())
+    for number in range(5):
+        version = table.apply_batch(spark.createDataFrame(changes[number : number + 1], ENCOUNTER_CHANGES), number)
+        for _ in range(2):  # a replayed version changes nothing
+            counts.follow(table, version)
+        if table.versions.is_delta(version):
+            assert counts.versions.read().count() <= 2
+        assert sorted(map(tuple, counts.read().collect())) == sorted(map(tuple, open_stay_counts(table.current()).collect()))
+
+
+def test_reports_of_an_empty_feed(spark, scratch, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("encounters", "encounter_changes", "patient_tags"):
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        (table.limit(0) if name == "encounter_changes" else table).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    opened = spark.read.parquet(os.path.join(source, "encounters.parquet")).where("stay_type = 'I' and discharge_date is null")
+    assert jobs.stream_open_stay_counts(spark, scratch).count() == opened.select("patient_id").distinct().count()
+    assert jobs.stream_threshold_alerts(spark, scratch).count() == jobs.stream_census(spark, scratch).count() == 0
