@@ -64,7 +64,7 @@ def token_pieces(docs, tokenizer_file, id_column="doc_id", text_column="text", c
         for batch in batches:
             texts = iter(batch.column(1).to_pylist())
             owners, rows, at = [], [], 0
-            while some := list(islice(texts, 1000)):
+            while some := list(islice(texts, 300)):
                 for ids in tokens.encode(some):
                     ids = memoryview(ids + end)
                     for start in range(0, len(ids), 4 * capacity):

@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from staywatch.llm.tokens import tokens_of
 
 #: Texts that are encoded, and handed on, at a time.
-TEXTS = 1000
+TEXTS = 300
 
 
 def write_tokens(

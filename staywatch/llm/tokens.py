@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 #: Words whose tokens a Python worker remembers; it starts anew beyond this.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordTokens:
