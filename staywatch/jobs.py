@@ -16,9 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.model import DEFAULT_AS_OF, Policy
-from staywatch.operators import approx, census, changes, episodes, history, reports, runs, steps, taglog
+from staywatch.operators import approx, census, changes, episodes, history, outlook, reports, runs, steps, taglog, timelines
 from staywatch.operators.keys import assign_ids, high_water
-from staywatch.plans import export, job, nights, repair
+from staywatch.plans import comparison, export, job, nights, repair
 from staywatch.plans.store import TagStore
 from staywatch.session import workspace
 from staywatch.sources import ingest, tables
@@ -284,6 +284,19 @@ def legacy_run_comparison(spark, folder):
     return taglog.event_differences(store.read_audit(), tag_log, BACKFILL_FIRST, BACKFILL_LAST - dt.timedelta(days=1))
 
 
+def rule_change_comparison(spark, folder):
+    """Patients whose tags would differ from 2024-06-24 to 2024-07-01 under the corrected rules: no gates, escalation by open stays."""
+    corrected = Policy(gated=False, escalate_open_only=True)
+    return comparison.compare_rules(
+        tables.read_encounters(spark, folder),
+        _tags(spark, folder),
+        BACKFILL_FIRST,
+        BACKFILL_LAST,
+        (POLICY, TagStore(spark, workspace(spark, "rules-present"))),
+        (corrected, TagStore(spark, workspace(spark, "rules-corrected"))),
+    )
+
+
 def masked_stays_as_of(spark, folder):
     """Encounters as they stood at 2024-06-15 00:15:00, for replaying a past run."""
     return history.masked_stays_as_of(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 15, 0, 15))
@@ -317,6 +330,31 @@ def long_stay_forecast(spark, folder):
     return episodes.long_stay_forecast(_stays(spark, folder), AS_OF, POLICY)
 
 
+def long_stay_risk_scores(spark, folder):
+    """Each inpatient's chance at 2024-06-01 00:15:00 to become a long stay, learned from the stays before."""
+    return outlook.long_stay_risk_scores(tables.read_encounters(spark, folder), dt.datetime(2024, 6, 1, 0, 15), POLICY)
+
+
+# -- nights in retrospect ---------------------------------------------------------------
+
+
+def threshold_sweep(spark, folder):
+    """Stays in both tiers per night from 2023-07-01 to 2024-06-30, for every pair of thresholds up to 60 days."""
+    return timelines.threshold_sweep(_stays(spark, folder), dt.date(2023, 7, 1), dt.date(2024, 6, 30))
+
+
+def tag_accuracy_history(spark, folder):
+    """Per month from July 2022 to June 2024, nights of patients on which a managed tag was due, held, or both."""
+    days = dt.date(2022, 7, 1), dt.date(2024, 6, 30)
+    return timelines.tag_accuracy_history(_stays(spark, folder), tables.read_tag_log(spark, folder), *days, POLICY)
+
+
+def late_data_tag_errors(spark, folder):
+    """Nights from 2024-07-01 to 2024-07-08 and patients whose due tag was wrong because changes came late."""
+    encounters, changed = tables.read_encounters(spark, folder), tables.read_encounter_changes(spark, folder)
+    return timelines.late_data_tag_errors(encounters, changed, dt.date(2024, 7, 1), dt.date(2024, 7, 8), POLICY)
+
+
 # -- tag reports --------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions import as_of_column
@@ -52,7 +52,7 @@ def snapshot_versions(encounters: DataFrame) -> DataFrame:
     )
 
 
-def change_versions(changes: DataFrame) -> DataFrame:
+def change_versions(changes: DataFrame, *more: Column) -> DataFrame:
     return changes.select(
         "stay_id",
         F.col("changed_at").alias("v_at"),
@@ -60,6 +60,7 @@ def change_versions(changes: DataFrame) -> DataFrame:
         F.col("change_id").alias("v_id"),
         (F.col("op") == F.lit("delete")).alias("deleted"),
         *ROW_COLUMNS,
+        *more,
     )
 
 
