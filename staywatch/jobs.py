@@ -32,6 +32,7 @@ from staywatch.streaming.changes import (
     merge_change_stream,
     threshold_alerts,
 )
+from staywatch.streaming.live_tags import LiveTags
 from staywatch.streaming.versions import CommittedVersions
 
 POLICY = Policy()
@@ -584,3 +585,12 @@ def stream_census(spark, folder):
     table = _merge_stream(spark, folder, root, refresh)
     refresh(table, table.latest())
     return snapshots.read()
+
+
+def live_tagging(spark, folder):
+    """Managed tags kept right while the change feed streams in, with an audit event per change; returns all tags."""
+    root = workspace(spark, "live-tags")
+    live = LiveTags(spark, f"{root}/tags", _tags(spark, folder), POLICY)
+    table = _merge_stream(spark, folder, root, live.follow)
+    live.follow(table, table.latest())
+    return live.tags()
