@@ -101,6 +101,9 @@ REPORT = T.StructType(
     ]
 )
 
+#: Audit rows as runs write them: equal removals of one stay stand in one row, with the first of their keys.
+AUDIT_GROUPS = T.StructType([*AUDIT.fields, T.StructField("repeats", T.LongType())])
+
 #: Default nightly run instant used by the reports when none is given.
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 15, 0)
 
@@ -150,6 +153,7 @@ class RunResult:
 
     ``tag_high_water`` and ``audit_high_water`` are the largest keys issued so
     far; a following run continues from them so deleted keys are never reused.
+    ``audit_groups`` has the rows of ``audit`` with equal ones put together.
     """
 
     tags: DataFrame
@@ -158,3 +162,4 @@ class RunResult:
     census: list[tuple[str, int]] = field(default_factory=list)
     tag_high_water: int = 0
     audit_high_water: int = 0
+    audit_groups: DataFrame | None = None

@@ -57,7 +57,7 @@ def run_and_write(
     result = nightly_run(encounters, tags, as_of, policy, tag_hw, audit_hw, history)
     attempt = attempt or store.new_attempt()
     result.tags.write.parquet(store.attempt_dir("tags", day, attempt))
-    result.audit.drop("run_date").write.parquet(store.attempt_dir("audit", day, attempt))
+    result.audit_groups.drop("run_date").write.parquet(store.attempt_dir("audit", day, attempt))
     result.report.select(
         "*",
         F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("as_of"),
@@ -71,6 +71,7 @@ def run_and_write(
         result.census,
         result.tag_high_water,
         result.audit_high_water,
+        store.read_audit_groups(day),
     )
 
 

@@ -15,6 +15,10 @@ What an interrupted attempt left is never read, and its day can be run again.
 A day with a report is refused: runs are not idempotent, so a repeat must be
 deliberate.  The report rows also carry the key high-water marks the next run
 continues from.
+
+A discharge logs the removal of every managed tag of its patient.  A placeholder
+patient with very many stays and tags would have their product of such rows, equal
+but for their keys, so these are written once with their number.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staywatch.model import AUDIT, REPORT, TAGS
+from staywatch.model import AUDIT, AUDIT_GROUPS, REPORT, TAGS
+from staywatch.operators.keys import each_repeat
 from staywatch.session import list_names, path_exists
 
 
@@ -100,8 +105,13 @@ class TagStore:
 
     def read_audit(self, day: dt.date | None = None) -> DataFrame:
         """Audit rows of one run date, or of all runs."""
+        return each_repeat(self.read_audit_groups(day), "audit_id").select(*AUDIT.names)
+
+    def read_audit_groups(self, day: dt.date | None = None) -> DataFrame:
+        """The audit rows as they are written: equal ones once, with their number in ``repeats``."""
         days = self.done_days()
-        return self._read("audit", days if day is None else [one for one in days if one == day], AUDIT)
+        groups = self._read("audit", days if day is None else [one for one in days if one == day], AUDIT_GROUPS)
+        return groups.fillna(1, ["repeats"])
 
     def read_reports(self) -> DataFrame:
         """Reports of every finished run, with their run_date."""
