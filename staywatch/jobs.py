@@ -282,7 +282,7 @@ def legacy_run_comparison(spark, folder):
     encounters, tag_log = tables.read_encounters(spark, folder), tables.read_tag_log(spark, folder)
     store = TagStore(spark, workspace(spark, "legacy-comparison"))
     job.backfill(encounters, taglog.tags_from_log(tag_log, BACKFILL_FIRST), BACKFILL_FIRST, BACKFILL_LAST, store, POLICY)
-    return taglog.event_differences(store.read_audit(), tag_log, BACKFILL_FIRST, BACKFILL_LAST - dt.timedelta(days=1))
+    return taglog.event_differences(store.read_audit_groups(), tag_log, BACKFILL_FIRST, BACKFILL_LAST - dt.timedelta(days=1))
 
 
 def rule_change_comparison(spark, folder):

@@ -222,15 +222,20 @@ def event_differences(audit: DataFrame, tag_log: DataFrame, first_day: dt.date,
     """Tag events of which a replay's audit rows and the log hold different numbers.
 
     Both are counted in one aggregation, by the day of the event, patient,
-    category and event, for events from ``first_day`` to ``last_day``.
+    category and event, for events from ``first_day`` to ``last_day``.  ``audit``
+    may hold equal rows once, with their number in ``repeats``.
     """
     columns = ["occurred_at", "patient_id", "category", "event"]
+    repeats = F.col("repeats") if "repeats" in audit.columns else F.lit(1)
+    none, one = (F.lit(number).cast("long") for number in (0, 1))
     known = clean_tag_log(tag_log).where(F.col("category").isNotNull())
-    both = audit.select(*columns, F.lit(True).alias("ours")).unionByName(known.select(*columns, F.lit(False).alias("ours")))
+    both = audit.select(*columns, repeats.cast("long").alias("replayed"), none.alias("logged")).unionByName(
+        known.select(*columns, none.alias("replayed"), one.alias("logged"))
+    )
     day = F.to_date("occurred_at")
     return (
         both.where(day.between(F.lit(first_day), F.lit(last_day)))
         .groupBy(day.alias("day"), "patient_id", "category", "event")
-        .agg(F.count_if("ours").alias("replayed"), F.count_if(~F.col("ours")).alias("logged"))
+        .agg(F.sum("replayed").alias("replayed"), F.sum("logged").alias("logged"))
         .where(F.col("replayed") != F.col("logged"))
     )

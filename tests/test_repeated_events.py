@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from staywatch.model import ENCOUNTERS, TAGS
+from staywatch.operators.taglog import event_differences
 from staywatch.plans.job import run_and_write
 from staywatch.plans.store import TagStore
 
@@ -32,3 +33,12 @@ def test_events_of_many_stays_and_tags_are_not_multiplied_on_disk(spark, scratch
     assert counts == {46: 30 * 40, 47: 30 * 5}
     assert {row["phase"]: row["audit_rows"] for row in store.read_report(day).collect()}["D"] == 30 * 45
     assert store.read_tags(day).count() == 0
+
+
+def test_differences_from_the_log_count_repeated_events(spark, scratch):
+    store = run(spark, scratch)
+    logged = [(i, 47, LEFT_AT, "svc", "EXC", 999) for i in range(150)]
+    log = spark.createDataFrame(logged, "audit_id long, category int, occurred_at timestamp_ntz, actor string, event string, patient_id long")
+    for audit in (store.read_audit_groups(), store.read_audit()):
+        found = event_differences(audit, log, LEFT_AT.date(), LEFT_AT.date()).collect()
+        assert [tuple(row) for row in found] == [(LEFT_AT.date(), 999, 46, "EXC", 1200, 0)]
