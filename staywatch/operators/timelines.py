@@ -18,6 +18,7 @@ from staywatch.functions.events import normalised_event, readable_event
 from staywatch.functions.time import SECONDS_PER_DAY, ntz_literal
 from staywatch.model import Policy
 from staywatch.operators.changes import ROW_COLUMNS, change_versions, snapshot_versions
+from staywatch.session import partitions_for
 
 RUN_TIME = dt.time(0, 15)
 
@@ -144,13 +145,14 @@ def versions_by_night(encounters: DataFrame, changes: DataFrame) -> DataFrame:
     A change is known from the first run after it was received and counts if no
     later version is known by then.  ``known_from`` is null for what was known
     all along, ``known_until`` (the first night with another version) for what
-    is known now.  Stays that the feed doesn't mention are never shuffled while
-    the others are few.
+    is known now.  Both tables are dealt out by stay once, into more partitions
+    the more rows they have.
     """
     version = F.struct("v_at", "v_change", "v_id", "deleted", *ROW_COLUMNS)
-    recorded = change_versions(changes, first_night(F.col("received_at")).alias("known_from"))
-    snapshot = snapshot_versions(encounters).withColumn("known_from", F.lit(None).cast("date"))
-    changed = changes.select("stay_id").distinct()
+    parts = max(partitions_for(encounters), partitions_for(changes))
+    recorded = change_versions(changes, first_night(F.col("received_at")).alias("known_from")).repartition(parts, "stay_id")
+    snapshot = snapshot_versions(encounters.repartition(parts, "stay_id")).withColumn("known_from", F.lit(None).cast("date"))
+    changed = changes.select("stay_id").repartition(parts, "stay_id").distinct()
     by_night = Window.partitionBy("stay_id").orderBy(F.col("known_from").asc_nulls_first())
     known = (
         recorded.unionByName(snapshot.join(changed, "stay_id", "left_semi"))
@@ -172,16 +174,18 @@ def late_data_tag_errors(
     ``known`` follows from the changes received by the run, ``actual`` from all
     changes, with discharges after the run left out.
     """
-    versions = versions_by_night(encounters, changes).where(is_inpatient(policy) & F.col("admitted_at").isNotNull())
     known = _tier_intervals(
         {"known_risk": policy.risk_days, "known_long": policy.long_days}, F.col("known_from"), F.col("known_until")
     )
-    left = F.when(F.col("discharge_date").isNotNull(), first_night(discharge_instant()))
+    is_open = F.col("discharge_date").isNull()
+    left = F.when(~is_open, first_night(discharge_instant()))
     actual = _tier_intervals(
         {"actual_risk": policy.risk_days, "actual_long": policy.long_days}, F.lit(None).cast("date"), left
     )
-    intervals = versions.where("discharge_date is null").select("patient_id", F.inline(known)).unionByName(
-        versions.where("known_until is null").select("patient_id", F.inline(actual))
+    counting = is_inpatient(policy) & F.col("admitted_at").isNotNull() & (is_open | (left > F.lit(first)))
+    views = F.array(F.when(is_open, known), F.when(F.col("known_until").isNull(), actual))
+    intervals = (
+        versions_by_night(encounters, changes).where(counting).select("patient_id", F.inline(F.flatten(F.array_compact(views))))
     )
     periods = counts_by_night(intervals, ["known_risk", "known_long", "actual_risk", "actual_long"], first, last)
     return (
