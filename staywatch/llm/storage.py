@@ -1,18 +1,5 @@
 """Intermediate tables in the shared folder of the session."""
 
-from __future__ import annotations
+from staywatch.session import stored
 
-from pyspark.sql import DataFrame
-
-from staywatch.session import workspace
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share, and read it back.
-
-    This cuts the lineage: when an executor is lost, later steps read the
-    files again instead of repeating the work behind them.
-    """
-    path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

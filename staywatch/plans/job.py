@@ -15,7 +15,7 @@ from staywatch.operators.history import masked_stays_as_of
 from staywatch.operators.keys import high_water
 from staywatch.plans.nightly import nightly_run
 from staywatch.plans.store import RunDateTaken, TagStore
-from staywatch.session import cut_lineage
+from staywatch.session import stored
 
 DEFAULT_RUN_TIME = dt.time(0, 15)
 
@@ -88,26 +88,33 @@ def finished_first(days: list[dt.date], store: TagStore) -> list[bool]:
     return done
 
 
-def stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -> tuple[DataFrame, DataFrame | None]:
+def stays_from(
+    encounters: DataFrame, patients: DataFrame, first_run: dt.datetime, policy: Policy
+) -> tuple[DataFrame, DataFrame | None]:
     """What all runs from ``first_run`` on need of the encounters, written once.
 
     These are the inpatient stays that any of the runs can find open or
-    discharged the day before, and each patient's earliest stay, which tells
+    discharged the day before, and each patient's earliest admission, which tells
     whether any stay of the patient began long enough ago (none where the
-    policy looks at open stays only).
+    policy looks at open stays only).  A run asks for it only where the patient
+    has such a stay or a tag, so others are left out; ``patients`` has the
+    ``patient_id`` of everyone who holds a tag, repeats allowed.
     """
     stays = inpatient_stays(encounters, policy)
-    recent = stays.where(
-        F.col("discharge_date").isNull()
-        | (F.col("discharge_date") >= F.lit(yesterday(first_run)))
-        | (F.col("discharged_at") > as_of_column(first_run))
+    recent = stored(
+        stays.where(
+            F.col("discharge_date").isNull()
+            | (F.col("discharge_date") >= F.lit(yesterday(first_run)))
+            | (F.col("discharged_at") > as_of_column(first_run))
+        ),
+        "recent-stays",
     )
     if policy.escalate_open_only:
-        return cut_lineage(recent), None
-    earliest = stays.where(F.col("admitted_at").isNotNull()).groupBy("patient_id").agg(
-        F.min(F.struct("admitted_at", "stay_id")).alias("stay")
-    )
-    return cut_lineage(recent), cut_lineage(earliest.select("patient_id", "stay.*"))
+        return recent, None
+    asked = recent.select("patient_id").unionByName(patients.select("patient_id")).distinct()
+    earliest = stays.where(F.col("admitted_at").isNotNull()).groupBy("patient_id").agg(F.min("admitted_at").alias("admitted_at"))
+    same = F.col("first.patient_id").eqNullSafe(F.col("asked.patient_id"))
+    return recent, stored(earliest.alias("first").join(asked.alias("asked"), same, "left_semi"), "first-admissions")
 
 
 def backfill(
@@ -131,17 +138,15 @@ def backfill(
     depends on the previous day's tags; each day is itself distributed.
     Returns the tags after the last day.
     """
-    current = tags
     marks = None
     days = days_between(first_day, last_day)
     done = finished_first(days, store)
+    current = store.read_tags(days[sum(done) - 1]) if any(done) else tags
     history = None
     if not all(done):
-        encounters, history = stays_from(encounters, dt.datetime.combine(days[done.index(False)], run_time), policy)
+        encounters, history = stays_from(encounters, current, dt.datetime.combine(days[sum(done)], run_time), policy)
     for day, finished in zip(days, done):
         if finished:
-            current = store.read_tags(day)
-            marks = None
             continue
         as_of = dt.datetime.combine(day, run_time)
         result = run_and_write(

@@ -68,11 +68,10 @@ def run_night(
     day, attempt, done = as_of.date(), store.new_attempt(), store.done_days()
     if done and done[-1] >= day:
         raise RunDateTaken(f"run date {done[-1]} is already done under {store.root}, so {day} cannot be run")
-    stays, history = stays_from(_take_in(encounters, changes, as_of, store, attempt), as_of, policy)
     carried = store.tags_before(day)
-    return run_and_write(
-        stays, tags if carried is None else carried, as_of, store, policy, audit_high_water, history=history, attempt=attempt
-    )
+    tags = tags if carried is None else carried
+    stays, history = stays_from(_take_in(encounters, changes, as_of, store, attempt), tags, as_of, policy)
+    return run_and_write(stays, tags, as_of, store, policy, audit_high_water, history=history, attempt=attempt)
 
 
 def _take_in(encounters: DataFrame, changes: DataFrame, as_of: dt.datetime, store: TagStore, attempt: str) -> DataFrame:

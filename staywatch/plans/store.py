@@ -82,8 +82,11 @@ class TagStore:
 
     def marks(self) -> tuple[int, int] | None:
         """The highest keys that any finished run has given out, if there is one."""
+        days = self.done_days()
+        if not days:
+            return None
         schema = T.StructType().add("tag_high_water", "long").add("audit_high_water", "long")
-        row = self._read("reports", self.done_days(), schema).agg(F.max("tag_high_water"), F.max("audit_high_water")).first()
+        row = self._read("reports", days, schema).agg(F.max("tag_high_water"), F.max("audit_high_water")).first()
         return None if row[0] is None else (int(row[0]), int(row[1]))
 
     def run_instant(self, day: dt.date) -> dt.datetime:
