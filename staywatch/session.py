@@ -66,18 +66,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share, and read it back.
-
-    This cuts the lineage: when an executor is lost, later steps read the
-    files again instead of repeating the work behind them.  Unlike a checkpoint,
-    the files are read by column, which pays for large tables that are read often.
-    """
-    path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def partitions_for(df: DataFrame, rows: int = 250_000) -> int:
     """Partitions enough for about ``rows`` rows each, so that a task's memory doesn't grow with the table."""
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows))
