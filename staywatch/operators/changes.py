@@ -87,6 +87,21 @@ def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
     return winners.unionByName(latest.join(known, "stay_id", "left_anti"))
 
 
+def versions_by_day(versions: DataFrame) -> DataFrame:
+    """The versions of each stay that count on some day, with the day on which that ends in ``until``.
+
+    ``since`` tells from which day on a version is known.  It counts until a
+    newer version is known too; ``until`` is null for the newest of all.
+    Stays are shuffled once, however many days there are.
+    """
+    known = Window.partitionBy("stay_id").orderBy("since", "v_at", "v_change", "v_id")
+    version = F.struct("v_at", "v_change", "v_id")
+    best_before = F.max(version).over(known.rowsBetween(Window.unboundedPreceding, -1))
+    winners = versions.withColumn("_best", best_before).where(F.col("_best").isNull() | (version > F.col("_best"))).drop("_best")
+    until = F.lead("since").over(known)
+    return winners.withColumn("until", until).where(F.col("until").isNull() | (F.col("until") > F.col("since")))
+
+
 def current_rows(versioned: DataFrame) -> DataFrame:
     """Encounter rows of a versioned table: tombstones dropped, version as updated_at."""
     return versioned.where(~F.col("deleted")).select(

@@ -110,6 +110,19 @@ def stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) ->
     return cut_lineage(recent), cut_lineage(earliest.select("patient_id", "stay.*"))
 
 
+def earlier_admissions(first: DataFrame, current: DataFrame, tags: DataFrame, policy: Policy) -> DataFrame:
+    """The rows of ``first`` that a series of runs can ask for, written once.
+
+    Whether a stay of a patient began long enough ago only matters while the
+    patient holds a risk tag.  So these are the patients who hold one in ``tags``
+    and those with a ``current`` stay, who may earn one.
+    """
+    holders = tags.where(F.col("category") == F.lit(policy.risk_category)).select("patient_id")
+    asked = current.select("patient_id").unionByName(holders).distinct()
+    same = F.col("first.patient_id").eqNullSafe(F.col("asked.patient_id"))
+    return cut_lineage(first.alias("first").join(asked.alias("asked"), same, "left_semi"))
+
+
 def backfill(
     encounters: DataFrame,
     tags: DataFrame,

@@ -5,6 +5,10 @@ from the tags that the last one left.  What it took in is written with its tags
 and counts, like these, once its report is there.  So a night that was stopped
 leaves no trace: the next attempt takes in the same changes again.  Running the
 nights one at a time or all at once gives the same tags.
+
+The encounters are far larger than what a night changes.  So they are merged with
+the feed once for all nights that are to be run, each version of a stay with the
+nights on which it counts, and only what these nights ask for is kept.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.stays import is_inpatient, yesterday
 from staywatch.functions.time import ntz_literal
 from staywatch.model import Policy, RunResult
-from staywatch.operators.changes import apply_versions, change_versions, current_rows, latest_versions, snapshot_versions
-from staywatch.plans.job import DEFAULT_RUN_TIME, days_between, finished_first, run_and_write, stays_from
+from staywatch.operators.changes import apply_versions, change_versions, latest_versions, snapshot_versions, versions_by_day
+from staywatch.plans.job import DEFAULT_RUN_TIME, days_between, earlier_admissions, finished_first, run_and_write
 from staywatch.plans.store import RunDateTaken, TagStore
+from staywatch.session import cut_lineage
 
 #: After so many nights with changes the merged encounters are written as a whole.
 NIGHTS_PER_COPY = 30
@@ -42,9 +48,9 @@ def run_nights(
     unfinished one is refused before anything runs.
     """
     days = days_between(first_day, last_day)
-    for day, finished in zip(days, finished_first(days, store)):
-        if not finished:
-            run_night(encounters, changes, tags, dt.datetime.combine(day, run_time), store, policy, audit_high_water)
+    due = [dt.datetime.combine(day, run_time) for day, finished in zip(days, finished_first(days, store)) if not finished]
+    if due:
+        _run(encounters, changes, tags, due, store, policy, audit_high_water)
     return store.read_tags(last_day)
 
 
@@ -65,32 +71,92 @@ def run_night(
     ``as_of``, however old, counts from the next night on.  A night is refused
     once it or a later one is done.
     """
-    day, attempt, done = as_of.date(), store.new_attempt(), store.done_days()
-    if done and done[-1] >= day:
-        raise RunDateTaken(f"run date {done[-1]} is already done under {store.root}, so {day} cannot be run")
-    stays, history = stays_from(_take_in(encounters, changes, as_of, store, attempt), as_of, policy)
-    carried = store.tags_before(day)
-    return run_and_write(
-        stays, tags if carried is None else carried, as_of, store, policy, audit_high_water, history=history, attempt=attempt
-    )
-
-
-def _take_in(encounters: DataFrame, changes: DataFrame, as_of: dt.datetime, store: TagStore, attempt: str) -> DataFrame:
-    """Write what was received since the last night; the encounters with all of it so far."""
-    spark = encounters.sparkSession
-    taken, copies = store.finished_folders("changes"), store.finished_folders("encounters")
-    received = changes.where(F.col("received_at") <= ntz_literal(as_of))
+    return _run(encounters, changes, tags, [as_of], store, policy, audit_high_water)
+
+
+def _run(
+    encounters: DataFrame,
+    changes: DataFrame,
+    tags: DataFrame,
+    due: list[dt.datetime],
+    store: TagStore,
+    policy: Policy,
+    audit_high_water: int,
+) -> RunResult:
+    """Run the nights ``due``, a day apart each, in order; the result of the last."""
+    done = store.done_days()
+    if done and done[-1] >= due[0].date():
+        raise RunDateTaken(f"run date {done[-1]} is already done under {store.root}, so {due[0].date()} cannot be run")
+    taken = store.finished_folders("changes")
     if taken:
-        received = received.where(F.col("received_at") > ntz_literal(store.run_instant(max(taken))))
-    path = store.attempt_dir("changes", as_of.date(), attempt)
-    latest_versions(change_versions(received)).write.parquet(path)
+        changes = changes.where(F.col("received_at") > ntz_literal(store.run_instant(max(taken))))
+    carried = store.tags_before(due[0].date())
+    carried = tags if carried is None else carried
+    stays, history = _stays_known(encounters, changes, carried, due, store, policy)
+    marks, last = None, None
+    for as_of in due:
+        attempt, day = store.new_attempt(), F.lit(as_of.date())
+        received = changes.where(F.col("received_at") <= ntz_literal(as_of))
+        if last is not None:
+            received = received.where(F.col("received_at") > ntz_literal(last))
+        _take_in(encounters, received, as_of, store, attempt)
+        counts = (F.col("since") <= day) & (F.col("until").isNull() | (F.col("until") > day))
+        earlier = None if history is None else history.where(counts)
+        result = run_and_write(stays.where(counts), carried, as_of, store, policy, audit_high_water, marks, earlier, attempt)
+        carried, marks, last = result.tags, (result.tag_high_water, result.audit_high_water), as_of
+    return result
 
+
+def _table(encounters: DataFrame, store: TagStore) -> tuple[DataFrame, list[str]]:
+    """The last whole copy of the encounters and the folders of changes taken in since."""
+    taken, copies = store.finished_folders("changes"), store.finished_folders("encounters")
     copied = max(copies, default=dt.date.min)
-    table = spark.read.parquet(copies[copied]) if copies else snapshot_versions(encounters)
-    since = [folder for day, folder in taken.items() if day > copied]
-    table = apply_versions(table, spark.read.parquet(*since, path))
+    table = encounters.sparkSession.read.parquet(copies[copied]) if copies else snapshot_versions(encounters)
+    return table, [folder for day, folder in taken.items() if day > copied]
+
+
+def _take_in(encounters: DataFrame, received: DataFrame, as_of: dt.datetime, store: TagStore, attempt: str) -> None:
+    """Write what was received since the last night, and now and then all encounters with it."""
+    path = store.attempt_dir("changes", as_of.date(), attempt)
+    latest_versions(change_versions(received)).write.parquet(path)
+    table, since = _table(encounters, store)
     if len(since) + 1 >= NIGHTS_PER_COPY:
-        whole = store.attempt_dir("encounters", as_of.date(), attempt)
-        table.write.parquet(whole)
-        table = spark.read.parquet(whole)
-    return current_rows(table)
+        incoming = encounters.sparkSession.read.parquet(*since, path)
+        apply_versions(table, incoming).write.parquet(store.attempt_dir("encounters", as_of.date(), attempt))
+
+
+def _stays_known(
+    encounters: DataFrame, changes: DataFrame, tags: DataFrame, due: list[dt.datetime], store: TagStore, policy: Policy
+) -> tuple[DataFrame, DataFrame | None]:
+    """What the nights ``due`` need of the encounters, each row with the nights on which it counts.
+
+    These are the inpatient stays that a night can find open or discharged the
+    day before, and of the others each patient's first admission.
+    """
+    first, last = due[0], due[-1]
+    table, folders = _table(encounters, store)
+    # A change counts from the first run that is not before its receipt.
+    to_next_run = dt.timedelta(days=1, microseconds=-1) - (first - dt.datetime.combine(first.date(), dt.time()))
+    run_day = F.greatest(F.to_date(F.col("received_at") + F.lit(to_next_run)), F.lit(first.date()))
+    received = changes.where(F.col("received_at") <= ntz_literal(last))
+    incoming = change_versions(received, run_day.alias("since"))
+    table = table.withColumn("since", F.lit(first.date()))
+    if folders:
+        incoming = incoming.unionByName(encounters.sparkSession.read.parquet(*folders).withColumn("since", F.lit(first.date())))
+    # Of the table, only inpatient stays and versions that can outdo a change matter.
+    inpatient = F.coalesce(~F.col("deleted") & is_inpatient(policy), F.lit(False))
+    oldest = incoming.agg(F.date_format(F.min("v_at"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    newer = F.lit(False) if oldest is None else F.col("v_at") >= F.lit(oldest).cast("timestamp_ntz")
+    columns = ["stay_id", "v_at", "v_change", "v_id", "since", "patient_id", "admitted_at", "discharge_date", "discharged_at"]
+    versions = table.where(inpatient | newer).unionByName(incoming).select(*columns, inpatient.alias("inpatient"))
+
+    recent = F.col("discharge_date").isNull() | (F.col("discharge_date") >= F.lit(yesterday(first)))
+    # Earlier stays share a row per patient, the others keep their own.
+    own = F.when(recent, F.col("stay_id")).alias("stay_id")
+    dates = [F.min(name).alias(name) for name in ("admitted_at", "discharge_date", "discharged_at")]
+    stays = versions_by_day(versions).where("inpatient").groupBy("patient_id", "since", "until", own).agg(*dates)
+    stays = cut_lineage(stays.withColumn("stay_type", F.lit(policy.stay_type)))
+    current = stays.where("stay_id is not null")
+    if policy.escalate_open_only:
+        return current, None
+    return current, earlier_admissions(stays.where("stay_id is null"), current, tags, policy)

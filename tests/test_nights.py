@@ -5,8 +5,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from staywatch import jobs
+from staywatch import jobs, model
 from staywatch.plans import nights
 from staywatch.plans.store import RunDateTaken, TagStore
 from staywatch.sources import tables
@@ -79,3 +80,31 @@ def test_stopped_nights_go_on_and_copies_change_nothing(spark, data_dir, scratch
     for day in (last, FIRST - dt.timedelta(days=1)):
         with pytest.raises(RunDateTaken):
             nights.run_night(encounters, changes, tags, dt.datetime.combine(day, dt.time(0, 15)), store)
+
+
+def test_more_nights_do_not_read_the_encounters_again(spark, data_dir, scratch):
+    encounters, changes, tags = inputs(spark, data_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(stay_id):
+        read.add(1)
+        return stay_id
+
+    watched = encounters.withColumn("stay_id", counted("stay_id"))
+    nights.run_nights(watched, changes, tags, FIRST, FIRST + dt.timedelta(days=2), TagStore(spark, f"{scratch}/store"))
+    assert 0 < read.value <= encounters.count()
+
+
+def test_a_change_counts_from_the_first_run_after_its_receipt(spark, scratch):
+    first, second = (dt.datetime(2024, 7, day, 0, 15) for day in (1, 2))
+    admitted = dt.datetime(2024, 5, 1)
+    stay = lambda number: (number, number, "I", admitted, None, None)
+    encounters = spark.createDataFrame([(*stay(1), dt.datetime(2024, 6, 1))], model.ENCOUNTERS)
+    change = lambda number, received: (number, number, number, "insert", admitted, received, "I", admitted, None, None)
+    late = first + dt.timedelta(microseconds=1)
+    changes = spark.createDataFrame([change(2, first), change(3, late), change(4, second)], model.ENCOUNTER_CHANGES)
+    store = TagStore(spark, f"{scratch}/store")
+    nights.run_nights(encounters, changes, spark.createDataFrame([], model.TAGS), first.date(), second.date(), store)
+    tagged = [sorted(row["patient_id"] for row in store.read_tags(at.date()).collect()) for at in (first, second)]
+    assert tagged == [[1, 2], [1, 2, 3, 4]]
