@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,23 @@ def compare_rules(
     """Replay both rules from the same tags; the days, patients and categories on which their tags differ.
 
     Each rule carries its own tags from night to night in its own store, so the
-    comparison can be stopped and taken up again like a backfill.  Tags are
-    counted per patient and category; tags without a category are left out.
+    comparison can be stopped and taken up again like a backfill.  The two replays
+    run side by side, so that one works while the other plans its next step.
+    Tags are counted per patient and category; tags without a category are left out.
     """
-    held = []
-    for is_present, (policy, store) in ((True, present), (False, corrected)):
+
+    @inheritable_thread_target(encounters.sparkSession)
+    def replay(rule: tuple[Policy, TagStore]) -> None:
+        policy, store = rule
         backfill(encounters, tags, first_day, last_day, store, policy)
-        held += [
-            store.read_tags(day).select(F.lit(day).alias("day"), "patient_id", "category", F.lit(is_present).alias("is_present"))
-            for day in days_between(first_day, last_day)
-        ]
+
+    with ThreadPoolExecutor(2) as replays:
+        list(replays.map(replay, (present, corrected)))
+    held = [
+        store.read_tags(day).select(F.lit(day).alias("day"), "patient_id", "category", F.lit(is_present).alias("is_present"))
+        for is_present, (_, store) in ((True, present), (False, corrected))
+        for day in days_between(first_day, last_day)
+    ]
     return (
         reduce(DataFrame.unionByName, held)
         .where("category is not null")

@@ -88,13 +88,15 @@ def finished_first(days: list[dt.date], store: TagStore) -> list[bool]:
     return done
 
 
-def stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) -> tuple[DataFrame, DataFrame | None]:
+def stays_from(
+    encounters: DataFrame, tags: DataFrame, first_run: dt.datetime, policy: Policy
+) -> tuple[DataFrame, DataFrame | None]:
     """What all runs from ``first_run`` on need of the encounters, written once.
 
     These are the inpatient stays that any of the runs can find open or
-    discharged the day before, and each patient's earliest stay, which tells
-    whether any stay of the patient began long enough ago (none where the
-    policy looks at open stays only).
+    discharged the day before, and the earliest stay of patients for whom a run
+    may ask whether any stay began long enough ago (none where the policy looks
+    at open stays only).  ``tags`` are those before the first run.
     """
     stays = inpatient_stays(encounters, policy)
     recent = stays.where(
@@ -102,12 +104,13 @@ def stays_from(encounters: DataFrame, first_run: dt.datetime, policy: Policy) ->
         | (F.col("discharge_date") >= F.lit(yesterday(first_run)))
         | (F.col("discharged_at") > as_of_column(first_run))
     )
+    recent = cut_lineage(recent)
     if policy.escalate_open_only:
-        return cut_lineage(recent), None
+        return recent, None
     earliest = stays.where(F.col("admitted_at").isNotNull()).groupBy("patient_id").agg(
         F.min(F.struct("admitted_at", "stay_id")).alias("stay")
     )
-    return cut_lineage(recent), cut_lineage(earliest.select("patient_id", "stay.*"))
+    return recent, earlier_admissions(earliest.select("patient_id", "stay.*"), recent, tags, policy)
 
 
 def earlier_admissions(first: DataFrame, current: DataFrame, tags: DataFrame, policy: Policy) -> DataFrame:
@@ -150,7 +153,9 @@ def backfill(
     done = finished_first(days, store)
     history = None
     if not all(done):
-        encounters, history = stays_from(encounters, dt.datetime.combine(days[done.index(False)], run_time), policy)
+        first = done.index(False)
+        before = store.read_tags(days[first - 1]) if first else tags
+        encounters, history = stays_from(encounters, before, dt.datetime.combine(days[first], run_time), policy)
     for day, finished in zip(days, done):
         if finished:
             current = store.read_tags(day)

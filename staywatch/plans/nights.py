@@ -156,7 +156,7 @@ def _stays_known(
     dates = [F.min(name).alias(name) for name in ("admitted_at", "discharge_date", "discharged_at")]
     stays = versions_by_day(versions).where("inpatient").groupBy("patient_id", "since", "until", own).agg(*dates)
     stays = cut_lineage(stays.withColumn("stay_type", F.lit(policy.stay_type)))
-    current = stays.where("stay_id is not null")
+    current = cut_lineage(stays.where("stay_id is not null"))
     if policy.escalate_open_only:
         return current, None
     return current, earlier_admissions(stays.where("stay_id is null"), current, tags, policy)

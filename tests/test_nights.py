@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+import threading
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from staywatch import jobs, model
-from staywatch.plans import nights
+from staywatch.model import Policy
+from staywatch.plans import comparison, nights
+from staywatch.plans.job import days_between, stays_from
 from staywatch.plans.store import RunDateTaken, TagStore
 from staywatch.sources import tables
 from tests.test_run_random import simulate
@@ -108,3 +111,29 @@ def test_a_change_counts_from_the_first_run_after_its_receipt(spark, scratch):
     nights.run_nights(encounters, changes, spark.createDataFrame([], model.TAGS), first.date(), second.date(), store)
     tagged = [sorted(row["patient_id"] for row in store.read_tags(at.date()).collect()) for at in (first, second)]
     assert tagged == [[1, 2], [1, 2, 3, 4]]
+
+
+def test_replays_of_two_rules_run_side_by_side(spark, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def meet(encounters, tags, first_day, last_day, store, policy):
+        both.wait()
+        for day in days_between(first_day, last_day):
+            tags.write.parquet(store.attempt_dir("tags", day, "one"))
+            tags.write.parquet(store.attempt_dir("reports", day, "one"))
+
+    monkeypatch.setattr(comparison, "backfill", meet)
+    tags = spark.createDataFrame([(1, 1, 46)], model.TAGS)
+    rules = [(Policy(), TagStore(spark, f"{scratch}/{name}")) for name in ("present", "corrected")]
+    assert comparison.compare_rules(spark.createDataFrame([], model.ENCOUNTERS), tags, FIRST, FIRST, *rules).count() == 0
+
+
+def test_first_admissions_are_kept_where_a_run_can_ask_for_them(spark):
+    admitted, left = dt.datetime(2024, 1, 1), dt.date(2024, 1, 9)
+    over = lambda number, patient: (number, patient, "I", admitted, left, None, admitted)
+    rows = [over(1, 1), over(2, 2), over(3, 3), over(4, 4), (5, 3, "I", dt.datetime(2024, 6, 1), None, None, admitted)]
+    tags = spark.createDataFrame([(1, 1, 46), (2, 2, 47)], model.TAGS)
+    encounters = spark.createDataFrame(rows, model.ENCOUNTERS)
+    current, earlier = stays_from(encounters, tags, dt.datetime(2024, 7, 1, 0, 15), Policy())
+    assert [row["stay_id"] for row in current.collect()] == [5]
+    assert sorted((row["patient_id"], row["admitted_at"]) for row in earlier.collect()) == [(1, admitted), (3, admitted)]
