@@ -2,11 +2,13 @@
 
 import glob
 
+import numpy as np
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from staywatch.llm import jobs
 from staywatch.llm.token_files import read_span, read_tokens, write_tokens
+from staywatch.llm.tokens import WordTokens
 
 TEXTS = [None, "", " \n", "Ünï, don't<|endoftext|> stop.", "Wort " * 9000, "same text", "same text"]
 
@@ -57,3 +59,23 @@ def test_missing_identifiers_texts_and_rows(spark, scratch):
     assert [row["id"] for row in got] == [None, None, 2] and got[2]["ids"] == [1]
     write_tokens(docs.where("false"), f"{scratch}/none", jobs.default_tokenizer())
     assert read_tokens(spark, f"{scratch}/none").count() == read_span(spark, f"{scratch}/none", 0, 9).count() == 0
+
+
+def test_plain_words_are_encoded_jointly_and_without_punctuation():
+    class Recorder:
+        """Stands for the whole tokenizer and keeps what it is given."""
+
+        given = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.given += texts
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
+    words = WordTokens(tokenizer)
+    words.tokenizer = Recorder()
+    texts = ["Été, übel. stop!! a&&& don't.", "ÉTÉ? übel; Stop... e\u0301te\u0301, x.y ²", "stop.<|endoftext|>."]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    rest = [".", ",", "!!", "&&&", "?", ";", "...", "don't", ".y", "²", "e\u0301te\u0301,", ".<|endoftext|>."]
+    assert sorted(Recorder.given) == sorted(rest)
