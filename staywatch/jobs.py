stream_threshold_alerts: work out each version's alerts once

Symptom: After a micro-batch the merged stays were worked out four times: once per threshold for the log, and again per threshold for the result.
Evidence: With 2.5 million encounters and 0.9 million changes, the two largest stages were the same join with 13.0 million rows in each; 13,835,578 rows were read and 614 MB of shuffle.
Fix: Both thresholds are tested in one pass over the merged stays, and the alerts of a version are checkpointed, so that the log and the result share them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 369 s, shuffle 3.24 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 243 MB; at 6 GB of input CPU 5764 -> 2564 s, shuffle 50.15 -> 37.16 GB, spill 2.16 -> 0.00 GB, read 44.00 -> 32.14 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 923 -> 403 MB; with hot keys, at 1 GB of input CPU 933 -> 356 s, shuffle 3.21 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.14 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 243 MB.

@@ -20,7 +20,7 @@ from staywatch.operators import approx, census, changes, episodes, history, outl
 from staywatch.operators.keys import assign_ids, high_water
 from staywatch.plans import comparison, export, job, nights, repair
 from staywatch.plans.store import TagStore
-from staywatch.session import workspace
+from staywatch.session import cut_lineage, workspace
 from staywatch.sources import ingest, tables
 from staywatch.streaming.changes import (
     AlertLog,
@@ -565,12 +565,17 @@ def stream_threshold_alerts(spark, folder):
     """Threshold alerts at the feed's clock; new alerts are logged once per batch."""
     root = workspace(spark, "stream-alerts")
     log = AlertLog(spark, f"{root}/alerts")
+    alerts = None
 
     def emit(table, version):
-        log.emit(version.number, threshold_alerts(table.rows(version), VersionedEncounters.clock(version), POLICY))
+        nonlocal alerts
+        alerts = cut_lineage(threshold_alerts(table.rows(version), VersionedEncounters.clock(version), POLICY))
+        log.emit(version.number, alerts)
 
     table = _merge_stream(spark, folder, root, emit)
-    return threshold_alerts(table.current(), VersionedEncounters.clock(table.latest()), POLICY)
+    if alerts is None:  # an empty feed has no batch
+        emit(table, table.latest())
+    return alerts
 
 
 def stream_census(spark, folder):

@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.model import DEFAULT_AS_OF, ENCOUNTER_CHANGES, ENCOUNTERS, STAYS, Policy
@@ -265,17 +265,17 @@ class OpenStayCounts:
 
 def threshold_alerts(encounters: DataFrame, clock: dt.datetime | None, policy: Policy = Policy()) -> DataFrame:
     """One row per tier a stay reached by ``clock`` while still admitted; none before the clock has started."""
-    end = discharge_instant()
     stays = encounters.where((F.col("stay_type") == F.lit(policy.stay_type)) & F.col("admitted_at").isNotNull())
     w = F.lit(None).cast("timestamp_ntz") if clock is None else ntz_literal(clock)
 
-    def crossed(tier: int, days: int) -> DataFrame:
+    def crossing(tier: int, days: int) -> Column:
         at = F.timestamp_add("SECOND", F.lit(seconds_until_age(days)), F.col("admitted_at"))
-        return stays.where((at <= w) & (end.isNull() | (end > at))).select(
-            "stay_id", "patient_id", F.lit(tier).cast("int").alias("tier"), at.alias("crossed_at")
-        )
+        return F.struct(F.lit(tier).cast("int").alias("tier"), at.alias("crossed_at"))
 
-    return crossed(policy.risk_category, policy.risk_days).unionByName(crossed(policy.long_category, policy.long_days))
+    tiers = F.array(crossing(policy.risk_category, policy.risk_days), crossing(policy.long_category, policy.long_days))
+    crossings = stays.select("stay_id", "patient_id", discharge_instant().alias("end"), F.inline(tiers))
+    admitted = F.col("end").isNull() | (F.col("end") > F.col("crossed_at"))
+    return crossings.where((F.col("crossed_at") <= w) & admitted).drop("end")
 
 
 def census_at_clock(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywatch import jobs
-from staywatch.model import ENCOUNTER_CHANGES
+from staywatch.model import ENCOUNTER_CHANGES, ENCOUNTERS
 from staywatch.operators.changes import merge_changes
 from staywatch.streaming.changes import FeedSource, VersionedEncounters, dedupe_change_stream, merge_change_stream
 from tests import fixtures as fx
@@ -88,6 +88,40 @@ def test_alerts_are_emitted_once_across_batches(spark, scratch):
     assert {r["emitted_version"] for r in emitted} == {1, 2}
 
 
+def test_alerts_look_at_each_stay_once(spark):
+    from staywatch.streaming.changes import threshold_alerts
+
+    admitted, nothing = fx.days_before(40), (None, None, fx.T)
+    left = lambda days: (None, fx.days_before(days), fx.T)
+    rows = [
+        (1, None, "I", admitted, *nothing),
+        (1, None, "I", admitted, *nothing),
+        (2, 2, "I", None, *nothing),
+        (3, 3, None, admitted, *nothing),
+        (4, 4, "I", admitted, *left(20)),
+        (5, 5, "I", admitted, fx.days_before(20).date(), None, fx.T),
+        (6, 6, "I", admitted, *left(30)),
+    ]
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(stay_type):
+        seen.add(1)
+        return stay_type
+
+    encounters = spark.createDataFrame(rows, ENCOUNTERS).withColumn("stay_type", counted("stay_type"))
+    alerts = sorted((row["stay_id"], row["tier"]) for row in threshold_alerts(encounters, fx.T).collect())
+    assert alerts == [(1, 46), (1, 46), (1, 47), (1, 47), (4, 46), (5, 46)]
+    assert 0 < seen.value <= len(rows)
+
+
+def test_alerts_of_a_version_are_worked_out_once(spark, data_dir, monkeypatch):
+    worked_out, alerts = [], jobs.threshold_alerts
+    monkeypatch.setattr(jobs, "threshold_alerts", lambda *given: worked_out.append(given) or alerts(*given))
+    assert jobs.stream_threshold_alerts(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert len(worked_out) == 1
+
+
 def test_snapshot_is_referenced_not_copied(spark, scratch):
     snapshot = os.path.join(scratch, "encounters.parquet")
     fx.encounters(spark, [1, 2]).write.parquet(snapshot)
