consecutive_nightly_runs: read the change feed once for all nights

Symptom: Every night scanned the whole change feed for what it had received, after two more scans for the merge with the encounters.
Evidence: With 0.9 million changes and 2.5 million encounters, Spark's event log showed ten scans of the feed for eight nights, and 14,597,729 rows read in the whole run.
Fix: One pass over the feed writes the latest change of each stay to the night that takes it in, and the merge with the encounters reads these rows instead of the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 718 s, shuffle 2.21 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.50 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 2064 -> 1898 s, shuffle 13.42 -> 13.11 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 8.96 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 319 -> 470 MB; with hot keys, at 1 GB of input CPU 801 -> 705 s, shuffle 2.13 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -64,10 +64,10 @@ def change_versions(changes: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version per stay (deletes kept as tombstones)."""
+def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
+    """The winning version per stay (deletes kept as tombstones), for each value of the columns ``within``."""
     winner = F.max(F.struct("v_at", "v_change", "v_id", "deleted", *ROW_COLUMNS)).alias("w")
-    return versions.groupBy("stay_id").agg(winner).select("stay_id", "w.*")
+    return versions.groupBy("stay_id", *within).agg(winner).select("stay_id", *within, "w.*")
 
 
 def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:

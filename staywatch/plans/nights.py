@@ -1,14 +1,14 @@
 """Nights in a row, each on what the hospital knew when it ran.
 
 A night takes in the encounter changes received since the last one and starts
-from the tags that the last one left.  What it took in is written with its tags
-and counts, like these, once its report is there.  So a night that was stopped
-leaves no trace: the next attempt takes in the same changes again.  Running the
-nights one at a time or all at once gives the same tags.
+from the tags that the last one left.  What the nights take in is written before
+they run, in one pass over the feed, and counts once their reports are there.  So
+a night that was stopped leaves no trace: the next attempt takes in the same
+changes again.  Running the nights one at a time or all at once gives the same tags.
 
 The encounters are far larger than what a night changes.  So they are merged with
-the feed once for all nights that are to be run, each version of a stay with the
-nights on which it counts, and only what these nights ask for is kept.
+these changes once for all nights that are to be run, each version of a stay with
+the nights on which it counts, and only what these nights ask for is kept.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from staywatch.model import Policy, RunResult
 from staywatch.operators.changes import apply_versions, change_versions, latest_versions, snapshot_versions, versions_by_day
 from staywatch.plans.job import DEFAULT_RUN_TIME, days_between, earlier_admissions, finished_first, run_and_write
 from staywatch.plans.store import RunDateTaken, TagStore
-from staywatch.session import cut_lineage
+from staywatch.session import cut_lineage, path_exists
 
 #: After so many nights with changes the merged encounters are written as a whole.
 NIGHTS_PER_COPY = 30
@@ -92,18 +92,16 @@ def _run(
         changes = changes.where(F.col("received_at") > ntz_literal(store.run_instant(max(taken))))
     carried = store.tags_before(due[0].date())
     carried = tags if carried is None else carried
-    stays, history = _stays_known(encounters, changes, carried, due, store, policy)
-    marks, last = None, None
+    attempt, marks = store.new_attempt(), None
+    received = _take_in(changes, due, store, attempt)
+    stays, history = _stays_known(encounters, received, carried, due, store, policy)
     for as_of in due:
-        attempt, day = store.new_attempt(), F.lit(as_of.date())
-        received = changes.where(F.col("received_at") <= ntz_literal(as_of))
-        if last is not None:
-            received = received.where(F.col("received_at") > ntz_literal(last))
-        _take_in(encounters, received, as_of, store, attempt)
+        day = F.lit(as_of.date())
+        _copy_if_due(encounters, as_of, store, attempt)
         counts = (F.col("since") <= day) & (F.col("until").isNull() | (F.col("until") > day))
         earlier = None if history is None else history.where(counts)
         result = run_and_write(stays.where(counts), carried, as_of, store, policy, audit_high_water, marks, earlier, attempt)
-        carried, marks, last = result.tags, (result.tag_high_water, result.audit_high_water), as_of
+        carried, marks = result.tags, (result.tag_high_water, result.audit_high_water)
     return result
 
 
@@ -115,31 +113,45 @@ def _table(encounters: DataFrame, store: TagStore) -> tuple[DataFrame, list[str]
     return table, [folder for day, folder in taken.items() if day > copied]
 
 
-def _take_in(encounters: DataFrame, received: DataFrame, as_of: dt.datetime, store: TagStore, attempt: str) -> None:
-    """Write what was received since the last night, and now and then all encounters with it."""
-    path = store.attempt_dir("changes", as_of.date(), attempt)
-    latest_versions(change_versions(received)).write.parquet(path)
+def _take_in(changes: DataFrame, due: list[dt.datetime], store: TagStore, attempt: str) -> DataFrame:
+    """Write what each night takes in; returns all of it, with the night in ``since``.
+
+    Of the changes of a stay that the same night takes in, only the latest counts.
+    """
+    first, last = due[0], due[-1]
+    # A change counts from the first run that is not before its receipt.
+    to_next_run = dt.timedelta(days=1, microseconds=-1) - (first - dt.datetime.combine(first.date(), dt.time()))
+    run_day = F.greatest(F.to_date(F.col("received_at") + F.lit(to_next_run)), F.lit(first.date()))
+    received = change_versions(changes.where(F.col("received_at") <= ntz_literal(last)), run_day.alias("run_date"))
+    latest = latest_versions(received, "run_date")
+    store.write_days("changes", latest, attempt)
+    folders = [store.attempt_dir("changes", as_of.date(), attempt) for as_of in due]
+    for folder in folders:
+        if not path_exists(store.spark, folder):  # nothing was received
+            latest.limit(0).drop("run_date").write.parquet(folder)
+    read = store.spark.read.option("basePath", f"{store.root}/changes").parquet(*folders)
+    return read.withColumn("since", F.col("run_date").cast("date")).drop("run_date", "attempt")
+
+
+def _copy_if_due(encounters: DataFrame, as_of: dt.datetime, store: TagStore, attempt: str) -> None:
+    """Now and then write all encounters with what was taken in up to this night."""
     table, since = _table(encounters, store)
     if len(since) + 1 >= NIGHTS_PER_COPY:
-        incoming = encounters.sparkSession.read.parquet(*since, path)
+        incoming = encounters.sparkSession.read.parquet(*since, store.attempt_dir("changes", as_of.date(), attempt))
         apply_versions(table, incoming).write.parquet(store.attempt_dir("encounters", as_of.date(), attempt))
 
 
 def _stays_known(
-    encounters: DataFrame, changes: DataFrame, tags: DataFrame, due: list[dt.datetime], store: TagStore, policy: Policy
+    encounters: DataFrame, incoming: DataFrame, tags: DataFrame, due: list[dt.datetime], store: TagStore, policy: Policy
 ) -> tuple[DataFrame, DataFrame | None]:
     """What the nights ``due`` need of the encounters, each row with the nights on which it counts.
 
-    These are the inpatient stays that a night can find open or discharged the
-    day before, and of the others each patient's first admission.
+    ``incoming`` is what they take in.  Kept are the inpatient stays that a night can
+    find open or discharged the day before, and of the others each patient's first
+    admission.
     """
-    first, last = due[0], due[-1]
+    first = due[0]
     table, folders = _table(encounters, store)
-    # A change counts from the first run that is not before its receipt.
-    to_next_run = dt.timedelta(days=1, microseconds=-1) - (first - dt.datetime.combine(first.date(), dt.time()))
-    run_day = F.greatest(F.to_date(F.col("received_at") + F.lit(to_next_run)), F.lit(first.date()))
-    received = changes.where(F.col("received_at") <= ntz_literal(last))
-    incoming = change_versions(received, run_day.alias("since"))
     table = table.withColumn("since", F.lit(first.date()))
     if folders:
         incoming = incoming.unionByName(encounters.sparkSession.read.parquet(*folders).withColumn("since", F.lit(first.date())))

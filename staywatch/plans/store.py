@@ -52,6 +52,11 @@ class TagStore:
         """Where an attempt writes one of the tables ``tags``, ``audit`` and ``reports``."""
         return f"{self.root}/{table}/run_date={day.isoformat()}/attempt={attempt}"
 
+    def write_days(self, table: str, rows: DataFrame, attempt: str) -> None:
+        """Write an attempt's rows of several days at once, each to the folder of its ``run_date``."""
+        days = rows.withColumn("attempt", F.lit(attempt)).write.partitionBy("run_date", "attempt")
+        days.mode("append").parquet(f"{self.root}/{table}")
+
     def finished_attempt(self, day: dt.date) -> str | None:
         """The attempt whose report is complete, if the day is done."""
         for name in list_names(self.spark, f"{self.root}/reports/run_date={day.isoformat()}"):

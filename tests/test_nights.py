@@ -99,6 +99,36 @@ def test_more_nights_do_not_read_the_encounters_again(spark, data_dir, scratch):
     assert 0 < read.value <= encounters.count()
 
 
+def test_the_feed_is_read_once_for_all_nights(spark, scratch):
+    days = [FIRST + dt.timedelta(days=i) for i in range(4)]
+    at, old, nothing = dt.datetime(2024, 6, 1), dt.datetime(2024, 5, 1), (None, None)
+    encounters = spark.createDataFrame([(1, 1, "I", old, *nothing, old), (2, 2, "I", old, *nothing, old)], model.ENCOUNTERS)
+    night = lambda day: dt.datetime.combine(day, dt.time())
+    rows = [
+        (1, 1, 1, "update", at, night(days[0]), "I", None, *nothing),
+        (2, 3, 3, "insert", at, night(days[2]), "I", old, *nothing),
+        (2, 3, 3, "insert", at, night(days[2]), "I", old, *nothing),
+        (3, 3, 3, "update", at, night(days[2]), None, old, *nothing),
+        (4, 3, 3, "update", at, night(days[3]), "I", old, *nothing),
+        (5, 2, 2, "delete", at, night(days[3]), None, None, *nothing),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(stay_id):
+        read.add(1)
+        return stay_id
+
+    changes = spark.createDataFrame(rows, model.ENCOUNTER_CHANGES).withColumn("stay_id", counted("stay_id"))
+    store = TagStore(spark, f"{scratch}/store")
+    nights.run_nights(encounters, changes, spark.createDataFrame([], model.TAGS), days[0], days[-1], store)
+    assert read.value == len(rows)
+    tagged = [sorted(row["patient_id"] for row in store.read_tags(day).collect()) for day in days]
+    assert tagged == [[2], [2], [2], [2, 3]]
+    taken = [spark.read.parquet(folder).count() for folder in store.finished_folders("changes").values()]
+    assert taken == [1, 0, 1, 2]
+
+
 def test_a_change_counts_from_the_first_run_after_its_receipt(spark, scratch):
     first, second = (dt.datetime(2024, 7, day, 0, 15) for day in (1, 2))
     admitted = dt.datetime(2024, 5, 1)
