@@ -25,6 +25,9 @@ SNAPSHOT_CHANGE_ID = -(2**63)
 #: Columns of a versioned encounter: the stay, its version key, a delete flag and the row.
 VERSIONED_COLUMNS = ["stay_id", "v_at", "v_change", "v_id", "deleted", *ROW_COLUMNS]
 
+#: So many versions or fewer take up no more than Spark broadcasts by default (10 MB).
+FEW_VERSIONS = 100_000
+
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
     """One row per change record; copies share ``change_id`` and are identical."""
@@ -73,16 +76,20 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
 def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge versioned rows into a versioned table, which has one row per stay.
 
-    Incoming versions are reduced to the latest per stay and joined once with
-    the table; a scan of its keys alone tells which stays are new.  When few
-    stays come in, adaptive execution broadcasts them and the large table is
-    never shuffled.
+    Incoming versions are reduced to the latest per stay and joined with the
+    table.  Few of them are broadcast by adaptive execution, so that the large
+    table is never shuffled, and a scan of its keys alone tells which stays are
+    new.  Where many come in, the table has to be shuffled anyway: then one full
+    join finds the winners and the new stays.
     """
+    few = incoming.count() <= FEW_VERSIONS
     latest = latest_versions(incoming)
     version = lambda side: F.struct(*[F.col(f"{side}.{name}") for name in VERSIONED_COLUMNS[1:]])
-    merged = state.alias("old").join(latest.alias("new"), "stay_id", "left")
-    # A stay without incoming versions has nulls there, which are lower than any version.
+    merged = state.alias("old").join(latest.alias("new"), "stay_id", "left" if few else "full")
+    # A side without the stay has nulls there, which are lower than any version.
     winners = merged.select("stay_id", F.greatest(version("old"), version("new")).alias("w")).select("stay_id", "w.*")
+    if not few:
+        return winners
     known = state.select("stay_id").join(latest.select("stay_id"), "stay_id", "left_semi")
     return winners.unionByName(latest.join(known, "stay_id", "left_anti"))
 

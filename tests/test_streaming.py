@@ -199,6 +199,27 @@ def test_small_batches_write_small_deltas_until_the_next_full_copy(spark, scratc
     assert written[0] == written[1] == written[3] == 1 and written[2] >= stays.count()
 
 
+def test_many_changes_are_merged_in_one_pass_over_the_table(spark, monkeypatch):
+    at, nothing = dt.datetime(2024, 3, 1), (None, None)
+    rows = [(1, 1, "I", at, *nothing, at), (2, None, None, None, *nothing, at), (3, 3, "I", at, *nothing, fx.T), (4, 4, "I", at, *nothing, at)]
+    change = lambda number, stay, op="update", changed=C: (number, stay, stay, op, changed, changed, "I", None, *nothing)
+    changes = [change(1, 1), change(1, 1), change(2, 2, "delete"), change(3, 3), change(4, 5), change(5, 6, "delete"), change(6, None), change(7, 7, None), change(8, 8, changed=None)]
+    feed = spark.createDataFrame(changes, ENCOUNTER_CHANGES)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(stay_id):
+        read.add(1)
+        return stay_id
+
+    encounters = spark.createDataFrame(rows, ENCOUNTERS)
+    few = sorted(map(str, merge_changes(encounters, feed).collect()))
+    monkeypatch.setattr("staywatch.operators.changes.FEW_VERSIONS", 0)
+    many = merge_changes(encounters.withColumn("stay_id", counted("stay_id")), feed)
+    assert sorted(map(str, many.collect())) == few and len(few) == 6
+    assert read.value == len(rows)
+
+
 def test_counts_follow_the_stays_of_each_batch(spark, scratch, monkeypatch):
     from staywatch.streaming.changes import OpenStayCounts, open_stay_counts
 
